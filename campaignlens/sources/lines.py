@@ -99,17 +99,18 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     return number_lines(scan_text(spark, path))
 
 
-def write_lines(lines: DataFrame, path: str) -> None:
+def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``(file_name, line_no, line)`` rows as text files, one per file name.
 
     Files land in ``file_name=<name>`` folders, each line ended by a line feed,
-    in ``line_no`` order.  Writing to an existing path is an error.
+    in ``line_no`` order.  Each file is written by one task, as one file must
+    be.  Writing to an existing path is an error unless ``mode="append"``.
     """
     (
         lines.repartition("file_name")
         .sortWithinPartitions("file_name", "line_no")
         .select("file_name", "line")
-        .write.mode("errorifexists")
+        .write.mode(mode)
         .option("lineSep", "\n")
         .partitionBy("file_name")
         .text(path)
