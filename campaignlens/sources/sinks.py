@@ -42,6 +42,8 @@ def read_report(spark: SparkSession, path: str, schema: StructType | str) -> Dat
     return (
         spark.read.schema(schema)
         .options(**_CSV_OPTIONS)
+        # An empty unquoted field is null; with this marker a quoted "" stays empty text.
+        .option("nullValue", "\u0000")
         .option("mode", "FAILFAST")
         .option("multiLine", "true")
         .csv(path)
