@@ -5,8 +5,8 @@ reads its inputs as headerless text, writes the lines it cannot parse (with a
 reason) to a Parquet quarantine table, and writes its report as one headerless
 CSV file.  It returns the report read back from that file.
 
-Run from the command line with ``spark-submit -m campaignlens.plans.jobs`` or
-``python -m campaignlens.plans.jobs <job> --help``.
+Run from the command line with ``spark-submit --py-files campaignlens.zip
+campaignlens/plans/jobs.py <job> ...`` or ``python -m campaignlens.plans.jobs <job> --help``.
 """
 
 from __future__ import annotations
