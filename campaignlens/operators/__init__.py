@@ -4,11 +4,14 @@ from campaignlens.operators.aggregates import (
     distinct_events,
     group_stats,
     pivot_event_counts,
+    project,
+    sort_report,
     stats_to_rows,
     sum_by_key,
     summary_stats,
 )
 from campaignlens.operators.filters import (
+    drop_unlabelled,
     filter_kpi_range,
     filter_window,
     filter_window_days,
@@ -26,6 +29,7 @@ __all__ = [
     "code_counts",
     "code_presence",
     "distinct_events",
+    "drop_unlabelled",
     "event_flags",
     "filter_kpi_range",
     "filter_window",
@@ -35,8 +39,10 @@ __all__ = [
     "join_consumers",
     "kpi_multiplicity",
     "pivot_event_counts",
+    "project",
     "qualifying_consumers",
     "skew_join",
+    "sort_report",
     "stats_to_rows",
     "sum_by_key",
     "summary_stats",

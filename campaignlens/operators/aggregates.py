@@ -75,6 +75,16 @@ def sum_by_key(df: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
     return df.groupBy(key).agg(*[F.sum(c).alias(c) for c in cols])
 
 
+def sort_report(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Global ascending sort of a report (a range-partitioned sort, no single-task gather)."""
+    return df.orderBy(*keys)
+
+
+def project(df: DataFrame, columns: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """Select, rename and retype columns: ``{new_name: (source column, Spark type)}``."""
+    return df.select(*[F.col(src).cast(typ).alias(name) for name, (src, typ) in columns.items()])
+
+
 def distinct_events(events: DataFrame) -> DataFrame:
     """One row per distinct ``(consumer_id, campaign_name, event_type_id)``; nulls equal each other."""
     return events.select("consumer_id", "campaign_name", "event_type_id").distinct()

@@ -53,3 +53,8 @@ def filter_window_millis(
     """Events whose epoch-millisecond column lies between the two bounds read in ``zone``."""
     ms = F.col(millis_col)
     return events.where((ms >= F.lit(millis_of(start, zone))) & (ms <= F.lit(millis_of(end, zone))))
+
+
+def drop_unlabelled(df: DataFrame, col: str = "slab") -> DataFrame:
+    """Rows whose derived label is set."""
+    return df.where(F.col(col).isNotNull())

@@ -16,7 +16,7 @@ from campaignlens.functions.labels import in_range, segment_flag, slab_label, sl
 from campaignlens.operators.aggregates import group_stats, stats_to_rows, summary_stats
 from campaignlens.operators.filters import filter_kpi_range
 from campaignlens.plans.funnels import DEFAULT_HI, DEFAULT_LO, slab_memberships
-from campaignlens.tables import Tables
+from campaignlens.tables import Tables, cache_table, run_sql
 
 KPI_COLUMNS = ["kpi1", "kpi2", "kpi3", "kpi4"]
 # Ranges of the multi-slab report.
@@ -137,10 +137,9 @@ def kpi_slab_sql(
     """
     if not table.isidentifier():
         raise ValueError(f"not a table name: {table!r}")
-    kpis.createOrReplaceTempView(table)
-    spark.catalog.cacheTable(table)
+    cached = cache_table(kpis, table)
     args = {"lo": float(lo), "hi": float(hi), "label": slab_text(lo, hi)}
-    return spark.sql(SLAB_REPORT_QUERY.format(table=table), args=args)
+    return run_sql(spark, SLAB_REPORT_QUERY.format(table=table), {table: cached}, args)
 
 
 def kpis_in_range(kpis: DataFrame, lo: float = DEFAULT_LO, hi: float = DEFAULT_HI, kpi_col: str = "kpi1") -> DataFrame:

@@ -14,9 +14,16 @@ from pyspark.sql import functions as F
 
 from campaignlens.functions.text import field, first_token, plain_fields, split_fields, strip_quotes
 from campaignlens.functions.timestamps import epoch_millis
-from campaignlens.sources.events import classify_event_lines, event_line_rejects, read_events_csv, read_events_plain
+from campaignlens.sources.events import (
+    classify_event_lines,
+    event_csv_rejects,
+    event_line_rejects,
+    read_events_csv,
+    read_events_plain,
+)
 from campaignlens.sources.kpis import (
     cast_kpi_fields,
+    kpi_csv_rejects,
     kpi_line_rejects,
     read_kpis_csv,
     read_kpis_plain,
@@ -118,7 +125,9 @@ def run_read_kpis_plain(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_read_kpis_csv(spark: SparkSession, folder: str) -> DataFrame:
-    return read_kpis_csv(Tables(spark, folder).kpi_lines)
+    lines = Tables(spark, folder).kpi_lines
+    quarantine(kpi_csv_rejects(lines), new_output_dir(spark, "kpi-csv-rejects"))
+    return read_kpis_csv(lines)
 
 
 def run_read_kpis_wide(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,7 +139,9 @@ def run_read_events_plain(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_read_events_csv(spark: SparkSession, folder: str) -> DataFrame:
-    return read_events_csv(Tables(spark, folder).event_lines)
+    lines = Tables(spark, folder).event_lines
+    quarantine(event_csv_rejects(lines), new_output_dir(spark, "event-csv-rejects"))
+    return read_events_csv(lines)
 
 
 def run_kpi_line_validation(spark: SparkSession, folder: str) -> DataFrame:

@@ -86,6 +86,30 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(conf).exists(p))
 
 
+def cache_table(df: DataFrame, name: str) -> DataFrame:
+    """Register a table under a name and keep it in Spark's columnar cache for later queries."""
+    df.createOrReplaceTempView(name)
+    df.sparkSession.catalog.cacheTable(name)
+    return df.sparkSession.table(name)
+
+
+def run_sql(
+    spark: SparkSession,
+    query: str,
+    tables: dict[str, DataFrame],
+    params: dict[str, object] | None = None,
+) -> DataFrame:
+    """Name tables and run a SQL query over them with bound parameters (``:name`` markers).
+
+    Values are passed as typed parameters, never pasted into the query text.
+    """
+    for name, df in tables.items():
+        if not name.isidentifier():
+            raise ValueError(f"not a table name: {name!r}")
+        df.createOrReplaceTempView(name)
+    return spark.sql(query, args=params or {})
+
+
 def require(**arguments: object) -> None:
     """Raise when a job argument is missing."""
     missing = [k for k, v in arguments.items() if v is None or v == ""]
@@ -95,6 +119,8 @@ def require(**arguments: object) -> None:
 
 __all__ = [
     "Tables",
+    "cache_table",
+    "run_sql",
     "exists",
     "local_path",
     "new_output_dir",
