@@ -20,11 +20,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from campaignlens.functions.timestamps import epoch_millis
 from campaignlens.operators.flags import code_counts
-from campaignlens.operators.joins import kpi_multiplicity
 from campaignlens.plans.funnels import DEFAULT_HI, DEFAULT_LO, weighted_sums
 from campaignlens.schemas import FUNNEL_COLUMNS
+from campaignlens.streaming.funnel import stream_weights
 from campaignlens.streaming.results import all_versions, write_batch
-from campaignlens.tables import shared_dir
 
 DEFAULT_LATENESS = "3 days"
 CLOCK_SKEW = "1 day"
@@ -62,9 +61,7 @@ def start_daily_funnel(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the daily funnel; each closed day is appended to ``result_path`` once."""
-    spark = kpis.sparkSession
-    shared_dir(spark)
-    weights = kpi_multiplicity(kpis, lo, hi).checkpoint(eager=True)
+    weights = stream_weights(kpis, lo, hi)
 
     def on_batch(closed: DataFrame, batch_id: int) -> None:
         day_number = F.floor(F.unix_millis(F.col("day.start")) / 86_400_000).cast("int")

@@ -6,8 +6,9 @@ the batch funnel (window filter, per consumer-and-campaign counts, join to the
 KPI weights) and its per-campaign counts are added to the running totals.
 Late rows are never dropped: there is no event-time watermark here.
 
-The KPI weights are computed once per run and checkpointed into the shared
-folder, so micro-batches read a small table instead of re-scanning the KPIs.
+The KPI weights are computed once per run, checkpointed into the shared folder
+and kept hash-partitioned by consumer id, so micro-batches neither re-scan the
+KPIs nor shuffle the weights again.
 With ``dedup=True`` repeated deliveries are dropped by ``event_id`` across the
 whole stream; the seen ids live in the query's state store (a RocksDB state
 store provider keeps that state off the heap on large streams).
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -47,6 +49,27 @@ def read_event_stream(spark: SparkSession, folder: str, max_files_per_trigger: i
     return reader.parquet(folder)
 
 
+def stream_weights(kpis: DataFrame, lo: float, hi: float, kpi_col: str = "kpi1") -> DataFrame:
+    """KPI weights for a stream: computed once, hash-partitioned and sorted by consumer id, kept.
+
+    The checkpoint cuts the lineage to the KPI scan; the persisted copy keeps
+    the hash partitioning of the session's shuffle partition count, so each
+    micro-batch shuffles only its own events and joins them to the weights
+    without moving the weights again.
+    """
+    spark = kpis.sparkSession
+    shared_dir(spark)
+    try:
+        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    except (TypeError, ValueError):
+        n = 200
+    weights = kpi_multiplicity(kpis, lo, hi, kpi_col).checkpoint(eager=True)
+    weights = weights.repartition(n, "consumer_id").sortWithinPartitions("consumer_id")
+    weights = weights.persist(StorageLevel.MEMORY_AND_DISK)
+    weights.count()
+    return weights
+
+
 def add_to_totals(spark: SparkSession, counts: DataFrame, result_path: str, batch_id: int) -> None:
     """Add one batch's per-campaign counts to the totals of the last committed batch."""
     previous = latest_version(spark, result_path, before=batch_id)
@@ -68,9 +91,7 @@ def start_streaming_funnel(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the streaming funnel; the running totals land in ``result_path``."""
-    spark = kpis.sparkSession
-    shared_dir(spark)
-    weights = kpi_multiplicity(kpis, lo, hi).checkpoint(eager=True)
+    weights = stream_weights(kpis, lo, hi)
     stream = events
     if dedup:
         stream = stream.dropDuplicates(["event_id"])
