@@ -5,6 +5,10 @@ A number is a decimal with optional sign, point and exponent, or ``nan``,
 returns) allowed around it.  Anything else, an empty field included, is not a
 number and parses to null, so callers can quarantine the line instead of
 silently turning bad text into zero.
+
+Each field costs one trim, one pattern test and one cast: the pattern decides
+validity (Spark's cast alone would also accept forms such as ``12.5d``) and the
+cast produces the value.
 """
 
 from __future__ import annotations
@@ -14,32 +18,28 @@ from pyspark.sql import functions as F
 
 from campaignlens.functions.text import ColumnOrName, _col
 
-DECIMAL_PATTERN = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?$"
-SPECIAL_PATTERN = r"^(?i)[+-]?(?:nan|inf|infinity)$"
+NUMBER_PATTERN = r"^(?:[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|(?i:[+-]?(?:nan|inf|infinity)))$"
 INTEGER_PATTERN = r"^[+-]?\d+$"
+# White space allowed around a number: space, tab, line feed, vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
 
 
 def trim_space(c: ColumnOrName) -> Column:
     """Remove leading and trailing white space, tabs and carriage returns included."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
-
-
-def is_number(c: ColumnOrName) -> Column:
-    """True when the text is a number by the rule above; false for null."""
-    t = trim_space(c)
-    return F.coalesce(t.rlike(DECIMAL_PATTERN) | t.rlike(SPECIAL_PATTERN), F.lit(False))
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def to_double(c: ColumnOrName) -> Column:
     """Parse a number to a double; null when the text is not a number."""
     t = trim_space(c)
-    low = F.lower(t)
-    return (
-        F.when(t.rlike(DECIMAL_PATTERN), t.cast("double"))
-        .when(low.rlike(r"^[+-]?nan$"), F.lit(float("nan")))
-        .when(low.rlike(r"^\+?inf(inity)?$"), F.lit(float("inf")))
-        .when(low.rlike(r"^-inf(inity)?$"), F.lit(float("-inf")))
-    )
+    # Spark's cast reads nan/inf/infinity in any case but not a signed nan.
+    value = F.when(F.lower(t).isin("+nan", "-nan"), F.lit(float("nan"))).otherwise(t.try_cast("double"))
+    return F.when(t.rlike(NUMBER_PATTERN), value)
+
+
+def is_number(c: ColumnOrName) -> Column:
+    """True when the text is a number by the rule above; false for null."""
+    return to_double(c).isNotNull()
 
 
 def to_float32(c: ColumnOrName) -> Column:
@@ -47,12 +47,12 @@ def to_float32(c: ColumnOrName) -> Column:
     return to_double(c).cast("float").cast("double")
 
 
-def is_integer(c: ColumnOrName) -> Column:
-    """True for optional sign and digits (leading zeros allowed) that fit an int."""
-    return to_int(c).isNotNull()
-
-
 def to_int(c: ColumnOrName) -> Column:
-    """Parse an integer with white space allowed around it; null otherwise."""
+    """Parse an integer with white space allowed around it; null otherwise (or when it overflows)."""
     t = trim_space(c)
     return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("int"))
+
+
+def is_integer(c: ColumnOrName) -> Column:
+    """True for optional sign and digits (leading zeros allowed) that fit an int."""
+    return to_int(c).isNotNull()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from campaignlens.functions.text import ColumnOrName, _col
 
 # Zero-padded ``yyyy-MM-dd HH:mm:ss`` with hours 00-23, minutes and seconds 00-59.
-STRICT_TS_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) ([01]\d|2[0-3]):([0-5]\d):([0-5]\d)$"
+STRICT_TS_PATTERN = r"^\d{4}-\d{2}-\d{2} (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d$"
 
 _DAY_MS = 86_400_000
 
@@ -27,8 +27,8 @@ def parse_timestamp(text: ColumnOrName) -> Column:
     impossible dates such as 2014-02-30.
     """
     t = _col(text)
-    parts = [F.regexp_extract(t, STRICT_TS_PATTERN, i).cast("int") for i in range(1, 7)]
-    return F.when(t.rlike(STRICT_TS_PATTERN), F.try_make_timestamp_ntz(*parts))
+    # The pattern fixes the layout; the cast checks the calendar (no 2014-02-30) with no zone applied.
+    return F.when(t.rlike(STRICT_TS_PATTERN), t.try_cast("timestamp_ntz"))
 
 
 def parse_event_date(text: ColumnOrName) -> Column:
