@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campaignlens.functions.text import field, first_token, plain_fields, split_fields, strip_quotes
+from campaignlens.functions.text import first_token, split_fields, strip_quotes
 from campaignlens.functions.timestamps import epoch_millis
 from campaignlens.sources.events import (
     classify_event_lines,

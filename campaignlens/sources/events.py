@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campaignlens.functions.text import field, plain_fields
 from campaignlens.functions.numbers import to_int
+from campaignlens.functions.text import field, plain_fields
 from campaignlens.functions.timestamps import parse_timestamp
-from campaignlens.sources.kpis import _blank_to_null, _csv_fields, _restore_bom
+from campaignlens.sources.csv_fields import blank_to_null, csv_fields, restore_bom
 
 PARSED_EVENT_COLUMNS = ["file_name", "line_no", "consumer_id", "campaign_name", "event_ts", "event_type_id"]
 
@@ -63,8 +63,8 @@ def classify_event_csv(lines: DataFrame) -> DataFrame:
     Field 2 must be empty or a strict timestamp; field 3 empty or an optional
     sign and digits with nothing around them.
     """
-    r = _csv_fields(F.col("line"), 4)
-    ts_text, code_text = _blank_to_null(r["f2"]), _blank_to_null(r["f3"])
+    r = csv_fields(F.col("line"), 4)
+    ts_text, code_text = blank_to_null(r["f2"]), blank_to_null(r["f3"])
     ts = parse_timestamp(ts_text)
     code = F.when(code_text.rlike(r"^[+-]?\d+$"), code_text.try_cast("int"))
     valid = (
@@ -75,8 +75,8 @@ def classify_event_csv(lines: DataFrame) -> DataFrame:
     )
     return lines.select(
         "*",
-        _restore_bom(_blank_to_null(r["f0"])).alias("consumer_id"),
-        _blank_to_null(r["f1"]).alias("campaign_name"),
+        restore_bom(blank_to_null(r["f0"])).alias("consumer_id"),
+        blank_to_null(r["f1"]).alias("campaign_name"),
         ts.alias("event_ts"),
         code.alias("event_type_id"),
         valid.alias("valid"),
