@@ -56,3 +56,23 @@ def test_funnel_aggregates_before_the_join(spark, sf001):
     assert join_at >= 0
     # The per consumer-and-campaign aggregate sits below the join in the plan tree.
     assert optimized.find("Aggregate [consumer_id", join_at) > join_at
+
+
+def test_staged_funnel_pushes_the_millisecond_window(spark, tmp_out):
+    from campaignlens.plans.funnels import funnel_distinct
+
+    staged = os.path.join(tmp_out, "events")
+    spark.createDataFrame([("c", "a", 1417412215000, 5)], "consumer_id string, campaign_name string, "
+                          "event_ms long, event_type_id int").write.parquet(staged)
+    kpis = spark.createDataFrame([("c", 10.0, 1.0)], "consumer_id string, kpi1 double, kpi2 double")
+    plan = physical(funnel_distinct(spark.read.parquet(staged), kpis, window="millis"))
+    assert "PushedFilters: [IsNotNull(event_ms), GreaterThanOrEqual(event_ms,1417412215000), LessThanOrEqual(event_ms," in plan
+
+
+def test_salted_join_has_no_cartesian_product(spark):
+    from campaignlens.operators.joins import join_consumers
+
+    ev = spark.range(300).selectExpr("id AS event_id", "IF(id % 2 = 0, 'HOT', CAST(id AS STRING)) AS consumer_id")
+    kp = spark.createDataFrame([("HOT", 1.0, 2.0)], "consumer_id string, kpi1 double, kpi2 double")
+    plan = physical(join_consumers(ev, kp, hot_rows=10))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
