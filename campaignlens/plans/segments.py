@@ -96,6 +96,11 @@ def kmeans(
     the mean of its points (an empty cluster keeps its centre).  It stops when
     no assignment changes or after ``max_rounds``.  Returns one row per cluster
     with its final centre and the points assigned in the last round.
+
+    A round is one aggregation over the cached points, grouped by cluster and
+    combined map-side, so only k rows per task are shuffled and k rows reach the
+    driver.  The centres enter each round's plan as literals; the work per round
+    stays inside the JVM, which is what counts when the points are many.
     """
     spark = points.sparkSession
     pts = points.select(F.col(x_col).alias("_x"), F.col(y_col).alias("_y")).persist(StorageLevel.MEMORY_AND_DISK)
