@@ -76,3 +76,13 @@ def test_salted_join_has_no_cartesian_product(spark):
     kp = spark.createDataFrame([("HOT", 1.0, 2.0)], "consumer_id string, kpi1 double, kpi2 double")
     plan = physical(join_consumers(ev, kp, hot_rows=10))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_recommended_settings_scale_with_input():
+    from campaignlens.config import recommended_settings
+
+    small = recommended_settings(10 * 1024**2, 8)
+    big = recommended_settings(100 * 1024**4, 8000, streaming=True)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600
+    assert "RocksDB" in big["spark.sql.streaming.stateStore.providerClass"]
