@@ -18,6 +18,7 @@ from campaignlens.sources.kpis import (
     read_kpis_plain,
     read_kpis_wide,
 )
+from campaignlens.sources.files import read_events, read_kpis, read_kpis_wide_file
 from campaignlens.sources.lines import read_lines, read_numbered_lines, write_lines
 from campaignlens.sources.sinks import (
     read_parquet,
@@ -35,13 +36,16 @@ __all__ = [
     "event_line_rejects",
     "kpi_csv_rejects",
     "kpi_line_rejects",
+    "read_events",
     "read_events_csv",
     "read_events_plain",
     "read_kpi1_lines",
     "read_kpi2_lines",
+    "read_kpis",
     "read_kpis_csv",
     "read_kpis_plain",
     "read_kpis_wide",
+    "read_kpis_wide_file",
     "read_lines",
     "read_numbered_lines",
     "read_parquet",

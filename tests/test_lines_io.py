@@ -77,3 +77,27 @@ def test_event_parts_round_trip(spark, tmp_out):
                                      "event_ts timestamp_ntz, event_type_id int").repartition(3)
     back = events_round_trip(spark, df, os.path.join(tmp_out, "events"))
     assert sorted(map(tuple, back.collect())) == sorted(rows)
+
+
+def test_path_loaders_equal_the_line_parsers(spark, sf0001, tmp_out):
+    from campaignlens.sources import (
+        read_events,
+        read_events_plain,
+        read_kpis,
+        read_kpis_csv,
+        read_kpis_wide,
+        read_kpis_wide_file,
+    )
+    from campaignlens.tables import Tables
+
+    t = Tables(spark, sf0001)
+    kpi_dir, event_dir = os.path.join(tmp_out, "kpi"), os.path.join(tmp_out, "ev")
+    write_lines(t.kpi_lines, kpi_dir)
+    write_lines(t.event_lines, event_dir)
+
+    def rows(df):
+        return sorted(map(tuple, df.collect()), key=repr)
+
+    assert rows(read_kpis(spark, kpi_dir)) == rows(read_kpis_csv(t.kpi_lines))
+    assert rows(read_events(spark, event_dir, "plain")) == rows(read_events_plain(t.event_lines))
+    assert rows(read_kpis_wide_file(spark, kpi_dir, [3, 1])) == rows(read_kpis_wide(t.kpi_lines, [3, 1]))
