@@ -14,6 +14,10 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 import sys
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,14 +33,8 @@ from campaignlens.plans.funnels import (
 from campaignlens.plans.kpi_reports import kpi_range_stats, kpi_slab_report
 from campaignlens.plans.lines import quarantine, stage_events_parquet, stage_kpis_parquet
 from campaignlens.schemas import FUNNEL_SCHEMA, SLAB_REPORT_SCHEMA, STATS_ROWS_SCHEMA, PARSED_EVENT_SCHEMA
-from campaignlens.sources.events import event_line_rejects, read_events_plain
-from campaignlens.sources.kpis import (
-    kpi_line_rejects,
-    partial_line_rejects,
-    read_kpi1_lines,
-    read_kpi2_lines,
-    read_kpis_plain,
-)
+from campaignlens.sources.events import classify_event_lines, read_events_plain
+from campaignlens.sources.kpis import classify_kpi_field, classify_kpi_lines
 from campaignlens.sources.lines import read_numbered_lines
 from campaignlens.sources.sinks import read_report, write_report_parts, write_report_single
 from campaignlens.tables import Tables, exists, new_output_dir, require
@@ -44,6 +42,28 @@ from campaignlens.tables import Tables, exists, new_output_dir, require
 Instant = str | dt.datetime | dt.date
 
 
+@contextmanager
+def _parsed_once(classified: DataFrame) -> Iterator[DataFrame]:
+    """Keep parsed lines for the job's two writes (quarantine and report), then release them.
+
+    The text is scanned and parsed once; cached blocks lost with an executor
+    are recomputed from the text.
+    """
+    kept = classified.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
+def _rejects(classified: DataFrame) -> DataFrame:
+    return classified.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+
+
+def _accepted(classified: DataFrame) -> DataFrame:
+    return classified.where(F.col("reason").isNull()).drop("line", "reason")
+
+
 def _refuse_existing(spark: SparkSession, *paths: str) -> None:
     for p in paths:
         if exists(spark, p):
@@ -65,10 +85,10 @@ def kpi_stats_job(
     """
     require(kpi_input=kpi_input, output=output, quarantine_path=quarantine_path, lo=lo, hi=hi)
     _refuse_existing(spark, output, quarantine_path)
-    lines = read_numbered_lines(spark, kpi_input)
-    quarantine(partial_line_rejects(lines, 1), quarantine_path)
-    rows = stats_to_rows(kpi_range_stats(read_kpi1_lines(lines), lo, hi)).orderBy("position")
-    write_report_single(rows, output)
+    with _parsed_once(classify_kpi_field(read_numbered_lines(spark, kpi_input), 1)) as kpis:
+        quarantine(_rejects(kpis), quarantine_path)
+        rows = stats_to_rows(kpi_range_stats(_accepted(kpis), lo, hi)).orderBy("position")
+        write_report_single(rows, output)
     return read_report(spark, output, STATS_ROWS_SCHEMA)
 
 
@@ -84,9 +104,9 @@ def kpi_slab_job(
     """The labelled slab report over the parsed KPI lines (both KPIs must be numbers)."""
     require(kpi_input=kpi_input, output=output, quarantine_path=quarantine_path, lo=lo, hi=hi)
     _refuse_existing(spark, output, quarantine_path)
-    lines = read_numbered_lines(spark, kpi_input)
-    quarantine(kpi_line_rejects(lines), quarantine_path)
-    write_report_single(kpi_slab_report(read_kpis_plain(lines), lo, hi), output)
+    with _parsed_once(classify_kpi_lines(read_numbered_lines(spark, kpi_input))) as kpis:
+        quarantine(_rejects(kpis), quarantine_path)
+        write_report_single(kpi_slab_report(_accepted(kpis), lo, hi), output)
     return read_report(spark, output, SLAB_REPORT_SCHEMA)
 
 
@@ -106,13 +126,13 @@ def funnel_kpi2_job(
     require(kpi_input=kpi_input, event_input=event_input, output=output, quarantine_path=quarantine_path,
             lo=lo, hi=hi, start=start, end=end)
     _refuse_existing(spark, output, quarantine_path)
-    kpi_lines = read_numbered_lines(spark, kpi_input)
-    event_lines = read_numbered_lines(spark, event_input)
-    quarantine(partial_line_rejects(kpi_lines, 2), f"{quarantine_path}/kpi_lines")
-    quarantine(event_line_rejects(event_lines), f"{quarantine_path}/event_lines")
-    kpis = read_kpi2_lines(kpi_lines)
-    funnel = campaign_funnel(read_events_plain(event_lines), kpis, lo, hi, start, end, kpi_col="kpi2")
-    write_report_single(funnel, output)
+    with _parsed_once(classify_kpi_field(read_numbered_lines(spark, kpi_input), 2)) as kpis, _parsed_once(
+        classify_event_lines(read_numbered_lines(spark, event_input))
+    ) as events:
+        quarantine(_rejects(kpis), f"{quarantine_path}/kpi_lines")
+        quarantine(_rejects(events), f"{quarantine_path}/event_lines")
+        funnel = campaign_funnel(_accepted(events), _accepted(kpis), lo, hi, start, end, kpi_col="kpi2")
+        write_report_single(funnel, output)
     return read_report(spark, output, FUNNEL_SCHEMA)
 
 
@@ -133,15 +153,16 @@ def funnel_day_job(
     require(kpi_input=kpi_input, event_input=event_input, output=output, quarantine_path=quarantine_path,
             lo=lo, hi=hi, start=start, end=end)
     _refuse_existing(spark, output, quarantine_path)
-    kpi_lines = read_numbered_lines(spark, kpi_input)
-    event_lines = read_numbered_lines(spark, event_input)
-    quarantine(kpi_line_rejects(kpi_lines), f"{quarantine_path}/kpi_lines")
-    quarantine(event_line_rejects(event_lines), f"{quarantine_path}/event_lines")
-    funnel = funnel_by_day(
-        read_events_plain(event_lines), read_kpis_plain(kpi_lines),
-        include_start_day=include_start_day, lo=lo, hi=hi, start=start, end=end,
-    )
-    write_report_single(funnel, output)
+    with _parsed_once(classify_kpi_lines(read_numbered_lines(spark, kpi_input))) as kpis, _parsed_once(
+        classify_event_lines(read_numbered_lines(spark, event_input))
+    ) as events:
+        quarantine(_rejects(kpis), f"{quarantine_path}/kpi_lines")
+        quarantine(_rejects(events), f"{quarantine_path}/event_lines")
+        funnel = funnel_by_day(
+            _accepted(events), _accepted(kpis),
+            include_start_day=include_start_day, lo=lo, hi=hi, start=start, end=end,
+        )
+        write_report_single(funnel, output)
     return read_report(spark, output, FUNNEL_SCHEMA)
 
 
