@@ -121,3 +121,25 @@ def test_ingest_after_restart_equals_batch_parse(spark, tmp_out):
     assert rows_of(got) == rows_of(read_events_plain(lines))
     bad = ingested(spark, q, "file_name string, line_no long, line string, reason string")
     assert bad.count() + got.count() == len(rows)
+
+
+def test_ingest_survives_a_failure_in_the_middle_of_a_batch(spark, tmp_out):
+    # Made-up event lines, one malformed, in two files.
+    rows = [(f"ev_{k}.csv", i + 1, f"C{i},camp,2014-12-0{1 + i % 9} 10:00:00,5") for k in range(2) for i in range(20)]
+    rows.append(("ev_0.csv", 21, "broken"))
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    inc, ev, q, ck = (os.path.join(tmp_out, n) for n in ("in", "ev", "q", "ck"))
+    write_lines(lines, inc)
+    # A plain file where the quarantine folder belongs makes the batch fail after its events are written.
+    blocker = q
+    with open(blocker, "w") as f:
+        f.write("not a folder")
+    with pytest.raises(Exception):
+        start_event_ingest(read_line_stream(spark, inc), ev, q, ck).awaitTermination()
+    os.remove(blocker)
+    start_event_ingest(read_line_stream(spark, inc), ev, q, ck).awaitTermination()
+    got = ingested(spark, ev, "file_name string, line_no long, consumer_id string, campaign_name string, "
+                              "event_ts timestamp_ntz, event_type_id int")
+    assert rows_of(got) == rows_of(read_events_plain(lines))
+    bad = ingested(spark, q, "file_name string, line_no long, line string, reason string")
+    assert [tuple(r) for r in bad.collect()] == [("ev_0.csv", 21, "broken", "too_few_fields")]
