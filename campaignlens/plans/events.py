@@ -62,45 +62,55 @@ def unmatched_event_consumers(events: DataFrame, kpis: DataFrame) -> DataFrame:
 
 
 def run_filter_window(spark: SparkSession, folder: str) -> DataFrame:
+    """Events between the two window instants, both included."""
     return filter_window(Tables(spark, folder).events, DEFAULT_START, DEFAULT_END)
 
 
 def run_filter_window_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Events on the calendar days from the start day through the end day."""
     return filter_window_days(Tables(spark, folder).events, DEFAULT_START, DEFAULT_END)
 
 
 def run_filter_window_millis(spark: SparkSession, folder: str) -> DataFrame:
+    """Events in the window by UTC epoch milliseconds, with event_ms."""
     events = with_event_millis(Tables(spark, folder).events)
     return filter_window_millis(events, DEFAULT_START, DEFAULT_END)
 
 
 def run_event_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Every event with four 0/1 funnel flags."""
     events = Tables(spark, folder).events.select("event_id", "campaign_name", "event_type_id")
     return event_flags(events)
 
 
 def run_pivot_event_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Funnel code counts per consumer over all events."""
     return pivot_event_counts(Tables(spark, folder).events, "consumer_id")
 
 
 def run_flag_sums_by_campaign(spark: SparkSession, folder: str) -> DataFrame:
+    """Summed funnel flags per campaign over all events."""
     return flag_sums_by_campaign(Tables(spark, folder).events)
 
 
 def run_distinct_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct (consumer, campaign, code) among windowed events."""
     return distinct_events(filter_window(Tables(spark, folder).events, DEFAULT_START, DEFAULT_END))
 
 
 def run_join_consumers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every event joined to every KPI row of its consumer, with kpi1 and kpi2."""
     t = Tables(spark, folder)
     return join_consumers(t.events, t.kpis)
 
 
 def run_event_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per event id, written as a table and read back."""
     return write_deduplicated(Tables(spark, folder).events, new_output_dir(spark, "events-dedup"))
 
 
 def run_unmatched_event_consumers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per campaign, events without a KPI row and how many a trimmed, upper-cased id would match."""
     t = Tables(spark, folder)
     return unmatched_event_consumers(t.events, t.kpis)
 

@@ -191,7 +191,10 @@ def slab_memberships(
     """
     hits = F.array(
         *[
-            F.when(in_range(kpi_col, lo, hi), F.struct(F.lit(i).alias("segment_id"), F.lit(slab_text(lo, hi)).alias("slab")))
+            F.when(
+                in_range(kpi_col, lo, hi),
+                F.struct(F.lit(i).alias("segment_id"), F.lit(slab_text(lo, hi)).alias("slab")),
+            )
             for i, (lo, hi) in enumerate(ranges, start=1)
         ]
     )
@@ -200,7 +203,11 @@ def slab_memberships(
         any_hit = any_hit | in_range(kpi_col, lo, hi)
     return (
         kpis.where(any_hit)
-        .select("consumer_id", F.col(kpi_col).alias("kpi"), F.explode(F.filter(hits, lambda h: h.isNotNull())).alias("h"))
+        .select(
+            "consumer_id",
+            F.col(kpi_col).alias("kpi"),
+            F.explode(F.filter(hits, lambda h: h.isNotNull())).alias("h"),
+        )
         .select("consumer_id", "h.segment_id", "h.slab", "kpi")
     )
 
@@ -321,66 +328,82 @@ def approx_funnel_distinct(
 
 
 def run_campaign_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per campaign: targeted, converted, control and control-converted events in the window.
+
+    For consumers with kpi1 in 10-50; the window is 2014-12-01 05:36:55 to 2014-12-15 05:36:55.
+    """
     t = Tables(spark, folder)
     return campaign_funnel(t.events, t.kpis)
 
 
 def run_funnel_by_kpi2(spark: SparkSession, folder: str) -> DataFrame:
+    """The funnel for consumers whose second KPI is in 10-50."""
     t = Tables(spark, folder)
     return funnel_by_kpi2(t.events, t.kpis)
 
 
 def run_funnel_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The funnel over whole calendar days, from the start day through the end day."""
     t = Tables(spark, folder)
     return funnel_by_day(t.events, t.kpis)
 
 
 def run_funnel_by_day_legacy(spark: SparkSession, folder: str) -> DataFrame:
+    """The calendar-day funnel with the start day left out when the start has a time of day."""
     t = Tables(spark, folder)
     return funnel_by_day(t.events, t.kpis, include_start_day=False)
 
 
 def run_funnel_distinct(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct consumers per campaign and funnel code, kpi1 in 2-52."""
     t = Tables(spark, folder)
     return funnel_distinct(t.events, t.kpis)
 
 
 def run_funnel_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """The funnel with each delivered event counted once per event id."""
     t = Tables(spark, folder)
     return funnel_dedup(t.events, t.kpis)
 
 
 def run_consumer_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Funnel counts per consumer and campaign."""
     t = Tables(spark, folder)
     return consumer_funnel(t.events, t.kpis)
 
 
 def run_funnel_by_day_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Funnel counts per campaign and event day inside the window."""
     t = Tables(spark, folder)
     return funnel_by_day_series(t.events, t.kpis)
 
 
 def run_funnel_multi_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Funnel counts per kpi1 slab (0-10, 10-50, 50-100) and campaign."""
     t = Tables(spark, folder)
     return funnel_multi_range(t.events, t.kpis)
 
 
 def run_funnel_uplift(spark: SparkSession, folder: str) -> DataFrame:
+    """The funnel with target and control conversion rates and their difference."""
     t = Tables(spark, folder)
     return funnel_uplift(campaign_funnel(t.events, t.kpis))
 
 
 def run_campaign_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct in-range consumers reached per campaign and their windowed events."""
     t = Tables(spark, folder)
     return campaign_reach(t.events, t.kpis)
 
 
 def run_event_counts_long(spark: SparkSession, folder: str) -> DataFrame:
+    """Joined event counts per campaign and every code of the code list, zeros included."""
     t = Tables(spark, folder)
     return event_counts_long(t.events, t.kpis, t.event_codes)
 
 
 def run_approx_funnel_distinct(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct in-range consumers per campaign and funnel code."""
     t = Tables(spark, folder)
     return approx_funnel_distinct(t.events, t.kpis)
 

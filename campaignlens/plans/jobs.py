@@ -226,11 +226,13 @@ def events_round_trip(spark: SparkSession, events: DataFrame, path: str) -> Data
 
 
 def run_write_report_single(spark: SparkSession, folder: str) -> DataFrame:
+    """The funnel written as one headerless CSV file and read back."""
     t = Tables(spark, folder)
     return funnel_round_trip(spark, campaign_funnel(t.events, t.kpis), new_output_dir(spark, "funnel-report"))
 
 
 def run_write_report_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed events written as headerless CSV, one file per partition, and read back."""
     events = read_events_plain(Tables(spark, folder).event_lines)
     return events_round_trip(spark, events, new_output_dir(spark, "event-report"))
 

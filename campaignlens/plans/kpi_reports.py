@@ -23,7 +23,9 @@ KPI_COLUMNS = ["kpi1", "kpi2", "kpi3", "kpi4"]
 REPORT_SLABS: list[tuple[float, float]] = [(0.0, 10.0), (10.0, 50.0), (50.0, 100.0), (100.0, 10000000.0)]
 
 
-def kpi_range_stats(kpis: DataFrame, lo: float = DEFAULT_LO, hi: float = DEFAULT_HI, kpi_col: str = "kpi1") -> DataFrame:
+def kpi_range_stats(
+    kpis: DataFrame, lo: float = DEFAULT_LO, hi: float = DEFAULT_HI, kpi_col: str = "kpi1"
+) -> DataFrame:
     """Count, sum, min, max, mean and population stdev of a KPI over rows in range; one row."""
     return summary_stats(filter_kpi_range(kpis, lo, hi, kpi_col), kpi_col)
 
@@ -152,42 +154,52 @@ def kpis_in_range(kpis: DataFrame, lo: float = DEFAULT_LO, hi: float = DEFAULT_H
 
 
 def run_kpi_range_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, sum, min, max, mean and population stdev of kpi1 in 10-50."""
     return kpi_range_stats(Tables(spark, folder).kpis)
 
 
 def run_kpi_stats_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The kpi1 range statistics as six (position, stat, value) rows."""
     return kpi_stats_rows(Tables(spark, folder).kpis)
 
 
 def run_kpi_slab_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The labelled 10.0 - 50.0 slab report of kpi1."""
     return kpi_slab_report(Tables(spark, folder).kpis)
 
 
 def run_kpi_segment_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """kpi1 statistics inside (segment 1) and outside (segment 0) the 10-50 range."""
     return kpi_segment_stats(Tables(spark, folder).kpis)
 
 
 def run_kpi_multi_slab_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The slab report for four kpi1 ranges at once."""
     return kpi_multi_slab_report(Tables(spark, folder).kpis)
 
 
 def run_kpi_column_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole-table statistics of every KPI column."""
     return kpi_column_stats(Tables(spark, folder).kpis)
 
 
 def run_kpi_duplicate_consumers(spark: SparkSession, folder: str) -> DataFrame:
+    """Consumers with more than one KPI row and how many distinct KPI tuples they have."""
     return kpi_duplicate_consumers(Tables(spark, folder).kpis)
 
 
 def run_filter_kpi_range(spark: SparkSession, folder: str) -> DataFrame:
+    """KPI rows with kpi1 in 10-50."""
     return filter_kpi_range(Tables(spark, folder).kpis, DEFAULT_LO, DEFAULT_HI)
 
 
 def run_segment_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """In-range KPI rows tagged with their segment flag and slab label."""
     return segment_labels(Tables(spark, folder).kpis)
 
 
 def run_kpi_slab_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """The slab report as named-table SQL with bound range parameters over a cached table."""
     return kpi_slab_sql(spark, Tables(spark, folder).kpis)
 
 

@@ -97,68 +97,83 @@ def stage_kpis_parquet(lines: DataFrame, path: str, positions: Sequence[int] = S
 
 
 def run_strip_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """KPI report lines with every double quote removed."""
     return strip_quote_lines(Tables(spark, folder).kpi_lines)
 
 
 def run_split_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """KPI report lines split at every comma, with the field count."""
     return split_field_lines(Tables(spark, folder).kpi_lines)
 
 
 def run_first_token(spark: SparkSession, folder: str) -> DataFrame:
+    """The text of each KPI report line before its first space."""
     return first_token_lines(Tables(spark, folder).kpi_lines)
 
 
 def run_cast_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid KPI lines with typed KPIs and kpi1 held as a 32-bit float."""
     return cast_kpi_fields(Tables(spark, folder).kpi_lines)
 
 
 def run_parse_event_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid event lines with their timestamp text and calendar date."""
     return event_dates(Tables(spark, folder).event_lines)
 
 
 def run_parse_epoch_millis(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid event lines with their timestamp as UTC epoch milliseconds."""
     return event_millis(Tables(spark, folder).event_lines)
 
 
 def run_read_kpis_plain(spark: SparkSession, folder: str) -> DataFrame:
+    """KPI lines parsed by the plain rule."""
     return read_kpis_plain(Tables(spark, folder).kpi_lines)
 
 
 def run_read_kpis_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """KPI lines parsed as three-field CSV; rejected lines are written to a quarantine table."""
     lines = Tables(spark, folder).kpi_lines
     quarantine(kpi_csv_rejects(lines), new_output_dir(spark, "kpi-csv-rejects"))
     return read_kpis_csv(lines)
 
 
 def run_read_kpis_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """Wide KPI lines loaded with fields 3 and 1 as kpi1 and kpi2."""
     return read_kpis_wide(Tables(spark, folder).kpi_lines, WIDE_POSITIONS)
 
 
 def run_read_events_plain(spark: SparkSession, folder: str) -> DataFrame:
+    """Event lines parsed by the plain rule."""
     return read_events_plain(Tables(spark, folder).event_lines)
 
 
 def run_read_events_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Event lines parsed as four-field CSV; rejected lines are written to a quarantine table."""
     lines = Tables(spark, folder).event_lines
     quarantine(event_csv_rejects(lines), new_output_dir(spark, "event-csv-rejects"))
     return read_events_csv(lines)
 
 
 def run_kpi_line_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """KPI lines the plain rule rejects, with reasons, written as a quarantine table."""
     rejects = kpi_line_rejects(Tables(spark, folder).kpi_lines)
     return quarantine(rejects, new_output_dir(spark, "kpi-quarantine"))
 
 
 def run_event_line_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Event lines the plain rule rejects, with reasons, written as a quarantine table."""
     rejects = event_line_rejects(Tables(spark, folder).event_lines)
     return quarantine(rejects, new_output_dir(spark, "event-quarantine"))
 
 
 def run_stage_events_parquet(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed events staged as Parquet with epoch-millisecond times, read back."""
     return stage_events_parquet(Tables(spark, folder).event_lines, new_output_dir(spark, "staged-events"))
 
 
 def run_stage_kpis_parquet(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed KPI lines (fields 1 and 2) staged as Parquet, read back."""
     return stage_kpis_parquet(Tables(spark, folder).kpi_lines, new_output_dir(spark, "staged-kpis"))
 
 

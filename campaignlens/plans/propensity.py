@@ -120,5 +120,6 @@ def held_out_auc(events: DataFrame, kpis: DataFrame, cutoff: Instant, end: Insta
 
 
 def run_conversion_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each consumer targeted in the window with its modelled chance of converting."""
     t = Tables(spark, folder)
     return conversion_propensity(t.events, t.kpis)

@@ -100,9 +100,11 @@ def conversion_lag(
 
 
 def run_campaign_daily_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct in-range consumers reached per campaign and day, and to date."""
     t = Tables(spark, folder)
     return campaign_daily_reach(t.events, t.kpis)
 
 
 def run_conversion_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Targeted and converted consumers per campaign and the hours to conversion."""
     return conversion_lag(Tables(spark, folder).events)

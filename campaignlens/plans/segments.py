@@ -115,7 +115,12 @@ def kmeans(
             stats = (
                 pts.select(assign.alias("c"), x, y, changed.alias("_changed"))
                 .groupBy("c")
-                .agg(F.count(F.lit(1)).alias("n"), F.avg("_x").alias("mx"), F.avg("_y").alias("my"), F.sum("_changed").alias("ch"))
+                .agg(
+                    F.count(F.lit(1)).alias("n"),
+                    F.avg("_x").alias("mx"),
+                    F.avg("_y").alias("my"),
+                    F.sum("_changed").alias("ch"),
+                )
                 .collect()
             )
             counts = {i: 0 for i in range(1, len(centres) + 1)}
@@ -152,12 +157,15 @@ def kpi_kmeans_segments(
 
 
 def run_approx_kpi_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate deciles of kpi1."""
     return approx_quantiles(Tables(spark, folder).kpis, "kpi1")
 
 
 def run_kpi_quantile_slabs(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten kpi1 slabs cut at the approximate deciles."""
     return kpi_quantile_slabs(Tables(spark, folder).kpis)
 
 
 def run_kpi_kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Four k-means segments of (kpi1, kpi2) from fixed starting centres."""
     return kpi_kmeans_segments(Tables(spark, folder).kpis)
