@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from campaignlens.functions.timestamps import epoch_millis
 from campaignlens.operators.filters import filter_window
 from campaignlens.operators.joins import kpi_multiplicity
 from campaignlens.plans.funnels import (
@@ -88,12 +89,29 @@ def start_streaming_funnel(
     start: Instant = DEFAULT_START,
     end: Instant = DEFAULT_END,
     dedup: bool = False,
+    dedup_horizon: str | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the streaming funnel; the running totals land in ``result_path``."""
+    """Start the streaming funnel; the running totals land in ``result_path``.
+
+    With ``dedup=True`` every event id seen is remembered, so a copy is dropped
+    however late it comes; the state grows with the number of distinct events.
+    ``dedup_horizon`` (such as ``"7 days"``) bounds that state instead: ids are
+    kept for that long after their ``received_at``, and since a copy repeats the
+    arrival time of the first delivery, a copy later than the horizon is dropped
+    as late.  That is exact as long as first deliveries themselves reach the
+    stream no more than the horizon out of arrival order.
+    """
     weights = stream_weights(kpis, lo, hi)
     stream = events
-    if dedup:
+    if dedup and dedup_horizon:
+        stream = (
+            stream.withColumn("_arrival", F.timestamp_millis(epoch_millis("received_at")))
+            .withWatermark("_arrival", dedup_horizon)
+            .dropDuplicatesWithinWatermark(["event_id"])
+            .drop("_arrival")
+        )
+    elif dedup:
         stream = stream.dropDuplicates(["event_id"])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:

@@ -143,3 +143,24 @@ def test_ingest_survives_a_failure_in_the_middle_of_a_batch(spark, tmp_out):
     assert rows_of(got) == rows_of(read_events_plain(lines))
     bad = ingested(spark, q, "file_name string, line_no long, line string, reason string")
     assert [tuple(r) for r in bad.collect()] == [("ev_0.csv", 21, "broken", "too_few_fields")]
+
+
+def test_bounded_dedup_equals_batch_dedup(spark, tmp_out):
+    # Made-up deliveries in arrival order; copies follow at once or long after the horizon.
+    base = dt.datetime(2014, 12, 1, 6, 0, 0)
+    originals = [
+        (i, "HOT" if i % 3 == 0 else f"C{i % 40}", f"camp{i % 4}", base + dt.timedelta(minutes=7 * i),
+         [5, 15, 30, 32][i % 4], base + dt.timedelta(minutes=10 * i))
+        for i in range(300)
+    ]
+    soon = [r for r in originals[:150] if r[0] % 5 == 0]
+    late = [r for r in originals if r[0] % 7 == 0]
+    waves = [originals[:150] + soon, originals[150:] + late]
+    kpis = spark.createDataFrame(made_up_kpis(), KPI_DDL)
+    src, res, ck = (os.path.join(tmp_out, n) for n in ("src", "res", "ck"))
+    for wave in waves:
+        spark.createDataFrame(wave, EVENT_DDL).write.mode("append").parquet(src)
+        start_streaming_funnel(read_event_stream(spark, src), kpis, res, ck, dedup=True,
+                               dedup_horizon="1 hour").awaitTermination()
+    everything = spark.createDataFrame(originals + soon + late, EVENT_DDL)
+    assert rows_of(funnel_totals(spark, res)) == rows_of(funnel_dedup(everything, kpis))
