@@ -7,7 +7,7 @@ from campaignlens.functions.labels import (
     slab_label,
     slab_text,
 )
-from campaignlens.functions.numbers import is_integer, is_number, to_double, to_float32, to_int
+from campaignlens.functions.numbers import is_integer, is_number, strict_cast, to_double, to_float32, to_int
 from campaignlens.functions.text import field, first_token, plain_fields, split_fields, strip_quotes
 from campaignlens.functions.timestamps import (
     day_window,
@@ -39,6 +39,7 @@ __all__ = [
     "slab_label",
     "slab_text",
     "split_fields",
+    "strict_cast",
     "strip_quotes",
     "to_datetime",
     "to_double",

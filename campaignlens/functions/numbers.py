@@ -56,3 +56,27 @@ def to_int(c: ColumnOrName) -> Column:
 def is_integer(c: ColumnOrName) -> Column:
     """True for optional sign and digits (leading zeros allowed) that fit an int."""
     return to_int(c).isNotNull()
+
+
+_PARSERS = {
+    "double": to_double,
+    "float": lambda c: to_double(c).cast("float"),
+    "int": to_int,
+}
+
+
+def strict_cast(c: ColumnOrName, to: str) -> Column:
+    """Convert text to ``double``, ``float``, ``int`` or ``string``, failing on text that is not valid.
+
+    A null stays null; any other text that the number rules reject stops the
+    job with an error that names the text, so bad input is never turned into a
+    null or a zero silently (whatever the session's ANSI setting).
+    """
+    col = _col(c)
+    if to == "string":
+        return col.cast("string")
+    if to not in _PARSERS:
+        raise ValueError(f"cannot convert text to {to!r}")
+    value = _PARSERS[to](col)
+    bad = F.raise_error(F.concat(F.lit(f"not a valid {to}: "), col))
+    return F.when(col.isNull(), F.lit(None).cast(to)).when(value.isNull(), bad.cast(to)).otherwise(value)

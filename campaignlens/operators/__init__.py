@@ -1,6 +1,7 @@
 """Filters, flags, joins and aggregations over whole tables."""
 
 from campaignlens.operators.aggregates import (
+    cast_fields,
     distinct_events,
     group_stats,
     pivot_event_counts,
@@ -26,6 +27,7 @@ from campaignlens.operators.joins import (
 )
 
 __all__ = [
+    "cast_fields",
     "code_counts",
     "code_presence",
     "distinct_events",

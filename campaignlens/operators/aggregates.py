@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from campaignlens.functions.numbers import strict_cast
 from campaignlens.operators.flags import code_counts
 from campaignlens.schemas import FUNNEL_CODES
 
@@ -88,3 +89,8 @@ def project(df: DataFrame, columns: Mapping[str, tuple[str, str]]) -> DataFrame:
 def distinct_events(events: DataFrame) -> DataFrame:
     """One row per distinct ``(consumer_id, campaign_name, event_type_id)``; nulls equal each other."""
     return events.select("consumer_id", "campaign_name", "event_type_id").distinct()
+
+
+def cast_fields(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Convert text columns to the given types, failing on text that is not a valid value."""
+    return df.withColumns({name: strict_cast(name, to) for name, to in types.items()})

@@ -153,3 +153,19 @@ def test_event_csv_rule(spark):
     texts = ['c1,"A,x",2014-12-01 05:36:55,05', "c1,A,2014-12-01 05:36:55, 5", "c1,A,,", "c1,A,x,5,sms"]
     got = {r.line_no: (r.campaign_name, r.event_ts, r.event_type_id) for r in read_events_csv(lines_df(spark, texts)).collect()}
     assert got == {1: ("A,x", dt.datetime(2014, 12, 1, 5, 36, 55), 5), 3: ("A", None, None)}
+
+
+def test_cast_fields_converts_valid_text(spark):
+    from campaignlens.operators import cast_fields
+
+    df = spark.createDataFrame([(" 10.1 ", "05", "x", None)], "a string, b string, c string, d string")
+    r = cast_fields(df, {"a": "float", "b": "int", "c": "string", "d": "double"}).collect()[0]
+    assert (round(r.a, 5), r.b, r.c, r.d) == (10.1, 5, "x", None)
+
+
+def test_cast_fields_fails_on_bad_text(spark):
+    from campaignlens.operators import cast_fields
+
+    df = spark.createDataFrame([("1.5",), ("n/a",)], "a string")
+    with pytest.raises(Exception, match="not a valid double: n/a"):
+        cast_fields(df, {"a": "double"}).collect()
