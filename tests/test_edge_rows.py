@@ -151,3 +151,10 @@ def test_result_does_not_depend_on_session_zone(spark, events, kpis):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert before == after
+
+
+@pytest.mark.parametrize("lo,hi", [(10.0, 50.0), (0.0, 30.0), (20.0, 20.0), (50.0, 10.0), (9.99, 50.01)])
+def test_slab_sql_equals_slab_report(spark, kpis, lo, hi):
+    got = kpi_reports.kpi_slab_sql(spark, kpis, lo, hi, table="edge_kpis")
+    assert spark.catalog.isCached("edge_kpis")
+    assert [tuple(r) for r in got.collect()] == [tuple(r) for r in kpi_reports.kpi_slab_report(kpis, lo, hi).collect()]
