@@ -14,7 +14,7 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
@@ -35,7 +35,14 @@ from campaignlens.plans.lines import quarantine, stage_events_parquet, stage_kpi
 from campaignlens.schemas import FUNNEL_SCHEMA, SLAB_REPORT_SCHEMA, STATS_ROWS_SCHEMA, PARSED_EVENT_SCHEMA
 from campaignlens.sources.events import classify_event_lines, read_events_plain
 from campaignlens.sources.kpis import classify_kpi_field, classify_kpi_lines
-from campaignlens.sources.lines import read_numbered_lines
+from campaignlens.sources.lines import (
+    attach_line_numbers,
+    read_numbered_lines,
+    restore_bom,
+    scan_text,
+    split_offsets,
+    with_row_ids,
+)
 from campaignlens.sources.sinks import read_report, write_report_parts, write_report_single
 from campaignlens.tables import Tables, exists, new_output_dir, require
 
@@ -43,15 +50,20 @@ Instant = str | dt.datetime | dt.date
 
 
 @contextmanager
-def _parsed_once(classified: DataFrame) -> Iterator[DataFrame]:
-    """Keep parsed lines for the job's two writes (quarantine and report), then release them.
-
-    The text is scanned and parsed once; cached blocks lost with an executor
-    are recomputed from the text.
+def _parsed_once(
+    spark: SparkSession, path: str, classify: Callable[[DataFrame], DataFrame]
+) -> Iterator[DataFrame]:
+    """Scan and parse text files once and keep the parsed lines for the job's writes.
+
+    Line numbers come from per-split statistics computed on the kept rows, so
+    the text is read a single time; the byte-order mark the line reader drops is
+    put back on the line and on the consumer id of a file's first line.  Cached
+    blocks lost with an executor are recomputed from the text.
     """
-    kept = classified.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = classify(with_row_ids(scan_text(spark, path))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        yield kept
+        numbered = attach_line_numbers(kept, split_offsets(kept))
+        yield numbered.withColumns({"line": restore_bom("line"), "consumer_id": restore_bom("consumer_id")})
     finally:
         kept.unpersist()
 
@@ -61,7 +73,8 @@ def _rejects(classified: DataFrame) -> DataFrame:
 
 
 def _accepted(classified: DataFrame) -> DataFrame:
-    return classified.where(F.col("reason").isNull()).drop("line", "reason")
+    keep = [c for c in classified.columns if not c.startswith("_") and c not in ("line", "reason", "ts_text")]
+    return classified.where(F.col("reason").isNull()).select(*keep)
 
 
 def _refuse_existing(spark: SparkSession, *paths: str) -> None:
@@ -85,7 +98,7 @@ def kpi_stats_job(
     """
     require(kpi_input=kpi_input, output=output, quarantine_path=quarantine_path, lo=lo, hi=hi)
     _refuse_existing(spark, output, quarantine_path)
-    with _parsed_once(classify_kpi_field(read_numbered_lines(spark, kpi_input), 1)) as kpis:
+    with _parsed_once(spark, kpi_input, lambda lines: classify_kpi_field(lines, 1)) as kpis:
         quarantine(_rejects(kpis), quarantine_path)
         rows = stats_to_rows(kpi_range_stats(_accepted(kpis), lo, hi)).orderBy("position")
         write_report_single(rows, output)
@@ -104,7 +117,7 @@ def kpi_slab_job(
     """The labelled slab report over the parsed KPI lines (both KPIs must be numbers)."""
     require(kpi_input=kpi_input, output=output, quarantine_path=quarantine_path, lo=lo, hi=hi)
     _refuse_existing(spark, output, quarantine_path)
-    with _parsed_once(classify_kpi_lines(read_numbered_lines(spark, kpi_input))) as kpis:
+    with _parsed_once(spark, kpi_input, classify_kpi_lines) as kpis:
         quarantine(_rejects(kpis), quarantine_path)
         write_report_single(kpi_slab_report(_accepted(kpis), lo, hi), output)
     return read_report(spark, output, SLAB_REPORT_SCHEMA)
@@ -126,8 +139,8 @@ def funnel_kpi2_job(
     require(kpi_input=kpi_input, event_input=event_input, output=output, quarantine_path=quarantine_path,
             lo=lo, hi=hi, start=start, end=end)
     _refuse_existing(spark, output, quarantine_path)
-    with _parsed_once(classify_kpi_field(read_numbered_lines(spark, kpi_input), 2)) as kpis, _parsed_once(
-        classify_event_lines(read_numbered_lines(spark, event_input))
+    with _parsed_once(spark, kpi_input, lambda lines: classify_kpi_field(lines, 2)) as kpis, _parsed_once(
+        spark, event_input, classify_event_lines
     ) as events:
         quarantine(_rejects(kpis), f"{quarantine_path}/kpi_lines")
         quarantine(_rejects(events), f"{quarantine_path}/event_lines")
@@ -153,8 +166,8 @@ def funnel_day_job(
     require(kpi_input=kpi_input, event_input=event_input, output=output, quarantine_path=quarantine_path,
             lo=lo, hi=hi, start=start, end=end)
     _refuse_existing(spark, output, quarantine_path)
-    with _parsed_once(classify_kpi_lines(read_numbered_lines(spark, kpi_input))) as kpis, _parsed_once(
-        classify_event_lines(read_numbered_lines(spark, event_input))
+    with _parsed_once(spark, kpi_input, classify_kpi_lines) as kpis, _parsed_once(
+        spark, event_input, classify_event_lines
     ) as events:
         quarantine(_rejects(kpis), f"{quarantine_path}/kpi_lines")
         quarantine(_rejects(events), f"{quarantine_path}/event_lines")

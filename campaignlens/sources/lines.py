@@ -8,7 +8,7 @@ comparing each file's size with the bytes of its lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from campaignlens.tables import shared_dir
@@ -57,15 +57,21 @@ def with_file_columns(raw: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(scanned: DataFrame) -> DataFrame:
-    """Give every line of a text scan its 1-based number within its file.
+def with_row_ids(scanned: DataFrame) -> DataFrame:
+    """Add ``_row``: consecutive within each input split, in line order.
 
-    Rows of one split are read in order and carry consecutive row ids, so a
-    line's number is the lines of earlier splits of its file plus its place in
-    its own split.  Only one row per split is aggregated; the lines themselves
-    are never shuffled or gathered by file.
+    Computed on the scan itself, so a re-run task reproduces the same ids.
+    """
+    return scanned.withColumn("_row", F.monotonically_increasing_id())
+
+
+def split_offsets(lines: DataFrame) -> DataFrame:
+    """One row per input split: its first row id, the lines of earlier splits of its file, BOM flag.
+
+    ``lines`` carries ``_path, _block, _size, _row, line``.  The table is small
+    (one row per split); checkpointing it into the shared folder computes it
+    once and cuts its lineage.
     """
-    lines = scanned.withColumn("_row", F.monotonically_increasing_id())
     splits = lines.groupBy("_path", "_block").agg(
         F.min("_row").alias("_first"),
         F.count(F.lit(1)).alias("_n"),
@@ -80,18 +86,40 @@ def number_lines(scanned: DataFrame) -> DataFrame:
         .withColumn("_bom", (F.col("_size") - F.col("_file_bytes")).isin(2, 3))
         .select("_path", "_block", "_first", "_offset", "_bom")
     )
-    # The split table is small; checkpointing it into the shared folder computes it
-    # once, cuts its lineage and gives an exact row count for the broadcast check.
-    shared_dir(scanned.sparkSession)
-    splits = splits.checkpoint(eager=True)
+    shared_dir(lines.sparkSession)
+    return splits.checkpoint(eager=True)
+
+
+def attach_line_numbers(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """Add ``line_no`` (1-based within the file) and ``_bom_line`` to rows carrying ``_row``.
+
+    ``_bom_line`` marks the first line of a file that began with a byte-order
+    mark, which the line reader dropped.  The split table is broadcast when its
+    exact row count is small enough, and joined with a shuffle otherwise.
+    """
     if splits.count() <= SPLIT_BROADCAST_ROWS:
         splits = F.broadcast(splits)
     joined = lines.join(splits, ["_path", "_block"], "inner")
     line_no = F.col("_offset") + (F.col("_row") - F.col("_first")) + 1
-    line = F.when((line_no == 1) & F.col("_bom"), F.concat(F.lit(BOM), F.col("line"))).otherwise(
-        F.col("line")
-    )
-    return joined.select("file_name", line_no.alias("line_no"), line.alias("line"))
+    return joined.withColumn("line_no", line_no).withColumn("_bom_line", (F.col("line_no") == 1) & F.col("_bom"))
+
+
+def restore_bom(c: str) -> Column:
+    """The column with the byte-order mark put back on the first line of a file that had one."""
+    return F.when(F.col("_bom_line"), F.concat(F.lit(BOM), F.col(c))).otherwise(F.col(c))
+
+
+def number_lines(scanned: DataFrame) -> DataFrame:
+    """Give every line of a text scan its 1-based number within its file.
+
+    Rows of one split are read in order and carry consecutive row ids, so a
+    line's number is the lines of earlier splits of its file plus its place in
+    its own split.  Only one row per split is aggregated; the lines themselves
+    are never shuffled or gathered by file.
+    """
+    lines = with_row_ids(scanned)
+    numbered = attach_line_numbers(lines, split_offsets(lines))
+    return numbered.select("file_name", "line_no", restore_bom("line").alias("line"))
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -86,3 +86,23 @@ def test_recommended_settings_scale_with_input():
     assert small["spark.sql.shuffle.partitions"] == "16"
     assert int(big["spark.sql.shuffle.partitions"]) == 409600
     assert "RocksDB" in big["spark.sql.streaming.stateStore.providerClass"]
+
+
+def test_funnel_job_keeps_byte_order_marks(spark, tmp_out):
+    # Made-up report files; each first line starts with a byte-order mark.
+    kpi_rows = [("k.csv", 1, "\ufeffC9,20.0,1"), ("k.csv", 2, "C1,20.0,1"),
+                ("h.csv", 1, "\ufeffconsumer_id,kpi1,kpi2"), ("h.csv", 2, "C2,30.0,1")]
+    event_rows = [("e.csv", 1, "\ufeffC2,A,2014-12-05 10:00:00,5"), ("e.csv", 2, "C9,A,2014-12-05 10:00:00,5"),
+                  ("e.csv", 3, "C1,A,2014-12-05 10:00:00,15"), ("e.csv", 4, "C2,A,2014-12-05 11:00:00,30")]
+    schema = "file_name string, line_no long, line string"
+    kin, ein = os.path.join(tmp_out, "k"), os.path.join(tmp_out, "e")
+    write_lines(spark.createDataFrame(kpi_rows, schema), kin)
+    write_lines(spark.createDataFrame(event_rows, schema), ein)
+    q = os.path.join(tmp_out, "q")
+    got = jobs.funnel_day_job(spark, kpi_input=kin, event_input=ein, output=os.path.join(tmp_out, "out"),
+                              quarantine_path=q, lo=10.0, hi=50.0,
+                              start="2014-12-01 05:36:55", end="2014-12-15 05:36:55").collect()
+    # C9's KPI id carries the mark, so the event of plain C9 does not join; the marked C2 event does not either.
+    assert [tuple(r) for r in got] == [("A", 0, 1, 1, 0)]
+    rejected = spark.read.parquet(os.path.join(q, "kpi_lines")).collect()
+    assert [tuple(r) for r in rejected] == [("h.csv", 1, "\ufeffconsumer_id,kpi1,kpi2", "bad_kpi1")]
