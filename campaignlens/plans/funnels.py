@@ -276,9 +276,10 @@ def event_counts_long(
     end: Instant = DEFAULT_END,
 ) -> DataFrame:
     """Joined event counts per campaign and listed code, zeros included, in long form."""
-    listed = event_codes.select("event_type_id", "code_name").limit(MAX_LISTED_CODES + 1).collect()
-    if len(listed) > MAX_LISTED_CODES:
+    code_list = event_codes.select("event_type_id", "code_name")
+    if code_list.count() > MAX_LISTED_CODES:
         raise ValueError(f"more than {MAX_LISTED_CODES} event codes listed")
+    listed = code_list.collect()
     codes = {f"code_{i}": int(r["event_type_id"]) for i, r in enumerate(listed)}
     ev = filter_window(events, start, end)
     pairs = pair_counts(ev, PAIR_KEYS, codes)
