@@ -84,6 +84,8 @@ def closed_days(spark: SparkSession, result_path: str) -> DataFrame:
     out = all_versions(spark, result_path)
     if out is None:
         return spark.createDataFrame(
-            [], "campaign_name string, event_day date, targeted bigint, converted bigint, cg bigint, cg_converted bigint"
+            [],
+            "campaign_name string, event_day date, targeted bigint, converted bigint, cg bigint, "
+            "cg_converted bigint",
         )
     return out.select("campaign_name", "event_day", *FUNNEL_COLUMNS)

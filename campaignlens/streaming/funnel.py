@@ -35,7 +35,7 @@ from campaignlens.plans.funnels import (
     pair_counts,
     weighted_sums,
 )
-from campaignlens.schemas import EVENT_SCHEMA, FUNNEL_COLUMNS
+from campaignlens.schemas import EVENT_SCHEMA, FUNNEL_COLUMNS, FUNNEL_SCHEMA
 from campaignlens.streaming.results import latest_version, write_batch
 from campaignlens.tables import shared_dir
 
@@ -128,5 +128,5 @@ def funnel_totals(spark: SparkSession, result_path: str) -> DataFrame:
     """The current running funnel (empty before the first batch)."""
     latest = latest_version(spark, result_path)
     if latest is None:
-        return spark.createDataFrame([], "campaign_name string, targeted bigint, converted bigint, cg bigint, cg_converted bigint")
+        return spark.createDataFrame([], FUNNEL_SCHEMA)
     return latest.select("campaign_name", *FUNNEL_COLUMNS)
