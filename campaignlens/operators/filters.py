@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campaignlens.functions.labels import in_range
@@ -58,3 +58,16 @@ def filter_window_millis(
 def drop_unlabelled(df: DataFrame, col: str = "slab") -> DataFrame:
     """Rows whose derived label is set."""
     return df.where(F.col(col).isNotNull())
+
+
+def select_where(df: DataFrame, columns: list[str], condition: Column) -> DataFrame:
+    """``df.where(condition).select(*columns)``, evaluating every expression once.
+
+    Spark pushes a filter on derived columns below the projection that derives
+    them, so a parser's work (splitting, pattern tests, casts) would run twice
+    per row: once for the filter and once for the output.  Passing each row
+    through an array of zero or one element keeps the filter above the
+    projection; it halves the cost of the line parsers.
+    """
+    packed = F.array(F.struct(*[F.col(c) for c in columns], condition.alias("_keep")))
+    return df.select(F.inline(F.filter(packed, lambda row: row["_keep"]))).drop("_keep")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from campaignlens.functions.text import first_token, split_fields, strip_quotes
 from campaignlens.functions.timestamps import epoch_millis
+from campaignlens.operators.filters import select_where
 from campaignlens.sources.events import (
     classify_event_lines,
     event_csv_rejects,
@@ -53,14 +54,14 @@ def first_token_lines(lines: DataFrame) -> DataFrame:
 
 def event_dates(lines: DataFrame) -> DataFrame:
     """Valid event lines with their timestamp text and calendar date."""
-    c = classify_event_lines(lines).where(F.col("reason").isNull())
-    return c.select("file_name", "line_no", "ts_text", F.col("event_ts").cast("date").alias("event_date"))
+    c = classify_event_lines(lines).withColumn("event_date", F.col("event_ts").cast("date"))
+    return select_where(c, ["file_name", "line_no", "ts_text", "event_date"], F.col("reason").isNull())
 
 
 def event_millis(lines: DataFrame, zone: str = "UTC") -> DataFrame:
     """Valid event lines with their timestamp text as epoch milliseconds in ``zone``."""
-    c = classify_event_lines(lines).where(F.col("reason").isNull())
-    return c.select("file_name", "line_no", "ts_text", epoch_millis("event_ts", zone).alias("event_ms"))
+    c = classify_event_lines(lines).withColumn("event_ms", epoch_millis("event_ts", zone))
+    return select_where(c, ["file_name", "line_no", "ts_text", "event_ms"], F.col("reason").isNull())
 
 
 def quarantine(rejects: DataFrame, path: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from campaignlens.functions.numbers import to_int
 from campaignlens.functions.text import field, plain_fields
 from campaignlens.functions.timestamps import parse_timestamp
+from campaignlens.operators.filters import select_where
 from campaignlens.sources.csv_fields import blank_to_null, csv_fields, restore_bom
 
 PARSED_EVENT_COLUMNS = ["file_name", "line_no", "consumer_id", "campaign_name", "event_ts", "event_type_id"]
@@ -48,13 +49,13 @@ def classify_event_lines(lines: DataFrame) -> DataFrame:
 def read_events_plain(lines: DataFrame) -> DataFrame:
     """Valid event lines by the plain rule, typed."""
     c = classify_event_lines(lines)
-    return c.where(F.col("reason").isNull()).select(*PARSED_EVENT_COLUMNS)
+    return select_where(c, PARSED_EVENT_COLUMNS, F.col("reason").isNull())
 
 
 def event_line_rejects(lines: DataFrame) -> DataFrame:
     """Lines the plain rule cannot parse, unchanged, with the reason: the quarantine rows."""
     c = classify_event_lines(lines)
-    return c.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+    return select_where(c, ["file_name", "line_no", "line", "reason"], F.col("reason").isNotNull())
 
 
 def classify_event_csv(lines: DataFrame) -> DataFrame:
@@ -86,10 +87,10 @@ def classify_event_csv(lines: DataFrame) -> DataFrame:
 def read_events_csv(lines: DataFrame) -> DataFrame:
     """Valid CSV event lines, typed; empty fields give null."""
     c = classify_event_csv(lines)
-    return c.where("valid").select(*PARSED_EVENT_COLUMNS)
+    return select_where(c, PARSED_EVENT_COLUMNS, F.col("valid"))
 
 
 def event_csv_rejects(lines: DataFrame) -> DataFrame:
     """Lines that are not valid four-field CSV events, set aside unchanged."""
     c = classify_event_csv(lines)
-    return c.where(~F.col("valid")).select("file_name", "line_no", "line")
+    return select_where(c, ["file_name", "line_no", "line"], ~F.col("valid"))

@@ -106,3 +106,13 @@ def test_funnel_job_keeps_byte_order_marks(spark, tmp_out):
     assert [tuple(r) for r in got] == [("A", 0, 1, 1, 0)]
     rejected = spark.read.parquet(os.path.join(q, "kpi_lines")).collect()
     assert [tuple(r) for r in rejected] == [("h.csv", 1, "\ufeffconsumer_id,kpi1,kpi2", "bad_kpi1")]
+
+
+def test_line_parsers_evaluate_the_parse_once(spark):
+    from campaignlens.sources import event_line_rejects, read_events_plain, read_kpis_plain
+
+    df = spark.createDataFrame([("f", 1, "a,1,2,3")], "file_name string, line_no long, line string")
+    for parsed in (read_kpis_plain(df), read_events_plain(df), event_line_rejects(df)):
+        plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+        # No filter repeats the parse below the projection; the condition sits in the generator.
+        assert "Filter" not in plan and "Generate inline" in plan

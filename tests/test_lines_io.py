@@ -47,8 +47,9 @@ def test_write_lines_round_trip(spark, tmp_out):
     path = os.path.join(tmp_out, "text")
     write_lines(df, path)
     assert sorted(tuple(r) for r in read_numbered_lines(spark, path).collect()) == sorted(rows)
-    values = sorted(r.value for r in read_lines(spark, path, max_partitions=2).collect())
-    assert values == sorted(r[2] for r in rows)
+    capped = read_lines(spark, path, max_partitions=1)
+    assert capped.rdd.getNumPartitions() == 1
+    assert sorted(r.value for r in capped.collect()) == sorted(r[2] for r in rows)
 
 
 def test_funnel_report_round_trip(spark, tmp_out):
