@@ -12,6 +12,7 @@ def write_file(folder, name, data: bytes):
 
 
 def test_numbering_keeps_bom_carriage_returns_and_blank_lines(spark, tmp_out):
+    # Made-up report files with a byte-order mark, a carriage return and a blank line.
     write_file(tmp_out, "a.csv", "\ufefffirst,1\r\nsecond\n\nfourth".encode())
     write_file(tmp_out, "b.csv", b"x\ny\n")
     got = sorted(tuple(r) for r in read_numbered_lines(spark, tmp_out).collect())
@@ -42,6 +43,7 @@ def test_numbering_across_many_splits(spark, tmp_out):
 
 
 def test_write_lines_round_trip(spark, tmp_out):
+    # Made-up report lines.
     rows = [("k1.csv", 1, "\ufeffa,1"), ("k1.csv", 2, "b,2\r"), ("k1.csv", 3, ""), ("k2.csv", 1, "c,3")]
     df = spark.createDataFrame(rows, "file_name string, line_no long, line string")
     path = os.path.join(tmp_out, "text")
@@ -73,6 +75,7 @@ def test_existing_output_is_an_error(spark, tmp_out):
 def test_event_parts_round_trip(spark, tmp_out):
     import datetime as dt
 
+    # Made-up parsed events with edge spaces, commas and accents.
     rows = [("f", i, f"CU{i} ", "Fête,x" if i % 2 else "b", dt.datetime(2014, 12, 1, 5, 36, i % 60), i % 40) for i in range(50)]
     df = spark.createDataFrame(rows, "file_name string, line_no long, consumer_id string, campaign_name string, "
                                      "event_ts timestamp_ntz, event_type_id int").repartition(3)
