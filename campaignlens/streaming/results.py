@@ -8,8 +8,12 @@ its own folder and nothing is counted twice.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from campaignlens.tables import spark_context, local_path
+
 
 def batch_path(path: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/batch_id={batch_id}"
@@ -22,18 +26,24 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def committed_batches(spark: SparkSession, path: str) -> list[int]:
     """Ids of the batches whose output was completely written, ascending."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(conf)
-    if not fs.exists(root):
-        return []
-    ids = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
+    context = spark_context(spark)
+    if context is None:
+        root = local_path(path)
+        if not os.path.isdir(root):
+            return []
+        names = [n for n in os.listdir(root) if os.path.exists(os.path.join(root, n, "_SUCCESS"))]
+    else:
+        jvm = context._jvm
+        fs_root = jvm.org.apache.hadoop.fs.Path(path)
+        fs = fs_root.getFileSystem(context._jsc.hadoopConfiguration())
+        if not fs.exists(fs_root):
+            return []
+        names = [
+            st.getPath().getName()
+            for st in fs.listStatus(fs_root)
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+        ]
+    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("batch_id="))
 
 
 def latest_version(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 from dataclasses import dataclass
@@ -56,18 +57,26 @@ def shared_dir(spark: SparkSession) -> str:
     which is then shared by construction.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
+    context = spark_context(spark)
+    if not value and context is not None:
+        value = context.getCheckpointDir()
     if value:
         return value.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if context is None or not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
     value = tempfile.mkdtemp(prefix="campaignlens-")
-    spark.sparkContext.setCheckpointDir(value)
+    context.setCheckpointDir(value)
     return value
 
 
+def spark_context(spark: SparkSession):
+    """The session's SparkContext, or None for sessions without one (such as Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def new_output_dir(spark: SparkSession, label: str) -> str:
     """A path below the shared folder that no run has used, for one output."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
@@ -80,8 +89,11 @@ def local_path(path: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, asked through Hadoop so any shared file system works."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    context = spark_context(spark)
+    if context is None:
+        return os.path.exists(local_path(path))
+    jvm = context._jvm
+    conf = context._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
     return bool(p.getFileSystem(conf).exists(p))
 
