@@ -99,6 +99,42 @@ def conversion_lag(
     )
 
 
+def control_balance(
+    events: DataFrame,
+    kpis: DataFrame,
+    start: Instant = DEFAULT_START,
+    end: Instant = DEFAULT_END,
+    kpi_col: str = "kpi1",
+) -> DataFrame:
+    """Per campaign: are the targeted and control-group consumers alike on a KPI?
+
+    Consumers targeted (code 5) and held in the control group (code 30) inside
+    the window are counted once each per campaign; a consumer's KPI is the mean
+    of its non-null values over its KPI rows, and consumers without one are left
+    out.  Columns: ``campaign_name, targeted_consumers, control_consumers,
+    targeted_mean, control_mean, mean_difference`` (targeted minus control; null
+    when either group is empty).  Events are reduced per consumer and campaign
+    before the join, so a hot consumer is combined map-side.
+    """
+    code = F.col("event_type_id")
+    ev = filter_window(events, start, end).where(
+        code.isin(FUNNEL_CODES["targeted"], FUNNEL_CODES["cg"])
+    )
+    groups = ev.groupBy(*PAIR_KEYS).agg(
+        F.max((code == FUNNEL_CODES["targeted"]).cast("int")).alias("_t"),
+        F.max((code == FUNNEL_CODES["cg"]).cast("int")).alias("_c"),
+    )
+    consumer_kpi = kpis.groupBy("consumer_id").agg(F.avg(kpi_col).alias("_kpi")).where(F.col("_kpi").isNotNull())
+    joined = groups.join(consumer_kpi, "consumer_id", "inner")
+    summary = joined.groupBy("campaign_name").agg(
+        F.sum("_t").cast("long").alias("targeted_consumers"),
+        F.sum("_c").cast("long").alias("control_consumers"),
+        F.avg(F.when(F.col("_t") == 1, F.col("_kpi"))).alias("targeted_mean"),
+        F.avg(F.when(F.col("_c") == 1, F.col("_kpi"))).alias("control_mean"),
+    )
+    return summary.withColumn("mean_difference", F.col("targeted_mean") - F.col("control_mean"))
+
+
 def run_campaign_daily_reach(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct in-range consumers reached per campaign and day, and to date."""
     t = Tables(spark, folder)
@@ -108,3 +144,29 @@ def run_campaign_daily_reach(spark: SparkSession, folder: str) -> DataFrame:
 def run_conversion_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Targeted and converted consumers per campaign and the hours to conversion."""
     return conversion_lag(Tables(spark, folder).events)
+
+
+def run_control_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Targeted and control consumers per campaign and their mean kpi1."""
+    t = Tables(spark, folder)
+    return control_balance(t.events, t.kpis)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named after the tables).
+
+CONTROL_BALANCE_SQL = """
+WITH k AS (SELECT consumer_id, AVG(kpi1) AS kpi FROM consumer_kpis GROUP BY consumer_id HAVING COUNT(kpi1) > 0),
+p AS (SELECT campaign_name, consumer_id,
+             MAX(CASE WHEN event_type_id = 5 THEN 1 ELSE 0 END) AS t,
+             MAX(CASE WHEN event_type_id = 30 THEN 1 ELSE 0 END) AS c
+      FROM campaign_events
+      WHERE event_ts BETWEEN TIMESTAMP '2014-12-01 05:36:55' AND TIMESTAMP '2014-12-15 05:36:55'
+        AND event_type_id IN (5, 30)
+      GROUP BY campaign_name, consumer_id)
+SELECT p.campaign_name, CAST(SUM(t) AS BIGINT) AS targeted_consumers, CAST(SUM(c) AS BIGINT) AS control_consumers,
+       AVG(CASE WHEN t = 1 THEN kpi END) AS targeted_mean, AVG(CASE WHEN c = 1 THEN kpi END) AS control_mean,
+       AVG(CASE WHEN t = 1 THEN kpi END) - AVG(CASE WHEN c = 1 THEN kpi END) AS mean_difference
+FROM p JOIN k ON p.consumer_id = k.consumer_id
+GROUP BY p.campaign_name
+"""
