@@ -72,15 +72,13 @@ def kpi_quantile_slabs(kpis: DataFrame, col: str = "kpi1") -> DataFrame:
 
 
 def _nearest(centres: Sequence[tuple[float, float]], x: Column, y: Column) -> Column:
-    """Number (1-based) of the nearest centre; ties go to the lower number."""
-    d = [(x - F.lit(cx)) * (x - F.lit(cx)) + (y - F.lit(cy)) * (y - F.lit(cy)) for cx, cy in centres]
-    out: Column = F.lit(len(centres))
-    for i in range(len(centres) - 1, 0, -1):
-        closer = d[i - 1] <= d[i]
-        for j in range(i + 1, len(centres)):
-            closer = closer & (d[i - 1] <= d[j])
-        out = F.when(closer, F.lit(i)).otherwise(out)
-    return out
+    """Number (1-based) of the nearest centre; ties go to the lower number.
+
+    The first position of the smallest squared distance, so equal distances
+    resolve to the lowest cluster number.
+    """
+    d = F.array(*[(x - F.lit(cx)) * (x - F.lit(cx)) + (y - F.lit(cy)) * (y - F.lit(cy)) for cx, cy in centres])
+    return F.array_position(d, F.array_min(d)).cast("int")
 
 
 def kmeans(
