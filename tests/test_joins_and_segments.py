@@ -62,3 +62,11 @@ def test_quantiles_within_rank_error(spark):
     assert sum(s.n for s in slabs) == n
     assert all(0.08 * n <= s.n <= 0.12 * n for s in slabs)
     assert all(a.maximum < b.minimum for a, b in zip(slabs, slabs[1:]))
+
+
+def test_nearest_centre_ties_go_to_the_lower_number(spark):
+    from campaignlens.plans.segments import _nearest
+
+    df = spark.createDataFrame([(1.0, 0.0), (3.0, 0.0), (-1.0, 0.0)], "x double, y double")
+    got = [r[0] for r in df.select(_nearest([(0.0, 0.0), (2.0, 0.0), (2.0, 0.0)], F.col("x"), F.col("y"))).collect()]
+    assert got == [1, 2, 1]
