@@ -200,11 +200,13 @@ _NUM = r"'^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$|^(?i)[+-]?(nan|inf|infinity)$'
 _TRIM = r"regexp_replace({f}, '^\s+|\s+$', '', 'g')"
 
 
-def _num_ok(f: str) -> str:
+def number_ok_sql(f: str) -> str:
+    """DuckDB test that the text of field expression ``f`` is a number by the parser's rule."""
     return f"regexp_matches({_TRIM.format(f=f)}, {_NUM})"
 
 
-def _num_val(f: str) -> str:
+def number_value_sql(f: str) -> str:
+    """DuckDB value of the number in field expression ``f``."""
     return f"CAST({_TRIM.format(f=f)} AS DOUBLE)"
 
 
@@ -214,36 +216,36 @@ SELECT file_name, line_no, line, string_split(replace(line, '"', ''), ',') AS f
 
 READ_KPIS_PLAIN_SQL = f"""
 WITH x AS ({_KPI_FIELDS})
-SELECT file_name, line_no, f[1] AS consumer_id, {_num_val('f[2]')} AS kpi1, {_num_val('f[3]')} AS kpi2
-FROM x WHERE len(f) >= 3 AND {_num_ok('f[2]')} AND {_num_ok('f[3]')}
+SELECT file_name, line_no, f[1] AS consumer_id, {number_value_sql('f[2]')} AS kpi1, {number_value_sql('f[3]')} AS kpi2
+FROM x WHERE len(f) >= 3 AND {number_ok_sql('f[2]')} AND {number_ok_sql('f[3]')}
 """
 
 CAST_FIELDS_SQL = f"""
 WITH x AS ({_KPI_FIELDS})
-SELECT file_name, line_no, f[1] AS consumer_id, {_num_val('f[2]')} AS kpi1, {_num_val('f[3]')} AS kpi2,
+SELECT file_name, line_no, f[1] AS consumer_id, {number_value_sql('f[2]')} AS kpi1, {number_value_sql('f[3]')} AS kpi2,
        CAST(CAST({_TRIM.format(f='f[2]')} AS FLOAT) AS DOUBLE) AS kpi1_float
-FROM x WHERE len(f) >= 3 AND {_num_ok('f[2]')} AND {_num_ok('f[3]')}
+FROM x WHERE len(f) >= 3 AND {number_ok_sql('f[2]')} AND {number_ok_sql('f[3]')}
 """
 
 KPI_LINE_VALIDATION_SQL = f"""
 WITH x AS ({_KPI_FIELDS})
 SELECT file_name, line_no, line,
        CASE WHEN len(f) < 3 THEN 'too_few_fields'
-            WHEN NOT {_num_ok('f[2]')} THEN 'bad_kpi1'
+            WHEN NOT {number_ok_sql('f[2]')} THEN 'bad_kpi1'
             ELSE 'bad_kpi2' END AS reason
-FROM x WHERE len(f) < 3 OR NOT {_num_ok('f[2]')} OR NOT {_num_ok('f[3]')}
+FROM x WHERE len(f) < 3 OR NOT {number_ok_sql('f[2]')} OR NOT {number_ok_sql('f[3]')}
 """
 
 READ_KPIS_WIDE_SQL = f"""
 WITH x AS ({_KPI_FIELDS})
-SELECT file_name, line_no, f[1] AS consumer_id, {_num_val('f[4]')} AS kpi1, {_num_val('f[2]')} AS kpi2
-FROM x WHERE len(f) > 3 AND {_num_ok('f[4]')} AND {_num_ok('f[2]')}
+SELECT file_name, line_no, f[1] AS consumer_id, {number_value_sql('f[4]')} AS kpi1, {number_value_sql('f[2]')} AS kpi2
+FROM x WHERE len(f) > 3 AND {number_ok_sql('f[4]')} AND {number_ok_sql('f[2]')}
 """
 
 STAGE_KPIS_PARQUET_SQL = f"""
 WITH x AS ({_KPI_FIELDS})
-SELECT f[1] AS consumer_id, {_num_val('f[2]')} AS kpi1, {_num_val('f[3]')} AS kpi2
-FROM x WHERE len(f) > 2 AND {_num_ok('f[2]')} AND {_num_ok('f[3]')}
+SELECT f[1] AS consumer_id, {number_value_sql('f[2]')} AS kpi1, {number_value_sql('f[3]')} AS kpi2
+FROM x WHERE len(f) > 2 AND {number_ok_sql('f[2]')} AND {number_ok_sql('f[3]')}
 """
 
 _TS = r"'^\d{4}-\d{2}-\d{2} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d$'"
