@@ -79,6 +79,14 @@ def millis_of(value: str | dt.datetime | dt.date, zone: str = "UTC") -> int:
     return int(round(d.timestamp() * 1000))
 
 
+def _written_with_time(value: str | dt.datetime | dt.date) -> bool:
+    if isinstance(value, str):
+        return len(value.strip()) > len("yyyy-MM-dd")
+    if isinstance(value, dt.datetime):
+        return value != dt.datetime(value.year, value.month, value.day)
+    return False
+
+
 def day_window(
     start: str | dt.datetime | dt.date,
     end: str | dt.datetime | dt.date,
@@ -86,13 +94,14 @@ def day_window(
 ) -> tuple[dt.datetime, dt.datetime]:
     """Half-open ``[lower, upper)`` instants covering the calendar days of ``start`` to ``end``.
 
-    With ``include_start_day=False`` the start day is left out when ``start`` has a
-    time of day, as older engines did when comparing a date with timestamp text;
-    a start at midnight keeps its day.
+    With ``include_start_day=False`` the start day is left out when ``start`` is
+    written with a time of day, as older engines did when they compared a date
+    with timestamp text (the date sorts before any text that extends it, even
+    ``00:00:00``); a start written as a bare date keeps its day.
     """
     s, e = to_datetime(start), to_datetime(end)
     lower = dt.datetime(s.year, s.month, s.day)
-    if not include_start_day and s != lower:
+    if not include_start_day and _written_with_time(start):
         lower += dt.timedelta(days=1)
     upper = dt.datetime(e.year, e.month, e.day) + dt.timedelta(days=1)
     return lower, upper

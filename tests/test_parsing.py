@@ -169,3 +169,19 @@ def test_cast_fields_fails_on_bad_text(spark):
     df = spark.createDataFrame([("1.5",), ("n/a",)], "a string")
     with pytest.raises(Exception, match="not a valid double: n/a"):
         cast_fields(df, {"a": "double"}).collect()
+
+
+@pytest.mark.parametrize(
+    "start,include,lower",
+    [
+        ("2014-12-01 05:36:55", True, dt.datetime(2014, 12, 1)),
+        ("2014-12-01 05:36:55", False, dt.datetime(2014, 12, 2)),
+        ("2014-12-01 00:00:00", False, dt.datetime(2014, 12, 2)),
+        ("2014-12-01", False, dt.datetime(2014, 12, 1)),
+        (dt.date(2014, 12, 1), False, dt.datetime(2014, 12, 1)),
+    ],
+)
+def test_day_window_bounds(start, include, lower):
+    from campaignlens.functions import day_window
+
+    assert day_window(start, "2014-12-15 05:36:55", include) == (lower, dt.datetime(2014, 12, 16))
