@@ -40,7 +40,7 @@ def filter_window_days(
 
     Written as ``lower <= ts < upper`` with midnight bounds computed on the driver,
     so the predicate stays on the bare column.  ``include_start_day=False`` drops
-    the start day when ``start`` has a time of day.
+    the start day when ``start`` is written with a time of day (not a bare date).
     """
     lower, upper = day_window(start, end, include_start_day)
     ts = F.col(ts_col)
