@@ -70,3 +70,27 @@ def test_nearest_centre_ties_go_to_the_lower_number(spark):
     df = spark.createDataFrame([(1.0, 0.0), (3.0, 0.0), (-1.0, 0.0)], "x double, y double")
     got = [r[0] for r in df.select(_nearest([(0.0, 0.0), (2.0, 0.0), (2.0, 0.0)], F.col("x"), F.col("y"))).collect()]
     assert got == [1, 2, 1]
+
+
+def test_salted_join_spreads_a_hot_key_over_tasks(spark):
+    from campaignlens.operators.joins import join_consumers
+
+    # Made-up events where one consumer holds most rows.
+    events = spark.range(4000).selectExpr(
+        "id AS event_id", "IF(id % 10 = 0, CONCAT('C', CAST(id % 7 AS STRING)), 'HOT') AS consumer_id"
+    )
+    kpis = spark.createDataFrame([("HOT", 1.0, 2.0)] + [(f"C{i}", 1.0, 2.0) for i in range(7)],
+                                 "consumer_id string, kpi1 double, kpi2 double")
+    old = spark.conf.get("spark.sql.adaptive.enabled")
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        salted = join_consumers(events, kpis, hot_rows=100).where("consumer_id = 'HOT'")
+        plain = events.join(kpis, "consumer_id").where("consumer_id = 'HOT'")
+        salted_tasks = salted.select(F.spark_partition_id()).distinct().count()
+        plain_tasks = plain.select(F.spark_partition_id()).distinct().count()
+        assert salted.count() == 3600
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", old)
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plain_tasks == 1 and salted_tasks > 1
