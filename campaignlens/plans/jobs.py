@@ -282,6 +282,12 @@ def _parser() -> argparse.ArgumentParser:
     day.add_argument("--exclude-start-day", dest="include_start_day", action="store_false")
     add("staged-slab", events=False, window=False, staged=True)
     add("staged-funnel", events=True, window=True, staged=True)
+    ingest = sub.add_parser("ingest-events", help="ingest new event files into a typed table, restartably")
+    ingest.add_argument("--input", dest="incoming", required=True, help="folder that receives event text files")
+    ingest.add_argument("--events", dest="events_path", required=True, help="typed event table")
+    ingest.add_argument("--quarantine", dest="quarantine_path", required=True, help="rejected lines and reasons")
+    ingest.add_argument("--checkpoint", dest="checkpoint_path", required=True, help="stream checkpoint folder")
+    ingest.add_argument("--continuous", action="store_true", help="keep watching instead of stopping when done")
     return p
 
 
@@ -295,11 +301,35 @@ JOBS = {
 }
 
 
+def ingest_events_job(
+    spark: SparkSession,
+    *,
+    incoming: str,
+    events_path: str,
+    quarantine_path: str,
+    checkpoint_path: str,
+    continuous: bool = False,
+) -> None:
+    """Ingest event text files arriving in ``incoming``; a restart resumes from the checkpoint."""
+    from campaignlens.streaming.ingest import read_line_stream, start_event_ingest
+
+    require(incoming=incoming, events_path=events_path, quarantine_path=quarantine_path,
+            checkpoint_path=checkpoint_path)
+    query = start_event_ingest(
+        read_line_stream(spark, incoming), events_path, quarantine_path, checkpoint_path,
+        available_now=not continuous,
+    )
+    query.awaitTermination()
+
+
 def main(argv: list[str] | None = None) -> int:
     args = vars(_parser().parse_args(argv))
-    job = JOBS[args.pop("job")]
-    spark = SparkSession.builder.appName(f"campaignlens {job.__name__}").getOrCreate()
-    job(spark, **args).agg(F.count(F.lit(1))).collect()
+    name = args.pop("job")
+    spark = SparkSession.builder.appName(f"campaignlens {name}").getOrCreate()
+    if name == "ingest-events":
+        ingest_events_job(spark, **args)
+        return 0
+    JOBS[name](spark, **args).agg(F.count(F.lit(1))).collect()
     return 0
 
 
