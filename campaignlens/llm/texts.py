@@ -107,8 +107,13 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     lengths = ends - starts
     total = int(lengths.sum())
     first = np.cumsum(lengths) - lengths
-    place = np.arange(total) - np.repeat(first, lengths)
-    terms = values[data[place + np.repeat(starts, lengths)]] * powers[place & (_PERIOD - 1)]
+    small = np.int32 if len(data) < 2**31 else np.int64
+    at = np.arange(total, dtype=small)
+    place = at - np.repeat(first.astype(small), lengths)
+    if total < len(data):
+        at = place + np.repeat(starts.astype(small), lengths)
+    terms = values[data[at] if total < len(data) else data]
+    terms *= powers[place & small(_PERIOD - 1)]
     hashes = np.zeros(len(starts), np.uint64)
     filled = lengths > 0
     if total:
