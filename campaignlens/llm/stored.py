@@ -1,0 +1,14 @@
+"""Cutting a plan by writing its result once to the folder that all executors share."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from campaignlens.tables import new_output_dir
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write a table below ``spark.checkpoint.dir`` and read it back, so later steps never recompute it."""
+    path = new_output_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
