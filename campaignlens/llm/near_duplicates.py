@@ -164,6 +164,46 @@ def likely(pairs: DataFrame, classes: DataFrame, least: float) -> DataFrame:
     return joined.mapInArrow(close, pairs.select("a", "b").schema)
 
 
+def likely_across(members: DataFrame, classes: DataFrame, least: float) -> DataFrame:
+    """Likely pairs (a, b) of different components within buckets (bucket, id, component) of bounded size.
+
+    The signatures of a bucket are compared where it lies, so that only likely pairs leave the task.
+    """
+
+    def pairs_of(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        bucket, component = rows["bucket"].to_numpy(), rows["component"].combine_chunks().dictionary_encode().indices.to_numpy()
+        signature, ids = _matrix(rows["signature"]), rows["id"].combine_chunks()
+        for step in range(1, len(bucket)):
+            near = bucket[step:] == bucket[:-step]
+            if not near.any():
+                return
+            first = np.flatnonzero(near & (component[step:] != component[:-step]))
+            for begin in range(0, len(first), 20_000):
+                a = first[begin : begin + 20_000]
+                a = a[(signature[a] == signature[a + step]).mean(axis=1) >= least]
+                yield pa.RecordBatch.from_arrays([ids.take(pa.array(a)), ids.take(pa.array(a + step))], ["a", "b"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest: list[pa.RecordBatch] = []
+        for batch in batches:
+            buckets_here = batch.column(0).to_numpy()
+            last = int(np.searchsorted(buckets_here, buckets_here[-1])) if len(buckets_here) else 0
+            if last:
+                yield from pairs_of(pa.Table.from_batches([*rest, batch.slice(0, last)]))
+                rest = []
+            elif rest and len(buckets_here) and rest[-1].column(0)[-1].as_py() != buckets_here[0]:
+                yield from pairs_of(pa.Table.from_batches(rest))
+                rest = []
+            rest.append(batch.slice(last))
+        if rest:
+            yield from pairs_of(pa.Table.from_batches(rest))
+
+    signed = members.join(classes, "id").select("bucket", "id", "component", "signature")
+    kind = classes.schema["id"].dataType.simpleString()
+    found = signed.repartition("bucket").sortWithinPartitions("bucket", "id").mapInArrow(compare, f"a {kind}, b {kind}")
+    return found.distinct()
+
+
 def confirmed(pairs: DataFrame, texts: DataFrame, rules: NearRules) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
 
@@ -211,10 +251,8 @@ def linked_classes(classes: DataFrame, texts_of: DataFrame, rules: NearRules) ->
         new = confirmed(likely(star, classes, rules.sure_below), texts, rules)
         links = stored(new if links is None else links.union(new), "near-links")
         members = stored(_labelled(members.select("bucket", "id"), links), "near-open")
-        small = members.where(F.col("n") <= rules.small_bucket).select("bucket", "id", "component")
-        other = small.select("bucket", F.col("id").alias("b"), F.col("component").alias("other"))
-        across = small.join(other, "bucket").where("component < other").select(F.col("id").alias("a"), "b").distinct()
-        new = confirmed(likely(across, classes, rules.sure_below), texts, rules)
+        small = members.where(F.col("n") <= rules.small_bucket)
+        new = confirmed(likely_across(small, classes, rules.sure_below), texts, rules)
         links = stored(links.union(new), "near-links")
         large = members.where(F.col("n") > rules.small_bucket)
         if large.isEmpty():
