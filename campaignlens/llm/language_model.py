@@ -6,6 +6,10 @@ returns the totals to the block, where they are joined with the n-grams of each
 and summed.  A very frequent n-gram so costs one entry for each block, not one for each
 document.
 
+The longest n-grams are by far the most numerous.  One that occurs in another document can
+only be made of shorter ones that do, so they are sent in a second turn, and only where
+both n-grams one word shorter were found elsewhere.
+
 A document's own n-grams are taken out of the counts before it is scored.  Text that occurs
 nowhere else therefore backs off to shorter n-grams and scores low, copied text high.
 
@@ -58,15 +62,15 @@ def _shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
 
 
-def block_counts(block: pa.Table, order: int, shards: int) -> pa.Table:
+def sent_grams(block: int, grams: dict[int, np.ndarray], shards: int) -> pa.Table:
     """One row for each order and shard: the block's distinct n-grams, sorted, and their counts."""
     out: dict[str, list] = {"block": [], "n": [], "shard": [], "grams": [], "counts": []}
-    for n, (_, hashes) in enumerate(_grams(block["text"], order)[1], 1):
-        grams, counts = np.unique(hashes, return_counts=True)
-        cuts = np.searchsorted(_shard_of(grams, shards), np.arange(shards + 1))
+    for n, hashes in grams.items():
+        distinct, counts = np.unique(hashes, return_counts=True)
+        cuts = np.searchsorted(_shard_of(distinct, shards), np.arange(shards + 1))
         for shard in np.flatnonzero(np.diff(cuts)):
             part = slice(cuts[shard], cuts[shard + 1])
-            row = (block["block"][0].as_py(), n, int(shard), pack(grams[part]), pack(counts[part].astype(np.uint32)))
+            row = (block, n, int(shard), pack(distinct[part]), pack(counts[part].astype(np.uint32)))
             for column, value in zip(out.values(), row, strict=True):
                 column.append(value)
     kinds = [pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.binary()]
@@ -84,18 +88,33 @@ def shard_totals(parts: pa.Table) -> pa.Table:
     return parts.select(["block", "n", "shard"]).append_column("totals", pa.array(answers, pa.binary()))
 
 
-def score_block(block: pa.Table, answers: pa.Table, order: int, words_in_corpus: int, backoff: float) -> pa.Table:
-    """The mean log score of the words of each document of a block."""
-    row, grams = _grams(block["text"], order)
-    totals: dict[int, list] = {n: [] for n in range(1, order + 1)}
-    for n, shard, data in sorted(zip(*(answers[c].to_pylist() for c in ("n", "shard", "totals")), strict=True)):
+def found_elsewhere(row: np.ndarray, grams: list, answers: pa.Table, orders: range, longest: int) -> np.ndarray:
+    """For each order and word, how often the n-gram that ends there occurs in other documents."""
+    totals: dict[int, list] = {n: [] for n in orders}
+    for n, _, data in sorted(zip(*(answers[c].to_pylist() for c in ("n", "shard", "totals")), strict=True)):
         totals[n].append(unpack(data, np.int64))
-    elsewhere, context = np.zeros((order + 1, len(row))), np.zeros(len(row), dtype=np.int64)
-    for n, (last, hashes) in enumerate(grams, 1):
+    counts = np.zeros((len(grams) + 1, len(row)))
+    for n in orders:
+        last, hashes = grams[n - 1]
+        if n == longest and n > 1:
+            last, hashes = worth_sending(counts[n - 1], last, hashes)
         if len(hashes):
             which = np.unique(hashes, return_inverse=True)[1]
             _, own, times = np.unique(keyed(hashes, row[last]), return_inverse=True, return_counts=True)
-            elsewhere[n, last] = np.concatenate(totals[n])[which] - times[own]
+            counts[n, last] = np.concatenate(totals[n])[which] - times[own]
+    return counts
+
+
+def worth_sending(shorter: np.ndarray, last: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of which both parts one word shorter occur in other documents."""
+    both = (shorter[last] > 0) & (shorter[last - 1] > 0)
+    return last[both], hashes[both]
+
+
+def score_block(block: pa.Table, answers: pa.Table, order: int, words_in_corpus: int, backoff: float) -> pa.Table:
+    """The mean log score of the words of each document of a block."""
+    row, grams = _grams(block["text"], order)
+    elsewhere = found_elsewhere(row, grams, answers, range(1, order + 1), order)
     size = np.bincount(row, minlength=block.num_rows)
     rest = np.maximum(words_in_corpus - size[row], 1)
     score = np.log(np.maximum(elsewhere[1], 1) / rest) + (order - 1) * np.log(backoff)
@@ -131,17 +150,25 @@ def score_documents(
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(count)))
     kind = docs.schema[id_col].dataType.simpleString()
 
-    def count_block(block: pa.Table) -> pa.Table:
-        return block_counts(block, order, shards)
+    def send_short(block: pa.Table) -> pa.Table:
+        grams = _grams(block["text"], max(1, order - 1))[1]
+        return sent_grams(block["block"][0].as_py(), {n: hashes for n, (_, hashes) in enumerate(grams, 1)}, shards)
+
+    def send_long(block: pa.Table, answers: pa.Table) -> pa.Table:
+        row, grams = _grams(block["text"], order)
+        shorter = found_elsewhere(row, grams, answers, range(1, order), order)[order - 1]
+        return sent_grams(block["block"][0].as_py(), {order: worth_sending(shorter, *grams[-1])[1]}, shards)
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         return score_block(block, answers, order, words, backoff)
 
-    sent = dealt.groupBy("block").applyInArrow(count_block, "block long, n int, shard long, grams binary, counts binary")
-    totals = sent.groupBy("n", "shard").applyInArrow(shard_totals, "block long, n int, shard long, totals binary")
-    scored = dealt.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(
-        score, f"id {kind}, n_words long, score double, mean_order double"
-    )
+    sent, answer = "block long, n int, shard long, grams binary, counts binary", "block long, n int, shard long, totals binary"
+    blocks_of = dealt.groupBy("block")
+    totals = blocks_of.applyInArrow(send_short, sent).groupBy("n", "shard").applyInArrow(shard_totals, answer)
+    if order > 1:
+        longest = blocks_of.cogroup(totals.groupBy("block")).applyInArrow(send_long, sent)
+        totals = totals.union(longest.groupBy("n", "shard").applyInArrow(shard_totals, answer))
+    scored = blocks_of.cogroup(totals.groupBy("block")).applyInArrow(score, f"id {kind}, n_words long, score double, mean_order double")
     return scored.withColumnRenamed("id", id_col)
 
 
