@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from campaignlens.functions.text import ColumnOrName, _col
 
-NUMBER_PATTERN = r"^(?:[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|(?i:[+-]?(?:nan|inf|infinity)))$"
-INTEGER_PATTERN = r"^[+-]?\d+$"
+NUMBER_PATTERN = r"^(?:[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|(?i:[+-]?(?:nan|inf|infinity)))\z"
+INTEGER_PATTERN = r"^[+-]?\d+\z"
 # White space allowed around a number: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = " \t\n\u000b\f\r"
 

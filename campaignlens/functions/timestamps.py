@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from campaignlens.functions.text import ColumnOrName, _col
 
 # Zero-padded ``yyyy-MM-dd HH:mm:ss`` with hours 00-23, minutes and seconds 00-59.
-STRICT_TS_PATTERN = r"^\d{4}-\d{2}-\d{2} (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d$"
+STRICT_TS_PATTERN = r"^\d{4}-\d{2}-\d{2} (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 
 _DAY_MS = 86_400_000
 

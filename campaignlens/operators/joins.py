@@ -23,9 +23,9 @@ from campaignlens.tables import shared_dir
 
 # Rows of one key that one task should handle at most before the key is salted.
 DEFAULT_HOT_ROWS = 2_000_000
-# The table of hot keys is broadcast only up to this many rows; by construction
-# it has at most (rows of the large side) / hot_rows entries.
-HOT_KEYS_BROADCAST_ROWS = 1_000_000
+# The most hot keys that are sent to every task.  The threshold rises with the
+# table so that there are never more.
+MOST_HOT_KEYS = 1_000_000
 
 
 def kpi_multiplicity(kpis: DataFrame, lo: float, hi: float, kpi_col: str = "kpi1") -> DataFrame:
@@ -55,6 +55,7 @@ def skew_join(
     small: DataFrame,
     key: str,
     hot_rows: int = DEFAULT_HOT_ROWS,
+    most_hot_keys: int = MOST_HOT_KEYS,
 ) -> DataFrame:
     """Inner equi-join on ``key`` that splits hot keys of ``big`` across tasks.
 
@@ -63,12 +64,9 @@ def skew_join(
     """
     spark = big.sparkSession
     shared_dir(spark)
+    hot_rows = max(hot_rows, big.count() // most_hot_keys)
     hot = hot_keys(big, key, hot_rows).checkpoint(eager=True)
-    n_hot = hot.count()
-    if n_hot == 0:
-        return big.join(small, key, "inner")
-    if n_hot > HOT_KEYS_BROADCAST_ROWS:
-        # Too many hot keys to ship to every task: leave the split to adaptive execution.
+    if hot.isEmpty():
         return big.join(small, key, "inner")
     hot_b = F.broadcast(hot)
     row_hash = F.xxhash64(*[F.col(c) for c in big.columns])

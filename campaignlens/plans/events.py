@@ -73,7 +73,8 @@ def run_filter_window_days(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_filter_window_millis(spark: SparkSession, folder: str) -> DataFrame:
     """Events in the window by UTC epoch milliseconds, with event_ms."""
-    events = with_event_millis(Tables(spark, folder).events)
+    # The same window on the stored column reaches the scan; the computed column never does.
+    events = with_event_millis(filter_window(Tables(spark, folder).events, DEFAULT_START, DEFAULT_END))
     return filter_window_millis(events, DEFAULT_START, DEFAULT_END)
 
 

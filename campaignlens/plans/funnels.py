@@ -138,14 +138,15 @@ def funnel_distinct(
 
 def dedup_events(events: DataFrame) -> DataFrame:
     """One row per ``event_id``; rows sharing an id are whole-row copies of one delivery."""
-    return events.dropDuplicates(["event_id"])
+    return events.distinct()
 
 
 def funnel_dedup(events: DataFrame, kpis: DataFrame, **kw) -> DataFrame:
     """The default funnel after dropping repeated deliveries of an event."""
     start = kw.pop("start", DEFAULT_START)
     end = kw.pop("end", DEFAULT_END)
-    ev = dedup_events(filter_window(events, start, end))
+    needed = filter_window(events, start, end).select("event_id", *PAIR_KEYS, "event_ts", "event_type_id")
+    ev = dedup_events(needed)
     return campaign_funnel(ev, kpis, start=start, end=end, **kw)
 
 
@@ -262,10 +263,6 @@ def campaign_reach(
     )
 
 
-# The code list is a dimension table; its size is checked before its codes become columns.
-MAX_LISTED_CODES = 1000
-
-
 def event_counts_long(
     events: DataFrame,
     kpis: DataFrame,
@@ -276,26 +273,16 @@ def event_counts_long(
     end: Instant = DEFAULT_END,
 ) -> DataFrame:
     """Joined event counts per campaign and listed code, zeros included, in long form."""
-    code_list = event_codes.select("event_type_id", "code_name")
-    if code_list.count() > MAX_LISTED_CODES:
-        raise ValueError(f"more than {MAX_LISTED_CODES} event codes listed")
-    listed = code_list.collect()
-    codes = {f"code_{i}": int(r["event_type_id"]) for i, r in enumerate(listed)}
     ev = filter_window(events, start, end)
-    pairs = pair_counts(ev, PAIR_KEYS, codes)
-    wide = weighted_sums(pairs, kpi_multiplicity(kpis, lo, hi), ["campaign_name"], list(codes))
-    names = {int(r["event_type_id"]): r["code_name"] for r in listed}
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(code).cast("int").alias("event_type_id"),
-                F.lit(names[code]).alias("code_name"),
-                F.col(col).alias("n"),
-            )
-            for col, code in codes.items()
-        ]
-    )
-    return wide.select("campaign_name", F.inline(rows))
+    pairs = ev.groupBy(*PAIR_KEYS, "event_type_id").agg(F.count(F.lit(1)).alias("n"))
+    joined = pairs.join(kpi_multiplicity(kpis, lo, hi), "consumer_id")
+    counts = joined.groupBy("campaign_name", "event_type_id").agg(F.sum(F.col("n") * F.col("m")).cast("long").alias("n"))
+    # One small map of counts by code for each campaign; the answer has a row for each campaign and listed code.
+    entry = F.when(F.col("event_type_id").isNotNull(), F.struct("event_type_id", "n"))
+    by_code = counts.groupBy("campaign_name").agg(F.map_from_entries(F.collect_list(entry)).alias("_counts"))
+    listed = event_codes.select(F.col("event_type_id").cast("int").alias("event_type_id"), "code_name")
+    n = F.coalesce(F.col("_counts")[F.col("event_type_id")], F.lit(0)).alias("n")
+    return by_code.crossJoin(listed).select("campaign_name", "event_type_id", "code_name", n)
 
 
 def approx_funnel_distinct(

@@ -14,10 +14,7 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 import sys
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-
-from pyspark import StorageLevel
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +29,7 @@ from campaignlens.plans.funnels import (
 )
 from campaignlens.plans.kpi_reports import kpi_range_stats, kpi_slab_report
 from campaignlens.plans.lines import quarantine, stage_events_parquet, stage_kpis_parquet
-from campaignlens.schemas import FUNNEL_SCHEMA, SLAB_REPORT_SCHEMA, STATS_ROWS_SCHEMA, PARSED_EVENT_SCHEMA
+from campaignlens.schemas import FUNNEL_COLUMNS, FUNNEL_SCHEMA, SLAB_REPORT_SCHEMA, STATS_ROWS_SCHEMA, PARSED_EVENT_SCHEMA
 from campaignlens.sources.events import classify_event_lines, read_events_plain
 from campaignlens.sources.kpis import classify_kpi_field, classify_kpi_lines
 from campaignlens.sources.lines import (
@@ -44,28 +41,21 @@ from campaignlens.sources.lines import (
     with_row_ids,
 )
 from campaignlens.sources.sinks import read_report, write_report_parts, write_report_single
-from campaignlens.tables import Tables, exists, new_output_dir, require
+from campaignlens.tables import Tables, exists, new_output_dir, require, stored
 
 Instant = str | dt.datetime | dt.date
 
 
-@contextmanager
-def _parsed_once(
-    spark: SparkSession, path: str, classify: Callable[[DataFrame], DataFrame]
-) -> Iterator[DataFrame]:
-    """Scan and parse text files once and keep the parsed lines for the job's writes.
+def _parsed_once(spark: SparkSession, path: str, classify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Scan and parse text files once, and keep the parsed lines in the shared folder for the job's writes.
 
-    Line numbers come from per-split statistics computed on the kept rows, so
-    the text is read a single time; the byte-order mark the line reader drops is
-    put back on the line and on the consumer id of a file's first line.  Cached
-    blocks lost with an executor are recomputed from the text.
+    Line numbers come from per-split statistics of the stored rows; the byte-order
+    mark the line reader drops is put back on the line and on the consumer id of a
+    file's first line.
     """
-    kept = classify(with_row_ids(scan_text(spark, path))).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        numbered = attach_line_numbers(kept, split_offsets(kept))
-        yield numbered.withColumns({"line": restore_bom("line"), "consumer_id": restore_bom("consumer_id")})
-    finally:
-        kept.unpersist()
+    kept = stored(classify(with_row_ids(scan_text(spark, path))), "parsed-lines")
+    numbered = attach_line_numbers(kept, split_offsets(kept))
+    return numbered.withColumns({"line": restore_bom("line"), "consumer_id": restore_bom("consumer_id")})
 
 
 def _rejects(classified: DataFrame) -> DataFrame:
@@ -98,10 +88,10 @@ def kpi_stats_job(
     """
     require(kpi_input=kpi_input, output=output, quarantine_path=quarantine_path, lo=lo, hi=hi)
     _refuse_existing(spark, output, quarantine_path)
-    with _parsed_once(spark, kpi_input, lambda lines: classify_kpi_field(lines, 1)) as kpis:
-        quarantine(_rejects(kpis), quarantine_path)
-        rows = stats_to_rows(kpi_range_stats(_accepted(kpis), lo, hi)).orderBy("position")
-        write_report_single(rows, output)
+    kpis = _parsed_once(spark, kpi_input, lambda lines: classify_kpi_field(lines, 1))
+    quarantine(_rejects(kpis), quarantine_path)
+    rows = stats_to_rows(kpi_range_stats(_accepted(kpis), lo, hi))
+    write_report_single(rows, output, order=["position"])
     return read_report(spark, output, STATS_ROWS_SCHEMA)
 
 
@@ -117,9 +107,9 @@ def kpi_slab_job(
     """The labelled slab report over the parsed KPI lines (both KPIs must be numbers)."""
     require(kpi_input=kpi_input, output=output, quarantine_path=quarantine_path, lo=lo, hi=hi)
     _refuse_existing(spark, output, quarantine_path)
-    with _parsed_once(spark, kpi_input, classify_kpi_lines) as kpis:
-        quarantine(_rejects(kpis), quarantine_path)
-        write_report_single(kpi_slab_report(_accepted(kpis), lo, hi), output)
+    kpis = _parsed_once(spark, kpi_input, classify_kpi_lines)
+    quarantine(_rejects(kpis), quarantine_path)
+    write_report_single(kpi_slab_report(_accepted(kpis), lo, hi), output)
     return read_report(spark, output, SLAB_REPORT_SCHEMA)
 
 
@@ -139,13 +129,12 @@ def funnel_kpi2_job(
     require(kpi_input=kpi_input, event_input=event_input, output=output, quarantine_path=quarantine_path,
             lo=lo, hi=hi, start=start, end=end)
     _refuse_existing(spark, output, quarantine_path)
-    with _parsed_once(spark, kpi_input, lambda lines: classify_kpi_field(lines, 2)) as kpis, _parsed_once(
-        spark, event_input, classify_event_lines
-    ) as events:
-        quarantine(_rejects(kpis), f"{quarantine_path}/kpi_lines")
-        quarantine(_rejects(events), f"{quarantine_path}/event_lines")
-        funnel = campaign_funnel(_accepted(events), _accepted(kpis), lo, hi, start, end, kpi_col="kpi2")
-        write_report_single(funnel, output)
+    kpis = _parsed_once(spark, kpi_input, lambda lines: classify_kpi_field(lines, 2))
+    events = _parsed_once(spark, event_input, classify_event_lines)
+    quarantine(_rejects(kpis), f"{quarantine_path}/kpi_lines")
+    quarantine(_rejects(events), f"{quarantine_path}/event_lines")
+    funnel = campaign_funnel(_accepted(events), _accepted(kpis), lo, hi, start, end, kpi_col="kpi2")
+    write_report_single(funnel, output)
     return read_report(spark, output, FUNNEL_SCHEMA)
 
 
@@ -166,16 +155,15 @@ def funnel_day_job(
     require(kpi_input=kpi_input, event_input=event_input, output=output, quarantine_path=quarantine_path,
             lo=lo, hi=hi, start=start, end=end)
     _refuse_existing(spark, output, quarantine_path)
-    with _parsed_once(spark, kpi_input, classify_kpi_lines) as kpis, _parsed_once(
-        spark, event_input, classify_event_lines
-    ) as events:
-        quarantine(_rejects(kpis), f"{quarantine_path}/kpi_lines")
-        quarantine(_rejects(events), f"{quarantine_path}/event_lines")
-        funnel = funnel_by_day(
-            _accepted(events), _accepted(kpis),
-            include_start_day=include_start_day, lo=lo, hi=hi, start=start, end=end,
-        )
-        write_report_single(funnel, output)
+    kpis = _parsed_once(spark, kpi_input, classify_kpi_lines)
+    events = _parsed_once(spark, event_input, classify_event_lines)
+    quarantine(_rejects(kpis), f"{quarantine_path}/kpi_lines")
+    quarantine(_rejects(events), f"{quarantine_path}/event_lines")
+    funnel = funnel_by_day(
+        _accepted(events), _accepted(kpis),
+        include_start_day=include_start_day, lo=lo, hi=hi, start=start, end=end,
+    )
+    write_report_single(funnel, output)
     return read_report(spark, output, FUNNEL_SCHEMA)
 
 
@@ -222,6 +210,46 @@ def staged_funnel_job(
     return read_report(spark, output, FUNNEL_SCHEMA)
 
 
+def _measures(report: DataFrame, name: str, label: str, columns: Sequence[str]) -> DataFrame:
+    """A report in long form: one row for each label and measure."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in columns])
+    return report.select(F.lit(name).alias("report"), F.col(label).alias("label"), F.inline(pairs))
+
+
+def staged_reports_job(
+    spark: SparkSession,
+    *,
+    kpi_input: str,
+    event_input: str,
+    staging_dir: str,
+    slab_output: str,
+    funnel_output: str,
+    start: Instant,
+    end: Instant,
+    positions: Sequence[int] = (1, 2),
+    slab_range: tuple[float, float] = (10.0, 50.0),
+    funnel_range: tuple[float, float] = (DISTINCT_LO, DISTINCT_HI),
+) -> DataFrame:
+    """Stage KPI and event lines once as Parquet, then write the slab report and the funnel from the copies.
+
+    ``positions`` names the KPI fields to load, in order.  Returns both reports as
+    written, one row per report, label and measure.
+    """
+    require(kpi_input=kpi_input, event_input=event_input, staging_dir=staging_dir, slab_output=slab_output,
+            funnel_output=funnel_output, start=start, end=end)
+    _refuse_existing(spark, slab_output, funnel_output, staging_dir)
+    kpis = stage_kpis_parquet(read_numbered_lines(spark, kpi_input), f"{staging_dir}/kpis", positions)
+    events = stage_events_parquet(read_numbered_lines(spark, event_input), f"{staging_dir}/events")
+    write_report_single(kpi_slab_report(kpis, *slab_range), slab_output)
+    lo, hi = funnel_range
+    write_report_single(funnel_distinct(events, kpis, lo=lo, hi=hi, window="millis", start=start, end=end), funnel_output)
+    slab = read_report(spark, slab_output, SLAB_REPORT_SCHEMA)
+    funnel = read_report(spark, funnel_output, FUNNEL_SCHEMA)
+    return _measures(slab, "slab", "slab", ["n", "total", "minimum", "maximum", "mean"]).union(
+        _measures(funnel, "funnel", "campaign_name", FUNNEL_COLUMNS)
+    )
+
+
 # ---------------------------------------------------------------------------
 # Report round trips over the tables of one folder.
 

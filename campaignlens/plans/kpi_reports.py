@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaignlens.functions.labels import in_range, segment_flag, slab_label, slab_text
-from campaignlens.operators.aggregates import group_stats, stats_to_rows, summary_stats
+from campaignlens.operators.aggregates import group_stats, project, stats_to_rows, summary_stats
 from campaignlens.operators.filters import filter_kpi_range
 from campaignlens.plans.funnels import DEFAULT_HI, DEFAULT_LO, slab_memberships
 from campaignlens.tables import Tables, cache_table, run_sql
@@ -269,3 +269,11 @@ SEGMENT_LABELS_SQL = """
 SELECT consumer_id, kpi1, 1 AS segment_id, '10.0 - 50.0' AS slab
 FROM consumer_kpis WHERE kpi1 BETWEEN 10.0 AND 50.0
 """
+
+
+PROJECT_SQL = "SELECT consumer_id, CAST(kpi1 AS FLOAT) AS kpi FROM consumer_kpis"
+
+
+def run_project(spark: SparkSession, folder: str) -> DataFrame:
+    """The consumer id and the first KPI as a 32-bit float named ``kpi``, as the funnel needs them."""
+    return project(Tables(spark, folder).kpis, {"consumer_id": ("consumer_id", "string"), "kpi": ("kpi1", "float")})

@@ -128,8 +128,10 @@ def run_parse_epoch_millis(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_read_kpis_plain(spark: SparkSession, folder: str) -> DataFrame:
-    """KPI lines parsed by the plain rule."""
-    return read_kpis_plain(Tables(spark, folder).kpi_lines)
+    """KPI lines parsed by the plain rule; rejected lines are written to a quarantine table."""
+    lines = Tables(spark, folder).kpi_lines
+    quarantine(kpi_line_rejects(lines), new_output_dir(spark, "kpi-plain-rejects"))
+    return read_kpis_plain(lines)
 
 
 def run_read_kpis_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,8 +147,10 @@ def run_read_kpis_wide(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_read_events_plain(spark: SparkSession, folder: str) -> DataFrame:
-    """Event lines parsed by the plain rule."""
-    return read_events_plain(Tables(spark, folder).event_lines)
+    """Event lines parsed by the plain rule; rejected lines are written to a quarantine table."""
+    lines = Tables(spark, folder).event_lines
+    quarantine(event_line_rejects(lines), new_output_dir(spark, "event-plain-rejects"))
+    return read_events_plain(lines)
 
 
 def run_read_events_csv(spark: SparkSession, folder: str) -> DataFrame:

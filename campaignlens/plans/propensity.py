@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from campaignlens.functions.timestamps import ntz_literal
 from campaignlens.plans.funnels import DEFAULT_END, DEFAULT_START, PAIR_KEYS
-from campaignlens.schemas import FUNNEL_CODES
+from campaignlens.plans.reach import first_conversions
 from campaignlens.tables import Tables
 
 Instant = str | dt.datetime | dt.date
@@ -56,20 +56,19 @@ def targeted_outcomes(
     """``consumer_id, campaign_name, label``: per targeted pair, 1.0 when it converted.
 
     A pair counts when its first targeted event lies in ``[start, end]`` and
-    strictly before ``before`` (each bound open when None).
+    strictly before ``before`` (each bound open when None).  It converted when a
+    conversion follows that event within the same bounds, so what happens after
+    them is never learned from.
     """
-    pairs = events.groupBy(*PAIR_KEYS).agg(
-        F.min(F.when(F.col("event_type_id") == FUNNEL_CODES["targeted"], F.col("event_ts"))).alias("first_targeted"),
-        F.max((F.col("event_type_id") == FUNNEL_CODES["converted"]).cast("int")).alias("_conv"),
-    )
-    cond = F.col("first_targeted").isNotNull()
-    if start is not None:
-        cond = cond & (F.col("first_targeted") >= ntz_literal(start))
+    known = events
     if end is not None:
-        cond = cond & (F.col("first_targeted") <= ntz_literal(end))
+        known = known.where(F.col("event_ts") <= ntz_literal(end))
     if before is not None:
-        cond = cond & (F.col("first_targeted") < ntz_literal(before))
-    return pairs.where(cond).select(*PAIR_KEYS, F.coalesce(F.col("_conv"), F.lit(0)).cast("double").alias("label"))
+        known = known.where(F.col("event_ts") < ntz_literal(before))
+    pairs = first_conversions(known)
+    if start is not None:
+        pairs = pairs.where(F.col("first_targeted") >= ntz_literal(start))
+    return pairs.select(*PAIR_KEYS, F.col("first_converted").isNotNull().cast("double").alias("label"))
 
 
 def fit_propensity(training: DataFrame, reg_param: float = 0.01, max_iter: int = 100):

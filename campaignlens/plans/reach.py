@@ -59,6 +59,27 @@ def campaign_daily_reach(
     )
 
 
+def first_conversions(events: DataFrame) -> DataFrame:
+    """Per targeted consumer and campaign: ``first_targeted`` and the first conversion from then on, or null.
+
+    Both sides are combined per consumer, campaign and second before they are
+    shuffled, so a consumer with a large share of all events stays small.
+    """
+    def at(code: str, name: str) -> DataFrame:
+        return events.where(F.col("event_type_id") == FUNNEL_CODES[code]).select(*PAIR_KEYS, F.col("event_ts").alias(name))
+
+    targeted = at("targeted", "first_targeted").groupBy(*PAIR_KEYS).agg(F.min("first_targeted").alias("first_targeted"))
+    targeted = targeted.where(F.col("first_targeted").isNotNull())
+    converted = at("converted", "_ts").distinct().toDF("_consumer", "_campaign", "_ts")
+    later = (
+        (F.col("consumer_id") == F.col("_consumer"))
+        & F.col("campaign_name").eqNullSafe(F.col("_campaign"))
+        & (F.col("_ts") >= F.col("first_targeted"))
+    )
+    joined = targeted.join(converted, later, "left")
+    return joined.groupBy(*PAIR_KEYS, "first_targeted").agg(F.min("_ts").alias("first_converted"))
+
+
 def conversion_lag(
     events: DataFrame,
     start: Instant = DEFAULT_START,
@@ -68,23 +89,13 @@ def conversion_lag(
     """Per campaign: targeted consumers, converted ones and the delay to conversion in hours.
 
     Inside the window, a consumer is targeted by a campaign when it has a
-    targeted event there, and counts as converted when its first conversion
-    comes at or after its first targeted event; the delay is the time between
-    the two.  Both firsts come from one aggregation per consumer and campaign,
-    so a consumer with a large share of all events is combined map-side.
+    targeted event there, and counts as converted when a conversion comes at or
+    after the first of them; the delay is the time to the first such conversion.
     Columns: ``campaign_name, targeted, converted, median_hours, p90_hours``
     (the percentiles are sketch estimates; null when nobody converted).
     """
-    ev = filter_window(events, start, end).withColumn("_ms", epoch_millis("event_ts"))
-    code = F.col("event_type_id")
-    pairs = ev.groupBy(*PAIR_KEYS).agg(
-        F.min(F.when(code == FUNNEL_CODES["targeted"], F.col("_ms"))).alias("_targeted_ms"),
-        F.min(F.when(code == FUNNEL_CODES["converted"], F.col("_ms"))).alias("_converted_ms"),
-    ).where(F.col("_targeted_ms").isNotNull())
-    lag_hours = F.when(
-        F.col("_converted_ms") >= F.col("_targeted_ms"),
-        (F.col("_converted_ms") - F.col("_targeted_ms")) / 3_600_000.0,
-    )
+    pairs = first_conversions(filter_window(events, start, end))
+    lag_hours = (epoch_millis("first_converted") - epoch_millis("first_targeted")) / 3_600_000.0
     summary = pairs.groupBy("campaign_name").agg(
         F.count(F.lit(1)).alias("targeted"),
         F.count(lag_hours).alias("converted"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campaignlens.functions.numbers import to_int
+from campaignlens.functions.numbers import INTEGER_PATTERN, to_int
 from campaignlens.functions.text import field, plain_fields
 from campaignlens.functions.timestamps import parse_timestamp
 from campaignlens.operators.filters import select_where
@@ -67,7 +67,7 @@ def classify_event_csv(lines: DataFrame) -> DataFrame:
     r = csv_fields(F.col("line"), 4)
     ts_text, code_text = blank_to_null(r["f2"]), blank_to_null(r["f3"])
     ts = parse_timestamp(ts_text)
-    code = F.when(code_text.rlike(r"^[+-]?\d+$"), code_text.try_cast("int"))
+    code = F.when(code_text.rlike(INTEGER_PATTERN), code_text.try_cast("int"))
     valid = (
         (F.col("line") != "")
         & r["_corrupt"].isNull()

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from campaignlens.tables import shared_dir
+from campaignlens.tables import shared_dir, stored
 
 BOM = "\ufeff"
 
@@ -60,7 +60,7 @@ def with_file_columns(raw: DataFrame) -> DataFrame:
 def with_row_ids(scanned: DataFrame) -> DataFrame:
     """Add ``_row``: consecutive within each input split, in line order.
 
-    Computed on the scan itself, so a re-run task reproduces the same ids.
+    The ids hold for one reading of the files; store the result before using it twice.
     """
     return scanned.withColumn("_row", F.monotonically_increasing_id())
 
@@ -115,9 +115,11 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     Rows of one split are read in order and carry consecutive row ids, so a
     line's number is the lines of earlier splits of its file plus its place in
     its own split.  Only one row per split is aggregated; the lines themselves
-    are never shuffled or gathered by file.
+    are never shuffled or gathered by file.  The scan is stored first: Spark may
+    cut a file into other splits when it reads it again, and row ids and split
+    offsets must come from the same cut.
     """
-    lines = with_row_ids(scanned)
+    lines = stored(with_row_ids(scanned), "numbered-lines")
     numbered = attach_line_numbers(lines, split_offsets(lines))
     return numbered.select("file_name", "line_no", restore_bom("line").alias("line"))
 

@@ -7,6 +7,8 @@ quotes or edge white space are quoted.  Every writer refuses an existing path.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -23,13 +25,16 @@ _CSV_OPTIONS = {
 }
 
 
-def write_report_single(df: DataFrame, path: str) -> None:
+def write_report_single(df: DataFrame, path: str, order: Sequence[str] = ()) -> None:
     """Write a small result as one headerless CSV file in a new folder.
 
-    All rows pass through one task, so use it for reports whose size is fixed by
-    their grouping (one row per campaign or per slab), never for row-level data.
+    The finished rows meet in one task and are sorted there by ``order``, so use it
+    for reports whose size is fixed by their grouping (one row per campaign or per
+    slab), never for row-level data.
     """
-    df.coalesce(1).write.mode("errorifexists").options(**_CSV_OPTIONS).csv(path)
+    one = df.repartition(1)
+    one = one.sortWithinPartitions(*order) if order else one
+    one.write.mode("errorifexists").options(**_CSV_OPTIONS).csv(path)
 
 
 def write_report_parts(df: DataFrame, path: str) -> None:

@@ -10,11 +10,12 @@ the final sum never see raw event rows, only one row per consumer and campaign.
 Rows whose event time lies after their arrival time by more than a day are
 clock errors (a year such as 2037); they are set aside before the watermark so
 they cannot push it forward and make every real event late.
+``start_clock_errors`` writes them to a table of their own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,21 +30,29 @@ DEFAULT_LATENESS = "3 days"
 CLOCK_SKEW = "1 day"
 
 
-def plausible_times(events: DataFrame) -> DataFrame:
-    """Events with a time that does not lie after their arrival by more than the clock skew."""
-    return events.where(
-        F.col("event_ts").isNotNull()
-        & (F.col("event_ts") <= F.col("received_at") + F.expr(f"INTERVAL {CLOCK_SKEW}"))
-    )
+def is_plausible(clock_skew: str = CLOCK_SKEW) -> Column:
+    """Whether an event has a time that does not lie after its arrival by more than the clock skew."""
+    latest = F.col("received_at") + F.expr(f"INTERVAL {clock_skew}")
+    return F.coalesce(F.col("event_ts") <= latest, F.lit(False))
+
+
+def start_clock_errors(
+    events: DataFrame, path: str, checkpoint_path: str, clock_skew: str = CLOCK_SKEW, available_now: bool = True
+) -> StreamingQuery:
+    """Append the events that the daily funnel sets aside, unchanged, to a Parquet table."""
+    writer = events.where(~is_plausible(clock_skew)).writeStream.format("parquet").option("path", path)
+    writer = writer.option("checkpointLocation", checkpoint_path)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
-def daily_pairs(events: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def daily_pairs(events: DataFrame, lateness: str = DEFAULT_LATENESS, clock_skew: str = CLOCK_SKEW) -> DataFrame:
     """Per (day, consumer, campaign) funnel counts, emitted when the day closes.
 
     Watermarks need an instant, so the wall-clock time is read as UTC; one-day
     windows then start at wall-clock midnight whatever the session zone.
     """
-    timed = plausible_times(events).withColumn("_event_time", F.timestamp_millis(epoch_millis("event_ts")))
+    timed = events.where(is_plausible(clock_skew)).withColumn("_event_time", F.timestamp_millis(epoch_millis("event_ts")))
     timed = timed.withWatermark("_event_time", lateness)
     return timed.groupBy(F.window("_event_time", "1 day").alias("day"), "consumer_id", "campaign_name").agg(
         *code_counts()
@@ -58,6 +67,7 @@ def start_daily_funnel(
     lo: float = DEFAULT_LO,
     hi: float = DEFAULT_HI,
     lateness: str = DEFAULT_LATENESS,
+    clock_skew: str = CLOCK_SKEW,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the daily funnel; each closed day is appended to ``result_path`` once."""
@@ -70,7 +80,7 @@ def start_daily_funnel(
         write_batch(counts, result_path, batch_id)
 
     writer = (
-        daily_pairs(events, lateness)
+        daily_pairs(events, lateness, clock_skew)
         .writeStream.outputMode("append")
         .foreachBatch(on_batch)
         .option("checkpointLocation", checkpoint_path)

@@ -82,6 +82,13 @@ def new_output_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write a table once below the shared folder and read it back, so later steps never recompute it."""
+    path = new_output_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     """The file-system path of a ``file:`` URI, unchanged for plain paths."""
     return path[len("file:") :] if path.startswith("file:") else path
@@ -139,5 +146,6 @@ __all__ = [
     "read_table",
     "require",
     "shared_dir",
+    "stored",
     "table_path",
 ]

@@ -28,6 +28,8 @@ def event_by_python(line):
     f = fields(line)
     if len(f) != 4:
         return None
+    if line.endswith("\r") and not line.endswith('"\r'):
+        f[3] += "\r"  # Python's reader drops a final carriage return; in an unquoted field it is text.
     ts = None
     if f[2]:
         if not TIMESTAMP.match(f[2]):

@@ -19,14 +19,14 @@ FROM days
 """
 
 EXACT_LAG_SQL = f"""
-WITH p AS (
-  SELECT campaign_name, consumer_id,
-         MIN(CASE WHEN event_type_id = 5 THEN event_ts END) AS t,
-         MIN(CASE WHEN event_type_id = 15 THEN event_ts END) AS c
-  FROM campaign_events WHERE {WINDOW} GROUP BY campaign_name, consumer_id)
-SELECT campaign_name, COUNT(*), COUNT(CASE WHEN c >= t THEN 1 END),
-       list(CASE WHEN c >= t THEN epoch_ms(c) - epoch_ms(t) END) FILTER (WHERE c >= t)
-FROM p WHERE t IS NOT NULL GROUP BY campaign_name
+WITH e AS (SELECT * FROM campaign_events WHERE {WINDOW}),
+p AS (SELECT campaign_name, consumer_id, MIN(event_ts) AS t FROM e WHERE event_type_id = 5 GROUP BY ALL),
+q AS (SELECT p.campaign_name, p.consumer_id, p.t, MIN(e.event_ts) AS c FROM p
+      LEFT JOIN e ON e.event_type_id = 15 AND e.consumer_id = p.consumer_id AND e.event_ts >= p.t
+                 AND e.campaign_name IS NOT DISTINCT FROM p.campaign_name
+      GROUP BY ALL)
+SELECT campaign_name, COUNT(*), COUNT(c), list(epoch_ms(c) - epoch_ms(t)) FILTER (WHERE c IS NOT NULL)
+FROM q GROUP BY campaign_name
 """
 
 
