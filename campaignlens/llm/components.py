@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campaignlens.llm.stored import stored
+from campaignlens.tables import stored
 
 
 def _star(edges: DataFrame, keep_smaller: bool) -> DataFrame:

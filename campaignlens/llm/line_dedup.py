@@ -26,9 +26,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campaignlens.llm.stored import stored
 from campaignlens.llm.texts import blocks, keyed, line_spans, lower_ascii, mix, span_hashes, word_spans
-from campaignlens.tables import read_table
+from campaignlens.tables import read_table, stored
 
 SLOTS = 4
 KEY = ["key_a", "key_b"]

@@ -24,9 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaignlens.llm.components import components
-from campaignlens.llm.stored import stored
 from campaignlens.llm.texts import blocks, keyed, lower_ascii, mix, span_hashes, window_hashes, word_spans
-from campaignlens.tables import read_table
+from campaignlens.tables import read_table, stored
 
 BINS = 128
 _FOLD = np.uint64(0xFF51AFD7ED558CCD)
@@ -130,23 +129,24 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def buckets(classes: DataFrame, bands: int, rows: int) -> DataFrame:
-    """(bucket, id) for each band of each signature."""
+    """(bucket, id, component) for each band of each signature."""
     picks = np.random.default_rng(rows).permuted(np.tile(np.arange(BINS), (-(-bands * rows // BINS), 1)), axis=1)
     picks = picks.ravel()[: bands * rows].reshape(bands, rows)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = _matrix(batch.column(1)).astype(np.uint64)
+            values = _matrix(batch.column(2)).astype(np.uint64)
             for begin in range(0, len(values), 1000):
                 part = values[begin : begin + 1000]
                 keys = np.tile(np.arange(1, bands + 1, dtype=np.uint64), (len(part), 1))
                 for j in range(rows):
                     keys = mix(keys * _FOLD + part[:, picks[:, j]])
-                ids = batch.column(0).take(pa.array(np.repeat(np.arange(len(part)), bands) + begin))
-                yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), ids], ["bucket", "id"])
+                row = pa.array(np.repeat(np.arange(len(part)), bands) + begin)
+                columns = [pa.array(keys.ravel().view(np.int64)), batch.column(0).take(row), batch.column(1).take(row)]
+                yield pa.RecordBatch.from_arrays(columns, ["bucket", "id", "component"])
 
     kind = classes.schema["id"].dataType.simpleString()
-    return classes.select("id", "signature").mapInArrow(deal, f"bucket long, id {kind}")
+    return classes.select("id", "component", "signature").mapInArrow(deal, f"bucket long, id {kind}, component {kind}")
 
 
 def likely(pairs: DataFrame, classes: DataFrame, least: float) -> DataFrame:
@@ -228,48 +228,60 @@ def confirmed(pairs: DataFrame, texts: DataFrame, rules: NearRules) -> DataFrame
     return joined.mapInArrow(compare, pairs.select("a", "b").schema)
 
 
+def _open(members: DataFrame) -> DataFrame:
+    """The members of the buckets that hold more than one component, with the bucket's size and centre."""
+    split = members.groupBy("bucket").agg(
+        F.count("*").alias("n"),
+        F.min("component").alias("low"),
+        F.max("component").alias("high"),
+        F.min(F.struct("id", "component")).alias("centre"),
+    )
+    return members.join(split.where("low < high").select("bucket", "n", "centre"), "bucket")
+
+
 def _labelled(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Members with their component, in the buckets that still hold more than one."""
+    """Members with the component that the links give them, in the buckets that are still open."""
     found = components(links).withColumnRenamed("node", "id")
-    members = members.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    split = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-    return members.join(split.where("low < high").select("bucket", "n"), "bucket")
+    members = members.select("bucket", "id").join(found, "id", "left")
+    return _open(members.withColumn("component", F.coalesce("component", "id")))
+
+
+def _star_pairs(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each bucket's centre and its members of other components."""
+    pairs = members.where("component <> centre.component")
+    return pairs.select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct()
 
 
 def linked_classes(classes: DataFrame, texts_of: DataFrame, rules: NearRules) -> DataFrame:
     """Links (a, b) that join the classes into their components."""
     links = texts = None
-    dealt = classes
-    for level, (bands, rows) in enumerate(rules.bands):
-        members = buckets(dealt, bands, rows)
-        shared = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("id").alias("centre")).where("n > 1").drop("n")
-        members = stored(members.join(shared, "bucket"), "near-buckets")
+    dealt = classes.withColumn("component", F.col("id"))
+    for bands, rows in rules.bands:
+        members = stored(_open(buckets(dealt, bands, rows)), "near-buckets")
         if texts is None:
             wanted = members.select("id").distinct()
             texts = stored(texts_of.join(wanted, "id", "left_semi"), "near-texts")
-        star = members.where("id <> centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
-        new = confirmed(likely(star, classes, rules.sure_below), texts, rules)
+        new = confirmed(likely(_star_pairs(members), classes, rules.sure_below), texts, rules)
         links = stored(new if links is None else links.union(new), "near-links")
-        members = stored(_labelled(members.select("bucket", "id"), links), "near-open")
+        members = stored(_labelled(members, links), "near-open")
         small = members.where(F.col("n") <= rules.small_bucket)
         new = confirmed(likely_across(small, classes, rules.sure_below), texts, rules)
         links = stored(links.union(new), "near-links")
         large = members.where(F.col("n") > rules.small_bucket)
         if large.isEmpty():
             return links
-        dealt = classes.join(large.select("id").distinct(), "id", "left_semi")
+        dealt = classes.join(large.select("id", "component").distinct(), "id")
     turn = 0
     while True:
         turn += 1
         mark = F.xxhash64("id", F.lit(turn))
         centre = large.groupBy("bucket").agg(F.min_by(F.struct("id", "component"), mark).alias("centre"))
-        star = large.join(centre, "bucket").where("component <> centre.component")
-        star = star.select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct()
+        star = _star_pairs(large.drop("centre").join(centre, "bucket"))
         new = stored(confirmed(likely(star, classes, rules.sure_below), texts, rules), "near-more")
         if new.isEmpty():
             return links
         links = stored(links.union(new), "near-links")
-        large = stored(_labelled(large.select("bucket", "id"), links), "near-open")
+        large = stored(_labelled(large, links), "near-open")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rules: NearRules = NearRules()) -> DataFrame:
@@ -279,8 +291,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     names = ["set_a", "set_b", "n_shingles"]
     first = stored(full.groupBy(*names).agg(F.min("id").alias("class_id")), "near-classes")
     classes = full.join(first.select(F.col("class_id").alias("id")), "id", "left_semi").dropDuplicates(["id"])
+    classes = stored(classes.select("id", "signature"), "near-classes")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).dropDuplicates(["id"])
-    found = components(linked_classes(classes.select("id", "signature"), texts, rules))
+    found = components(linked_classes(classes, texts, rules))
     groups = first.join(found, first["class_id"] == found["node"], "left")
     groups = groups.select(*names, F.coalesce("component", "class_id").alias("component_id"))
     out = signed.join(groups, names, "left").select(

@@ -23,8 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from campaignlens.llm.stored import stored
-from campaignlens.tables import read_table
+from campaignlens.tables import read_table, stored
 
 Pivots = dict[int, tuple[np.ndarray, np.ndarray]]
 

@@ -16,8 +16,7 @@ from campaignlens.llm.mixing import mix_sources
 from campaignlens.llm.near_duplicates import drop_near_duplicates
 from campaignlens.llm.packing import pack_documents, read_ranks
 from campaignlens.llm.quality_bands import keep_good
-from campaignlens.llm.stored import stored
-from campaignlens.tables import read_table
+from campaignlens.tables import read_table, stored
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
