@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from campaignlens.llm.boosting import BoostedTrees, fit_trees
 from campaignlens.tables import read_table
 
+PAGES_AT_ONCE = 100
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*(?:>|\Z)", re.S)
 ATTRIBUTE = re.compile(r"(?:class|id|role|aria-label|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 HIDDEN = re.compile(r"display\s*:\s*none|\bhidden\b", re.I)
@@ -275,12 +276,9 @@ def element_model(pages: int = 700, seed: int = 4) -> BoostedTrees:
     return fit_trees(np.concatenate(rows), np.concatenate(wanted), trees=80, depth=5)
 
 
-def main_blocks(html: str | None, model: BoostedTrees) -> list[str]:
-    """The blocks of a page's main text, in page order."""
-    if not html:
-        return []
-    nodes = in_page_order(read_tree(html))
-    kept = {id(n) for n, k in zip(nodes, choose_elements(nodes, model.log_odds(element_features(nodes))), strict=True) if k}
+def kept_blocks(nodes: list[Element], odds: np.ndarray) -> list[str]:
+    """The text blocks of the elements to keep, in page order."""
+    kept = {id(n) for n, k in zip(nodes, choose_elements(nodes, odds), strict=True) if k}
     found, waiting = [], [nodes[0]] if id(nodes[0]) in kept else []
     while waiting:
         part = waiting.pop()
@@ -291,6 +289,16 @@ def main_blocks(html: str | None, model: BoostedTrees) -> list[str]:
     return found
 
 
+def main_blocks(pages: list[str | None], model: BoostedTrees) -> list[list[str]]:
+    """The blocks of each page's main text; the trees judge the elements of all pages at once."""
+    trees = [in_page_order(read_tree(html or "")) for html in pages]
+    if not trees:
+        return []
+    odds = model.log_odds(np.concatenate([element_features(nodes) for nodes in trees]))
+    cuts = np.cumsum([len(nodes) for nodes in trees])[:-1]
+    return [kept_blocks(nodes, part) for nodes, part in zip(trees, np.split(odds, cuts), strict=True)]
+
+
 def extract_main_text(
     pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", model: BoostedTrees | None = None
 ) -> DataFrame:
@@ -299,7 +307,10 @@ def extract_main_text(
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = ["\n\n".join(main_blocks(html.as_py(), model)) for html in batch.column(2)]
+            texts = []
+            for begin in range(0, batch.num_rows, PAGES_AT_ONCE):
+                pages_here = batch.column(2).slice(begin, PAGES_AT_ONCE).to_pylist()
+                texts += ["\n\n".join(found) for found in main_blocks(pages_here, model)]
             columns = [batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, [id_col, url_col, "text", "n_chars"])
 

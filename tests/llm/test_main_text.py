@@ -12,7 +12,7 @@ def test_unseen_layouts():
     right = wrong = missed = 0
     for _ in range(200):
         html, wanted = generated_page(rng)
-        found = main_blocks(html, element_model())
+        found = main_blocks([html], element_model())[0]
         right += len(set(found) & set(wanted))
         wrong += len(set(found) - set(wanted))
         missed += len(set(wanted) - set(found))
@@ -30,9 +30,9 @@ PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var t="</p><p>no";<
 
 def test_broken_markup():
     expected = ["A & B", "First part goes on.", "Second part of it, long enough <here>.", "one item", "another item"]
-    assert main_blocks(PAGE, element_model()) == expected
+    assert main_blocks([PAGE], element_model()) == [expected]
     for html in (None, "", "<", "<p", "</div></p>", "<!-- open", "<script>x", "<div" * 500):
-        assert main_blocks(html, element_model()) in ([], ["<"], ["<p"], ["<div" * 500])
+        assert main_blocks([html], element_model())[0] in ([], ["<"], ["<p"], ["<div" * 500])
 
 
 def test_stored_pages(spark, data_dir):
