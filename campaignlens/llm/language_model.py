@@ -20,8 +20,11 @@ the id and the text are ignored.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,19 +35,45 @@ BLOCK_BYTES = 8 << 20
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Numbers as bytes, lowest bytes first, so that compression removes the alike high bytes."""
-    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+    """Numbers as compressed bytes, all lowest bytes first, so that the alike high bytes take no room."""
+    return zstandard.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), 1)
 
 
 def unpack(data: bytes, kind: type) -> np.ndarray:
     width = np.dtype(kind).itemsize
-    return np.frombuffer(data, np.uint8).reshape(width, -1).T.copy().view(kind).ravel()
+    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(width, -1).T.copy().view(kind).ravel()
+
+
+def pack_gaps(ordered: np.ndarray) -> bytes:
+    """Rising numbers by the gaps between them."""
+    return pack(np.diff(ordered, prepend=np.uint64(0)))
+
+
+def unpack_gaps(data: bytes) -> np.ndarray:
+    return np.cumsum(unpack(data, np.uint64), dtype=np.uint64)
+
+
+def compressed_texts(texts: DataFrame) -> DataFrame:
+    """(id, text) with the texts compressed one by one, as they are shuffled whole."""
+
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        writer = zstandard.ZstdCompressor(level=3)
+        for batch in batches:
+            packed = [writer.compress(text.as_py().encode()) for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["id", "text"])
+
+    return texts.mapInArrow(compress, f"id {texts.schema['id'].dataType.simpleString()}, text binary")
+
+
+def plain_texts(packed: pa.ChunkedArray) -> pa.Array:
+    reader = zstandard.ZstdDecompressor()
+    return pa.array([reader.decompress(text.as_py()).decode() for text in packed], pa.large_string())
 
 
 def _grams(texts: pa.ChunkedArray, order: int) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
     """Words of each text, and for n = 1..order the last word's position and hash of every n-gram."""
     words, rows = [], []
-    for begin, _, data, offsets in blocks(texts):
+    for begin, _, data, offsets in blocks(plain_texts(texts)):
         starts, ends, first = word_spans(data, offsets)
         words.append(span_hashes(lower_ascii(data), starts, ends))
         rows.append(np.repeat(np.arange(len(offsets) - 1), np.diff(first)) + begin)
@@ -70,7 +99,7 @@ def sent_grams(block: int, grams: dict[int, np.ndarray], shards: int) -> pa.Tabl
         cuts = np.searchsorted(_shard_of(distinct, shards), np.arange(shards + 1))
         for shard in np.flatnonzero(np.diff(cuts)):
             part = slice(cuts[shard], cuts[shard + 1])
-            row = (block, n, int(shard), pack(distinct[part]), pack(counts[part].astype(np.uint32)))
+            row = (block, n, int(shard), pack_gaps(distinct[part]), pack(counts[part].astype(np.uint32)))
             for column, value in zip(out.values(), row, strict=True):
                 column.append(value)
     kinds = [pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.binary()]
@@ -79,7 +108,7 @@ def sent_grams(block: int, grams: dict[int, np.ndarray], shards: int) -> pa.Tabl
 
 def shard_totals(parts: pa.Table) -> pa.Table:
     """The corpus count of every n-gram that a block sent, in the block's order."""
-    sent = [unpack(x, np.uint64) for x in parts["grams"].to_pylist()]
+    sent = [unpack_gaps(x) for x in parts["grams"].to_pylist()]
     counts = np.concatenate([unpack(x, np.uint32) for x in parts["counts"].to_pylist()])
     _, which = np.unique(np.concatenate(sent), return_inverse=True)
     totals = np.bincount(which, weights=counts)[which].astype(np.int64)
@@ -147,7 +176,7 @@ def score_documents(
     size, words = texts.agg(F.sum(F.octet_length("text")), F.sum(spaces)).first()
     count, words = -(-(size or 0) // BLOCK_BYTES) or 1, int(words or 0)
     shards = max(count, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    dealt = texts.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(count)))
+    dealt = compressed_texts(texts).withColumn("block", F.pmod(F.xxhash64("id"), F.lit(count)))
     kind = docs.schema[id_col].dataType.simpleString()
 
     def send_short(block: pa.Table) -> pa.Table:
