@@ -6,7 +6,8 @@ set in one pass; bands of the signature deal the classes into buckets.  A bucket
 joined as a star around its smallest id, so a large group of copies costs one pair for each
 member.  Once the confirmed links are merged into components, only pairs between different
 components are left to test, in small buckets directly and in large ones after dealing
-their members anew by longer bands.
+their members anew by longer bands.  Buckets that stay large are searched by stars around
+changing members until these find nothing, then block by block, so every pair is tested.
 
 Results by case: null, empty and blank texts have an empty set and link with nothing; a
 table without rows gives no rows; rows with a repeated id share their result; columns other
@@ -43,6 +44,7 @@ class NearRules:
     percent: int = 75
     bands: tuple[tuple[int, int], ...] = ((32, 4), (128, 8))
     small_bucket: int = 64
+    block: int = 1000
     sure_below: float = 0.55
 
 
@@ -252,6 +254,15 @@ def _star_pairs(members: DataFrame) -> DataFrame:
     return pairs.select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct()
 
 
+def _blocks(members: DataFrame, size: int) -> DataFrame:
+    """Large buckets as smaller ones of about twice ``size`` members, such that any two members still meet."""
+    parts = F.ceil(F.col("n") / size)
+    own = F.pmod(F.xxhash64("id"), parts)
+    dealt = members.select("id", "component", "bucket", own.alias("own"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
+    pair = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other"))
+    return dealt.select(pair.alias("bucket"), "id", "component")
+
+
 def linked_classes(classes: DataFrame, texts_of: DataFrame, rules: NearRules) -> DataFrame:
     """Links (a, b) that join the classes into their components."""
     links = texts = None
@@ -279,9 +290,11 @@ def linked_classes(classes: DataFrame, texts_of: DataFrame, rules: NearRules) ->
         star = _star_pairs(large.drop("centre").join(centre, "bucket"))
         new = stored(confirmed(likely(star, classes, rules.sure_below), texts, rules), "near-more")
         if new.isEmpty():
-            return links
+            break
         links = stored(links.union(new), "near-links")
         large = stored(_labelled(large, links), "near-open")
+    new = confirmed(likely_across(_blocks(large, rules.block), classes, rules.sure_below), texts, rules)
+    return stored(links.union(new), "near-links")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rules: NearRules = NearRules()) -> DataFrame:

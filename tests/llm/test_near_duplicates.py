@@ -69,6 +69,7 @@ def test_made_up_groups(spark):
     frame = spark.createDataFrame([(i, t, "x") for i, t in docs.items()], "doc_id long, text string, component string")
     check(near_duplicates(frame).collect(), docs)
     check(near_duplicates(frame, rules=NearRules(small_bucket=4)).collect(), docs)
+    check(near_duplicates(frame, rules=NearRules(small_bucket=1, block=3)).collect(), docs)
     kept = drop_near_duplicates(frame)
     assert kept.columns == frame.columns
     assert {r.doc_id for r in kept.collect()} == {c for _, c in brute_force(docs).values()}
