@@ -1,4 +1,4 @@
-"""Reports that compare campaigns: each in its own window, and the audiences they share."""
+"""Reports across campaigns: each in its own window, the audiences they share, and how often they contact a consumer."""
 
 from __future__ import annotations
 
@@ -30,6 +30,18 @@ FROM p a JOIN p b ON a.consumer_id = b.consumer_id AND a.c < b.c JOIN n na ON na
 GROUP BY a.c, b.c, na.n, nb.n
 """
 
+CONTACT_PRESSURE_SQL = """
+WITH o AS (SELECT DISTINCT event_id, consumer_id, event_ts FROM campaign_events
+           WHERE event_type_id = 5 AND event_ts IS NOT NULL),
+w AS (SELECT a.consumer_id, a.event_id, a.event_ts, COUNT(*) AS held
+      FROM o a JOIN o b ON a.consumer_id = b.consumer_id AND b.event_ts >= a.event_ts
+                       AND b.event_ts < a.event_ts + INTERVAL 7 DAY
+      GROUP BY ALL)
+SELECT consumer_id, COUNT(*) AS offers, MAX(held) AS peak_offers,
+       MIN(event_ts) FILTER (WHERE held = top) AS peak_start
+FROM (SELECT *, MAX(held) OVER (PARTITION BY consumer_id) AS top FROM w) GROUP BY consumer_id
+"""
+
 
 def funnel_by_campaign_window(
     events: DataFrame, kpis: DataFrame, calendar: DataFrame, lo: float = DEFAULT_LO, hi: float = DEFAULT_HI
@@ -59,6 +71,27 @@ def campaign_overlap(events: DataFrame) -> DataFrame:
     return joined.select("campaign_a", "campaign_b", "audience_a", "audience_b", "shared", overlap.alias("overlap"))
 
 
+def contact_pressure(events: DataFrame) -> DataFrame:
+    """Per consumer: offers received, the most within any seven days, and when the first such span starts.
+
+    A span that starts in one calendar week ends in the next at the latest, so each week of a
+    consumer is searched on its own, together with the week after it.  Offers of one instant
+    are counted first; even a consumer with very many offers so makes only small groups.
+    """
+    offers = events.where((F.col("event_type_id") == FUNNEL_CODES["targeted"]) & F.col("event_ts").isNotNull())
+    instants = offers.select("event_id", "consumer_id", "event_ts").distinct().groupBy("consumer_id", "event_ts")
+    week = F.floor(F.datediff(F.to_date("event_ts"), F.lit("1970-01-01").cast("date")) / 7)
+    counts = instants.agg(F.count("*").alias("n")).withColumn("own", week)
+    searched = counts.withColumn("week", F.explode(F.array(F.col("own"), F.col("own") - 1)))
+    in_seven_days = F.expr("""
+        sum(n) OVER (PARTITION BY consumer_id, week ORDER BY event_ts
+                     RANGE BETWEEN CURRENT ROW AND INTERVAL '6 23:59:59.999999' DAY TO SECOND FOLLOWING)""")
+    held = searched.withColumn("held", in_seven_days).where("own = week")
+    peak = F.min(F.struct(-F.col("held"), "event_ts"))
+    found = held.groupBy("consumer_id").agg(F.sum("n").alias("offers"), F.max("held").alias("peak_offers"), peak.alias("peak"))
+    return found.select("consumer_id", "offers", "peak_offers", F.col("peak.event_ts").alias("peak_start"))
+
+
 def run_funnel_by_campaign_window(spark: SparkSession, folder: str) -> DataFrame:
     """Funnel counts of each campaign in its own reporting window."""
     t = Tables(spark, folder)
@@ -68,3 +101,8 @@ def run_funnel_by_campaign_window(spark: SparkSession, folder: str) -> DataFrame
 def run_campaign_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Audience overlap of every pair of campaigns."""
     return campaign_overlap(Tables(spark, folder).events)
+
+
+def run_contact_pressure(spark: SparkSession, folder: str) -> DataFrame:
+    """The busiest seven days of offers of every consumer."""
+    return contact_pressure(Tables(spark, folder).events)

@@ -40,7 +40,7 @@ from campaignlens.sources.lines import (
     split_offsets,
     with_row_ids,
 )
-from campaignlens.sources.sinks import read_report, write_report_parts, write_report_single
+from campaignlens.sources.sinks import read_parquet, read_report, write_parquet, write_report_parts, write_report_single
 from campaignlens.tables import Tables, exists, new_output_dir, require, stored
 
 Instant = str | dt.datetime | dt.date
@@ -250,6 +250,36 @@ def staged_reports_job(
     )
 
 
+def kpi_merge_job(
+    spark: SparkSession, *, kpi_input: str, output: str, quarantine_path: str, previous: str | None = None
+) -> DataFrame:
+    """Merge KPI report files into one row per consumer; the last line of the last file wins.
+
+    ``output`` receives ``consumers``, the merged table, and ``files``, each file's last line
+    and number of lines per consumer.  ``previous`` names the output of an earlier run to
+    merge into: a file that is read again replaces what it gave before, so repeating a run
+    changes nothing.  Files rank by name.
+    """
+    require(kpi_input=kpi_input, output=output, quarantine_path=quarantine_path)
+    _refuse_existing(spark, output, quarantine_path)
+    parsed = _parsed_once(spark, kpi_input, classify_kpi_lines)
+    consumer = F.upper(F.btrim(F.regexp_replace("consumer_id", "^\\x{FEFF}", ""), F.lit(" \t\r")))
+    reason = F.coalesce("reason", F.when(consumer == "", "empty_consumer_id"))
+    lines = parsed.withColumns({"consumer_id": consumer, "reason": reason})
+    quarantine(_rejects(lines), quarantine_path)
+    last = F.max(F.struct("line_no", "kpi1", "kpi2")).alias("last")
+    files = _accepted(lines).groupBy("consumer_id", "file_name").agg(last, F.count("*").alias("lines"))
+    if previous:
+        before = read_parquet(spark, f"{previous}/files")
+        files = before.join(parsed.select("file_name").distinct(), "file_name", "left_anti").unionByName(files)
+    write_parquet(files, f"{output}/files")
+    newest = F.max(F.struct("file_name", "last")).alias("newest")
+    merged = read_parquet(spark, f"{output}/files").groupBy("consumer_id").agg(newest, F.sum("lines").alias("lines"))
+    columns = ["newest.last.kpi1", "newest.last.kpi2", "newest.file_name", "newest.last.line_no"]
+    write_parquet(merged.select("consumer_id", *columns, "lines"), f"{output}/consumers")
+    return read_parquet(spark, f"{output}/consumers")
+
+
 # ---------------------------------------------------------------------------
 # Report round trips over the tables of one folder.
 
