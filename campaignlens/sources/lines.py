@@ -35,7 +35,11 @@ def read_lines(spark: SparkSession, path: str, max_partitions: int | None = None
 
 def scan_text(spark: SparkSession, path: str) -> DataFrame:
     """Raw line scan with the file metadata the numbering needs."""
-    raw = spark.read.option("lineSep", "\n").text(path)
+    reader = spark.read.option("lineSep", "\n")
+    raw = reader.text(path)
+    if "file_name" in raw.columns:
+        # Without a stated type, a name such as 007 would be read as a number.
+        raw = reader.schema("value string, file_name string").text(path)
     return with_file_columns(raw)
 
 

@@ -105,3 +105,11 @@ def test_path_loaders_equal_the_line_parsers(spark, sf0001, tmp_out):
     assert rows(read_kpis(spark, kpi_dir)) == rows(read_kpis_csv(t.kpi_lines))
     assert rows(read_events(spark, event_dir, "plain")) == rows(read_events_plain(t.event_lines))
     assert rows(read_kpis_wide_file(spark, kpi_dir, [3, 1])) == rows(read_kpis_wide(t.kpi_lines, [3, 1]))
+
+
+def test_numeric_file_names_are_kept(spark, tmp_out):
+    names = ["007", "1.10", "2014-12-01"]
+    rows = [(name, 1, f"line of {name}") for name in names]
+    write_lines(spark.createDataFrame(rows, "file_name string, line_no long, line string"), f"{tmp_out}/text")
+    found = read_numbered_lines(spark, f"{tmp_out}/text").select("file_name", "line_no", "line").collect()
+    assert sorted(map(tuple, found)) == rows
