@@ -6,6 +6,9 @@ whatever the size of the corpus: sums of one, two or three lengths that exactly
 gap beside a longer piece are used up under the counts still available, then the rest is
 packed best-fit.  Each piece then finds its place from its rank among pieces of its length.
 
+The order of the documents can be kept: pieces of each length are then used up in that order
+and the sequences are numbered by the place of their first piece.
+
 Results by case: a null or empty text is a piece holding only the end-of-text id; a table
 without rows gives no pieces; repeated rows are packed one by one; columns other than the
 id and the text are ignored.
@@ -27,11 +30,15 @@ from pyspark.sql import functions as F
 
 from campaignlens.llm.running import with_running
 from campaignlens.llm.texts import blocks, is_space, span_hashes, word_spans
-from campaignlens.tables import new_output_dir, read_table
+from campaignlens.tables import read_table, stored
 
 # The split pattern that belongs to the byte-level vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CACHED_WORDS = 1_500_000
+# A table's row order is cut into stretches of so many rows, numbered through all its files.
+STRETCH_ROWS = 4096
+STRETCHES_OF_FILE = 1 << 20
+FILES_OF_PART = 1 << 16
 PIECE_SCHEMA = "piece int, start long, length long, ids_crc32 long"
 
 
@@ -246,8 +253,11 @@ def _plan(counts: np.ndarray, capacity: int, most_parts: int) -> list[tuple[tupl
     return plan
 
 
-def place_pieces(pieces: DataFrame, capacity: int = 1024, id_col: str = "doc_id") -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to a stored table of pieces."""
+def place_pieces(pieces: DataFrame, capacity: int = 1024, id_col: str = "doc_id", in_order: bool = False) -> DataFrame:
+    """Add ``sequence_id`` and ``offset`` to a stored table of pieces.
+
+    With ``in_order`` the pieces of each length are ranked by ``stretch``, ``row`` and ``piece``.
+    """
     spark = pieces.sparkSession
     counts = np.zeros(capacity + 1, np.int64)
     for length, n in pieces.groupBy("length").count().collect():
@@ -263,7 +273,10 @@ def place_pieces(pieces: DataFrame, capacity: int = 1024, id_col: str = "doc_id"
     places = spark.createDataFrame(
         slots, "slot_length long, rank_from long, rank_to long, shift long, offset long"
     )
-    ranked = with_running(pieces, "length", [id_col, "piece", "start", "ids_crc32"], F.lit(1), "rank__")
+    if in_order:
+        ranked = with_running(pieces, "length", ["row", "piece"], F.lit(1), "rank__", "stretch")
+    else:
+        ranked = with_running(pieces, "length", [id_col, "piece", "start", "ids_crc32"], F.lit(1), "rank__")
     fits = (F.col("length") == F.col("slot_length")) & (F.col("rank__") >= F.col("rank_from")) & (F.col("rank__") < F.col("rank_to"))
     # At most a few slots for each length up to the capacity, whatever the size of the corpus.
     placed = ranked.join(F.broadcast(places), fits)
@@ -281,10 +294,30 @@ def pack_documents(docs: DataFrame, ranks: bytes, capacity: int = 1024, end_id:
 
     The pieces are written once to the shared folder, since the plan needs their counts first.
     """
-    spark = docs.sparkSession
-    stored = new_output_dir(spark, "token-pieces")
-    token_pieces(docs, ranks, capacity, end_id, with_ids=with_ids).write.parquet(stored)
-    return place_pieces(spark.read.parquet(stored), capacity)
+    return place_pieces(stored(token_pieces(docs, ranks, capacity, end_id, with_ids=with_ids), "token-pieces"), capacity)
+
+
+def pack_in_order(docs: DataFrame, ranks: bytes, capacity: int = 1024, end_id: int = 2, with_ids: bool = False) -> DataFrame:
+    """Like ``pack_documents``, with sequences that follow the row order of a stored table.
+
+    ``docs`` must be read from files that one Spark write made, since the order of the rows
+    is that of the numbered files and of the rows within them.
+    """
+    file = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("long") * FILES_OF_PART
+    file += F.coalesce(F.regexp_extract("_metadata.file_name", r"-c(\d+)\.", 1).try_cast("long"), F.lit(0))
+    row = F.col("_metadata.row_index")
+    stretch = file * STRETCHES_OF_FILE + F.floor(row / STRETCH_ROWS)
+    placed = F.struct("doc_id", stretch.alias("stretch"), row.alias("row")).alias("doc")
+    pieces = token_pieces(docs.select(placed, "text"), ranks, capacity, end_id, "doc", with_ids=with_ids)
+    pieces = stored(pieces.select("doc.*", *pieces.columns[1:]), "token-pieces")
+    # The ids are left out until every place is known, so they are shuffled once.
+    key = ["stretch", "row", "piece"]
+    places = stored(place_pieces(pieces.drop("ids"), capacity, in_order=True), "token-places")
+    first = places.where("offset = 0").select(*key, F.col("sequence_id").alias("planned"), F.lit(0).alias("stream"))
+    first = with_running(first, "stream", ["row", "piece"], F.lit(1), "number", "stretch").select("planned", "number")
+    places = places.join(first, places["sequence_id"] == first["planned"])
+    places = places.select(*key, F.col("number").alias("sequence_id"), "offset")
+    return pieces.join(places, key).select("doc_id", *pieces.columns[3:], "sequence_id", "offset")
 
 
 def read_ranks(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken") -> bytes:

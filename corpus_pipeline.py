@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from campaignlens.llm.line_dedup import drop_repeated_lines
 from campaignlens.llm.mixing import mix_sources
 from campaignlens.llm.near_duplicates import drop_near_duplicates
-from campaignlens.llm.packing import pack_documents, read_ranks
+from campaignlens.llm.packing import pack_in_order, read_ranks
 from campaignlens.llm.quality_bands import keep_good
 from campaignlens.tables import read_table, stored
 
@@ -41,8 +41,8 @@ def source_mixing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token pieces and their places in sequences of 1024 tokens."""
-    return pack_documents(docs, read_ranks())
+    """Token pieces and their places in sequences of 1024 tokens, which follow the order of the stored documents."""
+    return pack_in_order(docs, read_ranks())
 
 
 STAGES = [

@@ -7,7 +7,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from campaignlens.llm.packing import pack_documents, plan_packing, read_ranks, sequences
+from campaignlens.llm.packing import pack_documents, pack_in_order, plan_packing, read_ranks, sequences
 
 # Invented for the test: unusual white space, special-token text and empty texts.
 ODD = [
@@ -61,6 +61,18 @@ def test_stored_documents_pack_tightly(spark, data_dir):
     assert count <= tokens / 1024 * 1.005 + 1
 
 
+def test_sequences_follow_the_stored_order(spark, tmp_out):
+    texts = {i: "a b c d e f g" if i % 3 else "x " * 40 for i in range(600)}
+    for name, key in (("up", 1), ("down", -1)):
+        rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+        rows.orderBy(rows["doc_id"] * key).write.option("maxRecordsPerFile", 70).parquet(f"{tmp_out}/{name}")
+        placed = pack_in_order(spark.read.parquet(f"{tmp_out}/{name}"), read_ranks(), capacity=64, with_ids=True).collect()
+        count, _ = check(texts, placed, 64)
+        assert {r.sequence_id for r in placed} == set(range(count))
+        first = [r.doc_id * key for r in sorted(placed, key=lambda r: r.sequence_id) if r.offset == 0]
+        assert first == sorted(first)
+
+
 def test_plan_uses_every_piece_once():
     rng = np.random.default_rng(3)
     for size in (8, 60, 1024):
