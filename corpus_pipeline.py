@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Each stage takes (spark, documents, folder) and returns the documents that go on, with the
-same columns; the last returns the packed token pieces.  ``run`` writes every stage's result
+same columns; the last returns the packed token pieces with their token ids.  ``run`` writes every stage's result
 to the shared folder before the next one starts, so a lost executor never costs more than
 one stage.
 """
@@ -41,8 +41,8 @@ def source_mixing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token pieces and their places in sequences of 1024 tokens, which follow the order of the stored documents."""
-    return pack_in_order(docs, read_ranks())
+    """Token pieces, their ids and their places in sequences of 1024 tokens, which follow the order of the stored documents."""
+    return pack_in_order(docs, read_ranks(), with_ids=True)
 
 
 STAGES = [

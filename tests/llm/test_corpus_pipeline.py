@@ -1,5 +1,9 @@
 """The whole pipeline over stored documents: columns, decisions and places."""
 
+import zlib
+
+import numpy as np
+
 import corpus_pipeline
 
 
@@ -11,6 +15,7 @@ def test_stages_and_result(spark, data_dir):
     kept = {r.doc_id for r in placed}
     assert kept < ids and len(kept) > len(ids) / 2
     assert len({(r.sequence_id, r.offset) for r in placed}) == len(placed)
+    assert all(len(r.ids) == r.length and zlib.crc32(np.array(r.ids, "<u4").tobytes()) == r.ids_crc32 for r in placed)
     empty = docs.where("false")
     for _, stage in corpus_pipeline.STAGES[:-1]:
         empty = stage(spark, empty, folder)
