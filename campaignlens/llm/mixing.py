@@ -3,8 +3,9 @@
 Each source is cut into blocks of equal text size.  The k-th block of a source with share
 w of the stream may start at slot k / w and must end by slot (k + 1) / w; taking the
 released block with the earliest deadline first meets every deadline, so no source is ever
-a whole block ahead of or behind its share.  Shares are whole slots of a repeating cycle,
-so one cycle is scheduled and every block's slot follows from its number.
+a whole block ahead of or behind its share, however long the stream.  Releases and deadlines
+come from the exact weights, in whole numbers.  Blocks are dealt one after the other, which
+takes a few microseconds for each 64 kB of text, and their slots are written to a table.
 
 No document is dropped or repeated: when a source ends, the others go on in proportion to
 their weights.  Sources without a weight follow after the weighted ones, in proportion to
@@ -17,8 +18,12 @@ a table without rows gives no rows; repeated rows all stay.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from fractions import Fraction
+from itertools import islice
+from math import lcm
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,65 +31,59 @@ from campaignlens.llm.running import with_running
 from campaignlens.tables import new_output_dir, read_table
 
 Source = str | None
+PLAN_ROWS = 250_000
+PLAN_SCHEMA = pa.schema([("of", pa.string()), *((n, pa.int64()) for n in ("at", "phase", "release", "deadline", "slot"))])
 
 
-def cycle_quotas(weights: Mapping[Source, float], slots: int) -> dict[Source, int]:
-    """Whole slots of a cycle for each source, at least one, nearest to the weights."""
-    total = sum(weights.values())
-    exact = {s: w / total * slots for s, w in weights.items()}
-    quotas = {s: max(1, int(x)) for s, x in exact.items()}
-    order = sorted(exact, key=lambda s: (quotas[s] - exact[s], str(s)))
-    spare = slots - sum(quotas.values())
-    for s in order[: max(0, spare)]:
-        quotas[s] += 1
-    while (over := sum(quotas.values()) - slots) > 0:
-        largest = max(quotas, key=lambda s: (quotas[s], str(s)))
-        quotas[largest] -= min(over, max(1, quotas[largest] // 100))
-    return quotas
-
-
-def cycle_slots(quotas: Mapping[Source, int]) -> dict[Source, list[int]]:
-    """The slots that each source gets in one cycle, earliest deadline first."""
-    cycle = sum(quotas.values())
-    waiting = [(0, -(-cycle // q), str(s), 0, s) for s, q in quotas.items()]
-    heapq.heapify(waiting)
-    ready: list = []
-    slots: dict[Source, list[int]] = {s: [] for s in quotas}
-    for slot in range(cycle):
-        while waiting and waiting[0][0] <= slot:
-            _, deadline, name, k, s = heapq.heappop(waiting)
-            heapq.heappush(ready, (deadline, name, k, s))
-        _, name, k, s = heapq.heappop(ready)
-        slots[s].append(slot)
-        if k + 1 < quotas[s]:
-            heapq.heappush(waiting, ((k + 1) * cycle // quotas[s], -(-(k + 2) * cycle // quotas[s]), name, k + 1, s))
-    return slots
-
-
-def plan_phases(blocks: Mapping[Source, int], weights: Mapping[Source, float], slots: int) -> list[tuple]:
-    """(source, phase, first block, end block, first slot, cycle, slots in the cycle) for each source and phase.
+def whole_shares(weights: Mapping[Source, float]) -> dict[Source, int]:
+    """Whole numbers in exactly the proportion of the weights."""
+    exact = {s: Fraction(w) for s, w in weights.items()}
+    scale = lcm(*(w.denominator for w in exact.values()))
+    return {s: int(w * scale) for s, w in exact.items()}
+
+
+def plan_blocks(blocks: Mapping[Source, int], weights: Mapping[Source, float]) -> Iterator[tuple]:
+    """(source, block, phase, release, deadline, slot) of every block, by slot.
 
     A phase ends when a source has no block left, so there are at most as many as sources.
     """
-    done, start, phase, plan = dict.fromkeys(blocks, 0), 0, 0, []
+    done, start, phase = dict.fromkeys(blocks, 0), 0, 0
     while left := {s: n - done[s] for s, n in blocks.items() if n > done[s]}:
-        shares = {s: weights[s] for s in left if weights.get(s, 0) > 0} or {s: blocks[s] for s in left}
-        quotas = cycle_quotas(shares, max(slots, 4 * len(shares)))
-        cycle, pattern = sum(quotas.values()), cycle_slots(quotas)
-        end = min((left[s] - 1) // q * cycle + pattern[s][(left[s] - 1) % q] + 1 for s, q in quotas.items())
-        for s, q in quotas.items():
-            taken = end // cycle * q + sum(x < end % cycle for x in pattern[s])
-            plan.append((s, phase, done[s], done[s] + taken, start, cycle, pattern[s]))
-            done[s] += taken
-        start, phase = start + end, phase + 1
-    return plan
+        shares = whole_shares({s: weights[s] for s in left if weights.get(s, 0) > 0} or {s: blocks[s] for s in left})
+        total, slot, ended = sum(shares.values()), 0, False
+        waiting = [(0, -(-total // share), str(s), 0, s) for s, share in shares.items()]
+        heapq.heapify(waiting)
+        ready: list = []
+        while not ended:
+            while waiting and waiting[0][0] <= slot:
+                release, deadline, name, k, s = heapq.heappop(waiting)
+                heapq.heappush(ready, (deadline, name, k, release, s))
+            deadline, name, k, release, s = heapq.heappop(ready)
+            yield s, done[s], phase, start + release, start + deadline, start + slot
+            done[s] += 1
+            slot += 1
+            ended = done[s] == blocks[s]
+            k += 1
+            heapq.heappush(waiting, (k * total // shares[s], -(-(k + 1) * total // shares[s]), name, k, s))
+        start, phase = start + slot, phase + 1
+
+
+def stored_plan(spark: SparkSession, blocks: Mapping[Source, int], weights: Mapping[Source, float]) -> DataFrame:
+    """The plan as a table, written in parts so that the driver never holds all of it."""
+    path, rows = new_output_dir(spark, "block-slots"), plan_blocks(blocks, weights)
+    part = list(islice(rows, PLAN_ROWS))
+    while True:
+        columns = zip(*part, strict=True) if part else [[]] * len(PLAN_SCHEMA)
+        arrays = [pa.array(c, f.type) for c, f in zip(columns, PLAN_SCHEMA, strict=True)]
+        spark.createDataFrame(pa.Table.from_arrays(arrays, schema=PLAN_SCHEMA)).write.mode("append").parquet(path)
+        if not (part := list(islice(rows, PLAN_ROWS))):
+            return spark.read.parquet(path)
 
 
 def schedule(
     docs: DataFrame,
     weights: Mapping[Source, float] | None = None,
     block_chars: int = 65_536,
-    cycle_slots_count: int = 1000,
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
@@ -106,23 +105,9 @@ def schedule(
     blocks = {s: -(-n // block_chars) for s, n in totals.items()}
     if weights is None:
         weights = {s: n**0.5 for s, n in totals.items()}
-    plan = spark.createDataFrame(
-        plan_phases(blocks, weights, cycle_slots_count),
-        "of string, phase int, first long, end long, start long, cycle long, pattern array<int>",
-    )
-    mine = F.col("source").eqNullSafe(F.col("of")) & (F.col("block") >= F.col("first")) & (F.col("block") < F.col("end"))
-    # The plan has a row for each source and phase, whatever the size of the corpus.
-    k, quota = F.col("block") - F.col("first"), F.size("pattern")
-    return placed.join(F.broadcast(plan), mine).select(
-        id_col,
-        "source",
-        "block",
-        "phase",
-        (F.col("start") + F.floor(k * F.col("cycle") / quota)).alias("release"),
-        (F.col("start") + F.ceil((k + 1) * F.col("cycle") / quota)).alias("deadline"),
-        (F.col("start") + F.floor(k / quota) * F.col("cycle") + F.get("pattern", (k % quota).cast("int"))).alias("slot"),
-        "before",
-    )
+    plan = stored_plan(spark, blocks, weights).withColumn("phase", F.col("phase").cast("int"))
+    mine = F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("at"))
+    return placed.join(plan, mine).select(id_col, "source", "block", "phase", "release", "deadline", "slot", "before")
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[Source, float] | None = None, id_col: str = "doc_id", **options) -> DataFrame:

@@ -2,29 +2,27 @@
 
 from collections import Counter
 
-from campaignlens.llm.mixing import cycle_quotas, cycle_slots, mix_sources, plan_phases, run_mixing, schedule
+from campaignlens.llm.mixing import mix_sources, plan_blocks, run_mixing, schedule
 
 
 def test_every_prefix_is_within_one_block():
-    for weights in ({"a": 1, "b": 1, "c": 1}, {"a": 0.7, "b": 0.05, "c": 0.25}, {str(i): i**2 + 1 for i in range(30)}):
-        quotas = cycle_quotas(weights, 1000)
-        assert sum(quotas.values()) == 1000
-        at = {slot: s for s, slots in cycle_slots(quotas).items() for slot in slots}
-        assert sorted(at) == list(range(1000))
-        seen = Counter()
-        for slot in range(1000):
-            seen[at[slot]] += 1
-            assert all(abs(seen[s] - (slot + 1) * q / 1000) < 1 for s, q in quotas.items())
+    many = {str(i): i**2 + 1 for i in range(30)}
+    for weights in ({"a": 1, "b": 1, "c": 1}, {"a": 0.7, "b": 0.05, "c": 0.25}, {"a": 1, "rare": 0.0003, "b": 2**0.5}, many):
+        total, seen = sum(weights.values()), Counter()
+        for n, (s, block, phase, release, deadline, slot) in enumerate(plan_blocks(dict.fromkeys(weights, 10**9), weights)):
+            assert (slot, block, phase) == (n, seen[s], 0) and release <= slot < deadline
+            seen[s] += 1
+            assert all(abs(seen[s] - (n + 1) * w / total) < 1 for s, w in weights.items())
+            if n == 30_000:
+                break
 
 
 def test_phases_use_every_block_once():
     blocks = {"a": 5000, "b": 3, None: 700, "late": 40}
-    plan = plan_phases(blocks, {"a": 1, "b": 1, None: 2}, 100)
-    slots = []
-    for s, phase, first, end, start, cycle, pattern in plan:
-        slots += [start + k // len(pattern) * cycle + pattern[k % len(pattern)] for k in range(end - first)]
-    assert sorted(slots) == list(range(sum(blocks.values())))
-    assert min(start for s, _, _, _, start, _, _ in plan if s == "late") >= 5703
+    plan = list(plan_blocks(blocks, {"a": 1, "b": 1, None: 2}))
+    assert [p[5] for p in plan] == list(range(sum(blocks.values())))
+    assert {(s, k) for s, k, *_ in plan} == {(s, k) for s, n in blocks.items() for k in range(n)}
+    assert min(p[5] for p in plan if p[0] == "late") >= 5703
 
 
 def test_documents_keep_their_share(spark):
