@@ -3,7 +3,8 @@
 A text's zstandard ratio (compressed bytes over bytes) falls with its length, so the
 limits belong to bands of length.  Below the lower limit a text repeats itself; above
 the upper one it is noise such as encoded binary data.  The same test on fixed chunks
-finds long texts of which a large part is repetitive or noise.
+finds texts of which a large part is repetitive or noise.  The last chunk ends with the text
+and counts for the bytes that no earlier chunk holds, so every byte is tested once.
 
 Results by case: a null or empty text has no words and fails the base rules; a table
 without rows gives no rows; repeated rows are judged one by one; other columns are
@@ -134,10 +135,12 @@ def judge(column: pa.Array, rules: QualityRules) -> dict[str, np.ndarray]:
                 continue
             ratio[i] = len(compressor.compress(text)) / size
             fits[i] = rules.in_band(size, ratio[i])
-            if fits[i] and size >= 2 * rules.chunk_bytes:
-                chunks = [text[k : k + rules.chunk_bytes] for k in range(0, size - rules.chunk_bytes + 1, rules.chunk_bytes)]
-                out = [not rules.in_band(len(c), len(compressor.compress(c)) / len(c)) for c in chunks]
-                bad[i] = sum(out) / len(out)
+            if fits[i] and size > rules.chunk_bytes:
+                for k in range(0, size, rules.chunk_bytes):
+                    end = min(k + rules.chunk_bytes, size)
+                    chunk = text[end - rules.chunk_bytes : end]
+                    if not rules.in_band(len(chunk), len(compressor.compress(chunk)) / len(chunk)):
+                        bad[i] += (end - k) / size
         found["ratio"], found["bad_chunks"] = ratio, bad
         found["base_failed"] = (found["n_words"] < rules.min_words) | (
             100 * found["n_repeat_words"] > rules.max_repeat_percent * found["n_words"]

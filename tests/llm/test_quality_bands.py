@@ -53,6 +53,19 @@ def test_counts_match_plain_version(spark):
         assert r.kept == (i < len(good) or i == len(texts) - 1), i
 
 
+def test_every_part_of_a_text_is_tested(spark):
+    # Prose and noise invented for the test.
+    rng = random.Random(7)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/ "
+    good, noise = prose(rng, 4000), "".join(rng.choices(letters, k=5000))
+    texts = [good[:3500] + noise[:3500], noise[:3500] + good[:3500], good[:8140] + noise[:4060]]
+    texts += [good[:n] for n in (4096, 4097, 7000, 8191, 12200)] + [good[:8100] + noise[:500]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = sorted(quality_stats(docs).collect())
+    assert [r.kept for r in rows] == [False] * 3 + [True] * 6
+    assert all(0 <= r.bad_chunks <= 1 for r in rows)
+
+
 def test_filter_keeps_columns_and_agrees(spark):
     good, bad = made_up()
     docs = spark.createDataFrame([(i, "k", t) for i, t in enumerate(good + bad)], "doc_id long, kept string, text string")
