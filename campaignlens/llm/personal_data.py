@@ -80,14 +80,18 @@ def strict_spans(text: str) -> list[Span]:
 
 _AT = r"\s?[\[({<]\s?(?:at|@)\s?[\])}>]\s?|\sat\s"
 _DOT = r"\s?[\[({<]\s?(?:dot|\.)\s?[\])}>]\s?|\sdot\s|\."
-PROPOSALS = {
-    "email": re.compile(rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{{1,64}}(?:{_AT})[A-Za-z0-9-]{{1,63}}(?:(?:{_DOT})[A-Za-z0-9-]{{2,63}}){{1,4}}", re.I),
-    "ip": re.compile(r"(?<![0-9A-Za-z:])(?:[0-9A-Fa-f]{1,4}::?){3,7}[0-9A-Fa-f]{1,4}(?![0-9A-Za-z:])"),
-    "card": re.compile(r"(?<![0-9A-Za-z.])[0-9]{4}(?:[./_ -]{1,2}[0-9]{3,6}){2,4}(?![0-9A-Za-z])"),
-    "phone": re.compile(r"(?<![0-9A-Za-z.+-])\(?[0-9]{2,5}\)?(?:[ ./-]{1,2}\(?[0-9]{2,5}\)?){1,5}(?![0-9A-Za-z])"),
-}
-#: Something that every proposal of the kind holds, to pass over most texts at once.
-HINTS = {"email": re.compile(r"dot\b|[\[({<]\s?(?:at|@|\.)\s?[\])}>]", re.I)}
+PROPOSALS = [
+    ("email", re.compile(rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{{1,64}}(?:{_AT})[A-Za-z0-9-]{{1,63}}(?:(?:{_DOT})[A-Za-z0-9-]{{2,63}}){{1,4}}", re.I)),
+    ("ip", re.compile(r"(?<![0-9A-Za-z:])(?:[0-9A-Fa-f]{1,4}::?){3,7}[0-9A-Fa-f]{1,4}(?![0-9A-Za-z:])")),
+    # Compressed addresses of any length, but not the two colons alone.
+    ("ip", re.compile(r"(?<![0-9A-Za-z:])(?=:{0,2}[0-9A-Fa-f])(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,6})?::(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,6})?(?![0-9A-Za-z:])")),
+    ("card", re.compile(r"(?<![0-9A-Za-z.])[0-9]{4}(?:[./_ -]{1,2}[0-9]{3,6}){2,4}(?![0-9A-Za-z])")),
+    ("phone", re.compile(r"(?<![0-9A-Za-z.+-])\(?[0-9]{2,5}\)?(?:[ ./-]{1,2}\(?[0-9]{2,5}\)?){1,5}(?![0-9A-Za-z])")),
+    # Groups that follow each other without a separator; seven digits or more.
+    ("phone", re.compile(r"(?<![0-9A-Za-z.+-])(?=(?:[ ./()-]{0,3}[0-9]){7})\(?[0-9]{2,5}\)?(?:[ ./-]{0,2}\(?[0-9]{2,5}\)?){1,5}(?![0-9A-Za-z])")),
+]
+#: Something that every proposal of the kind holds, to pass over many texts at once.
+HINTS = {"email": re.compile(_AT, re.I)}
 # Words that stand before personal data of each kind, and before other numbers.
 CUES = {
     "email": "mail contact write reach address",
@@ -100,11 +104,11 @@ CUES = {
 
 def proposals(text: str) -> list[Span]:
     """Loose candidates of every kind; they may overlap."""
-    found = []
-    for kind, pattern in PROPOSALS.items():
+    found = {}
+    for kind, pattern in PROPOSALS:
         if kind not in HINTS or HINTS[kind].search(text):
-            found += [(m.start(), m.end(), kind) for m in pattern.finditer(text)]
-    return found
+            found |= dict.fromkeys((m.start(), m.end(), kind) for m in pattern.finditer(text))
+    return list(found)
 
 
 def span_features(text: str, span: Span) -> list[float]:
@@ -127,6 +131,7 @@ def span_features(text: str, span: Span) -> list[float]:
         float(bool(re.search(r"[\[({<]\s?(at|@)", inside, re.I))),
         float(bool(re.search(r"\bdot\b", inside, re.I))),
         float(bool(re.search(r"(com|org|net|edu|gov|de|fr|es|uk|io)\Z", inside, re.I))),
+        float(bool(re.match(r"[A-Za-z0-9]+[._+-][A-Za-z0-9]", inside))),
         float(inside.count("::") > 0 or bool(re.search("[a-f]", inside, re.I))),
         float(digits.startswith("0")),
         float(digits[:4].isdigit() and 1900 <= int(digits[:4] or 0) <= 2100),
@@ -152,10 +157,13 @@ def generated_examples(count: int, seed: int) -> Iterator[tuple[str, int, int, s
         return made
 
     phones = ["(###) ###-####", "###-###-####", "###.###.####", "### ### ####", "0## #### ####", "0#### ######", "00 ## ### ### ####", "(0##) ### ## ##", "0# ## ## ## ##"]
+    phones += ["##########", "(###)###-####", "0##########", "0### #######", "(0##)#######", "###-#######"]
     numbers = [
         "20##-0#-1#", "1#/0#/20##", "0#.1#.19##", "#.##.#", "## ###", "# ### ###", "19##-20##", "##-##", "###-###", "#.###.###", "##.##", "978-#-##-######-#",
         "####-####", "## ## ##", "1#.0#.20## 1#", "###/####", "#### ####", "##:##", "20## 20## 20##", "### ###", "## 20##", "#####-###", "###.###",
+        "##########", "########", "20##0#1#", "1#########", "#######", "###########",
     ]
+    short_ips = ["fe80::#", "fe80::~~~~:~~ff:fe~~:~~~~", "2001:db8::#", "2001:db8::~~~~", "::1", "2a0#:~~~~:~~~~::#", "fd~~:~~~~::~~"]
     ends = ["com", "org", "net", "de", "fr", "es", "io", "co.uk"]
     for _ in range(count):
         kind, good = rng.choice(KINDS), rng.random() < 0.5
@@ -163,15 +171,20 @@ def generated_examples(count: int, seed: int) -> Iterator[tuple[str, int, int, s
             at = rng.choice([" (at) ", "(at)", " [at] ", "[at]", " at ", " {at} ", "(@)"]) if good else rng.choice([" at ", " at ", " (at) "])
             dot = rng.choice([" dot ", " (dot) ", "[dot]", "."]) if at != " at " else " dot "
             host = f"{word()}{dot}{rng.choice(ends)}" if good else f"{word()}.{word()}"
-            inside = f"{word()}{rng.choice(['', '.', '_'])}{word()}{at}{host}"
+            if at == " at " and rng.random() < 0.4:
+                host = f"{word()}.{rng.choice(ends)}"
+            inside = f"{word()}{rng.choice(['', '.', '_']) if good else ''}{word()}{at}{host}"
         elif kind == "ip":
-            inside = fill(":".join(["~~~~"] * 8) if rng.random() < 0.6 else "2001:db8:~~~~::~~~~") if good else fill(rng.choice(["##:##:##:##", "1#:##:##:##", "#:#:#:#"]))
+            whole = [":".join(["~~~~"] * 8), "2001:db8:~~~~::~~~~"]
+            inside = fill(rng.choice(whole * 3 + short_ips if good else ["##:##:##:##", "1#:##:##:##", "#:#:#:#", "##::##", "#::#", "add::bad"]))
         elif kind == "card":
             form = rng.choice(["####.####.####.####", "#### - #### - #### - ####".replace(" - ", "- "), "####/####/####/####", "####_####_####_####", "####  ####  ####  ####"])
             inside = card(form, good) if good or rng.random() < 0.7 else fill(rng.choice(["#### #### ####", "####.###.###", "20## 20## 20## 20##"]))
         else:
             inside = fill(rng.choice(phones if good else numbers))
-        own = rng.choice(CUES[kind].split()) if rng.random() < (0.6 if good else 0.1) else rng.choice(CUES["other"].split()) if rng.random() < (0.1 if good else 0.5) else word()
+        # Digits without any separator are told apart by the words before them alone.
+        misleading = 0.0 if inside.isdigit() else 0.1
+        own = rng.choice(CUES[kind].split()) if rng.random() < (0.6 if good else misleading) else rng.choice(CUES["other"].split()) if rng.random() < (0.1 if good else 0.5) else word()
         lead = f"{word()} {own}{rng.choice([' ', ': ', ' is '])}"
         yield f"{lead}{inside}{rng.choice(['. ', ' ', ', '])}{word()}", len(lead), len(lead) + len(inside), kind, good
 

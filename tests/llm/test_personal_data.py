@@ -9,6 +9,7 @@ from campaignlens.llm.personal_data import (
     in_order,
     passes_luhn,
     personal_spans,
+    proposals,
     redacted,
     run_personal_data,
     span_model,
@@ -58,6 +59,23 @@ def test_unseen_examples():
     assert sum(hits[False]) / len(hits[False]) < 0.02
 
 
+def test_common_short_forms():
+    # Invented for the test; none of it belongs to a person.
+    forms = {
+        "phone": ["5551234567", "(555)123-4567", "0171 2345678", "555-123-4567"],
+        "ip": ["fe80::1", "2001:db8::1", "::1", "2001:db8:1:2::ab"],
+        "email": ["jo.doe at example.com", "jo.doe at example dot com"],
+    }
+    lead = {"phone": "please call ", "ip": "login from ", "email": "mail "}
+    for kind, texts in forms.items():
+        for inside in texts:
+            text = f"{lead[kind]}{inside} today"
+            span = (len(lead[kind]), len(lead[kind]) + len(inside), kind)
+            assert span in proposals(text), text
+            assert span in find_spans(text, span_model())[1], text
+    assert find_spans("we met at example.com, order 5551234567 of 20141201, std::add, 12::30", span_model())[1] == []
+
+
 def test_texts_in_spark(spark, data_dir):
     rows = spark.createDataFrame([(i, t, 3) for i, t in enumerate(TEXTS)], "doc_id long, text string, spans int")
     assert personal_spans(rows).count() == len(TEXTS) and personal_spans(rows.where("false")).count() == 0
