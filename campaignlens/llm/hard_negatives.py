@@ -71,8 +71,9 @@ class SortedLists:
             if end < count:
                 places = np.arange(depth, end)[:, None]
                 at = self.order[np.where(rising, places, count - 1 - places), used]
-                new = np.unique(at)
-                new = new[~met[new]]
+                seen = np.zeros(count, dtype=bool)
+                seen[at] = True
+                new = np.flatnonzero(seen & ~met)
                 bound = int(anchor[used] @ self.rows[at[-1], used])
             else:
                 new, bound = np.flatnonzero(~met), LOWEST
