@@ -4,11 +4,12 @@ Counting every run of two to five words exactly would need a counter for each of
 nearly all are rare.  So frequent runs are found first with Misra-Gries summaries.  Runs are
 dealt by their hash, and each partition keeps a summary with more counters than its share of
 all runs divided by the wanted count; then no run that reaches the count can be lost.  A
-second pass over the texts counts the survivors exactly, by their words.
+second pass over the dealt runs counts the survivors exactly.
 
 The summaries take words and pairs first.  A longer run can only be frequent if each pair in
-it is, so the rest of the runs is left out before the shuffle.  Which runs may be frequent is
-kept in a bit map of fixed size; a full one would let more runs through, never fewer.
+it is, so the rest of the runs is left out before the shuffle.  Each frequent run remembers one
+text that holds it, and only there are its words read.  Both tests look into bit maps of fixed
+size; a full one would let more runs through, never fewer.
 
 Results by case: null and empty texts have no words; a null language counts as ``und``; words
 are joined by one space, whatever stood between them; a table without rows gives no rows;
@@ -37,13 +38,17 @@ SLICE_BITS = 32768
 
 @dataclass(frozen=True)
 class PhraseRules:
-    """Longest phrase, least count, phrases to return per language, bits of the map of frequent runs, and words to count at once."""
+    """Longest phrase, least count, phrases to return per language, and the bits of a map of runs.
+
+    A task hashes about ``words_at_once`` words at a time and sums up about ``runs_in_task`` runs.
+    """
 
     words: int = 5
     least: int = 100
     top: int = 2000
     map_bits: int = 27
-    words_at_once: int = 4_000_000
+    words_at_once: int = 2_000_000
+    runs_in_task: int = 10_000_000
 
 
 class Summary:
@@ -83,11 +88,37 @@ def _word_table() -> np.ndarray:
     return table
 
 
-def runs_of(languages: pa.Array, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Yield (row, word hashes, piece, words with one space after each, word starts) for some texts at a time.
+@dataclass(frozen=True)
+class Words:
+    """The words of some texts: row, piece and hash of each, the mark of its text, and all words with one space after each.
 
-    Word hashes differ between languages.
+    Hashes differ between languages.  The mark of a text depends on its words alone.
     """
+
+    row: np.ndarray
+    piece: np.ndarray
+    hashes: np.ndarray
+    mark: np.ndarray
+    spaced: np.ndarray
+    at: np.ndarray
+
+    def runs(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """First word and hash of every run of ``length`` words within a piece."""
+        hashes = window_hashes(self.hashes, length)
+        whole = np.flatnonzero(self.piece[: len(hashes)] == self.piece[length - 1 :][: len(hashes)])
+        return whole, hashes[whole]
+
+    def phrases(self, first: np.ndarray, length: int) -> pa.StringArray:
+        """The runs of ``length`` words that begin at these words, as text."""
+        sizes = self.at[first + length] - 1 - self.at[first]
+        ends = np.cumsum(sizes)
+        place = np.arange(int(sizes.sum())) + np.repeat(self.at[first] - ends + sizes, sizes)
+        offsets = pa.py_buffer(np.append(0, ends).astype(np.int32))
+        return pa.StringArray.from_buffers(len(first), offsets, pa.py_buffer(self.spaced[place]))
+
+
+def words_of(languages: pa.Array, texts: pa.Array) -> Iterator[Words]:
+    """The words of a few texts at a time."""
     named = languages.fill_null(NO_LANGUAGE).dictionary_encode()
     names = pa.array(named.dictionary, pa.large_string())
     _, offsets, data = names.buffers()
@@ -99,21 +130,16 @@ def runs_of(languages: pa.Array, texts: pa.Array) -> Iterator[tuple[np.ndarray,
         starts, ends, first = word_spans(clean, offsets)
         row = np.repeat(np.arange(len(offsets) - 1), np.diff(first)) + begin
         breaks = np.concatenate(([0], np.cumsum(clean == 10)))
-        words = mix(span_hashes(clean, starts, ends) ^ salt_of[row])
+        words = mix(span_hashes(clean, starts, ends) + mix(~salt_of[row]))
         lengths = ends - starts + 1
         at = np.cumsum(lengths) - lengths
         spaced = np.full(int(lengths.sum()), 32, np.uint8)
         place = np.arange(len(spaced)) - np.repeat(at, lengths)
         inside = place < np.repeat(lengths - 1, lengths)
         spaced[inside] = clean[(place + np.repeat(starts, lengths))[inside]]
-        yield row, words, breaks[starts] + row, spaced, np.append(at, len(spaced))
-
-
-def whole_runs(words: np.ndarray, piece: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """First word and hash of every run of ``length`` words within a piece."""
-    hashes = window_hashes(words, length)
-    whole = np.flatnonzero(piece[: len(hashes)] == piece[length - 1 :][: len(hashes)])
-    return whole, hashes[whole]
+        totals = np.append(np.uint64(0), np.cumsum(mix(words)))
+        mark = mix(totals[first[1:]] - totals[first[:-1]])[row - begin]
+        yield Words(row, breaks[starts] + row, words, mark, spaced, np.append(at, len(spaced)))
 
 
 class RunMap:
@@ -132,91 +158,100 @@ class RunMap:
 
 
 def run_map(keys: DataFrame, bits: int) -> RunMap:
-    """The bit map of a table of run hashes; its size is fixed, whatever the number of runs."""
-    bit = F.shiftrightunsigned("key", 64 - bits) + 1
+    """The bit map of a column of hashes; its size is fixed, whatever the number of rows."""
+    bit = F.shiftrightunsigned(keys.columns[0], 64 - bits) + 1
     slices = keys.groupBy(F.bitmap_bucket_number(bit).alias("slice")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
     return RunMap(bits, {row.slice: bytes(row.bits) for row in slices.toLocalIterator()})
 
 
-def distinct_runs(waiting: dict[int, list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
-    """(key, n) of the run hashes that wait for each length, which are taken out."""
-    for hashes in waiting.values():
-        keys, counts = np.unique(np.concatenate(hashes or [np.zeros(0, np.uint64)]), return_counts=True)
-        hashes.clear()
+def distinct_runs(waiting: dict[int, list[tuple[np.ndarray, np.ndarray]]]) -> Iterator[pa.RecordBatch]:
+    """(key, n, mark) of the runs that wait for each length, which are taken out."""
+    for parts in waiting.values():
+        hashes, marks = (np.concatenate(x) for x in zip(*parts, strict=True)) if parts else (np.zeros(0, np.uint64),) * 2
+        parts.clear()
+        keys, one, counts = np.unique(hashes, return_index=True, return_counts=True)
+        columns = keys.view(np.int64), counts.astype(np.int32), marks[one].view(np.int64)
         for begin in range(0, len(keys), 1 << 19):
-            part = slice(begin, begin + (1 << 19))
-            yield pa.RecordBatch.from_arrays([pa.array(keys[part].view(np.int64)), pa.array(counts[part].astype(np.int32))], ["key", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(c[begin : begin + (1 << 19)]) for c in columns], ["key", "n", "mark"])
+
+
+def gathered(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """The batches joined to tables of ``rows`` rows or little more."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(b.num_rows for b in waiting) >= rows:
+            yield pa.Table.from_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.Table.from_batches(waiting)
 
 
 def frequent_runs(docs: DataFrame, lengths: range, pairs: RunMap | None, mass: int, rules: PhraseRules) -> DataFrame:
-    """(key): hashes of the runs of these lengths that may occur ``rules.least`` times, all others left out."""
-    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), mass // 50_000_000)
+    """(key, f, mark): hash and exact count of the runs that occur ``rules.least`` times or more, and a text that holds each."""
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), mass // rules.runs_in_task)
     counters = max(10_000, 2 * mass // parts // rules.least)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: dict[int, list[np.ndarray]] = {length: [] for length in lengths}
+        waiting: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {length: [] for length in lengths}
         size = 0
         for batch in batches:
-            for _, words, piece, _, _ in runs_of(batch.column(0), batch.column(1)):
-                missing = None if pairs is None else np.append(0, np.cumsum(~pairs.holds(window_hashes(words, 2))))
+            for words in words_of(batch.column(0), batch.column(1)):
+                missing = None if pairs is None else np.append(0, np.cumsum(~pairs.holds(window_hashes(words.hashes, 2))))
                 for length in lengths:
-                    first, hashes = whole_runs(words, piece, length)
+                    first, hashes = words.runs(length)
                     if missing is not None:
-                        hashes = hashes[missing[first + length - 1] == missing[first]]
-                    waiting[length].append(hashes)
-                size += len(words)
+                        possible = missing[first + length - 1] == missing[first]
+                        first, hashes = first[possible], hashes[possible]
+                    waiting[length].append((hashes, words.mark[first]))
+                size += len(words.hashes)
                 if size > rules.words_at_once:
                     yield from distinct_runs(waiting)
                     size = 0
         yield from distinct_runs(waiting)
 
-    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        dealt = list(gathered(batches, 1 << 20))
         summary = Summary(rules.least, counters)
-        waiting: list[pa.RecordBatch] = []
-        rows = 0
-
-        def take() -> None:
-            table = pa.Table.from_batches(waiting)
-            summary.add(table["key"].to_numpy(), table["n"].to_numpy())
-
-        for batch in batches:
-            waiting.append(batch)
-            rows += batch.num_rows
-            if rows > 1 << 20:
-                take()
-                waiting, rows = [], 0
-        if waiting:
-            take()
-        yield pa.RecordBatch.from_arrays([pa.array(summary.survivors())], ["key"])
-
-    runs = docs.mapInArrow(counted, "key long, n int")
-    return runs.repartition(parts, "key").mapInArrow(summed, "key long")
-
-
-def exact_counts(docs: DataFrame, maps: list[RunMap], rules: PhraseRules) -> DataFrame:
-    """``lang, phrase, words, f`` of every run of up to ``rules.words`` words that occurs ``rules.least`` times or more."""
-
-    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for runs in dealt:
+            summary.add(runs["key"].to_numpy(), runs["n"].to_numpy())
+        keys = summary.survivors()
+        counts, marks = np.zeros(len(keys), np.int64), np.full(len(keys), np.iinfo(np.int64).max)
+        for runs in dealt if len(keys) else []:
+            key = runs["key"].to_numpy()
+            place = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
+            known = keys[place] == key
+            place = place[known]
+            counts += np.bincount(place, runs["n"].to_numpy()[known], len(keys)).astype(np.int64)
+            np.minimum.at(marks, place, runs["mark"].to_numpy()[known])
+        enough = counts >= rules.least
+        yield pa.RecordBatch.from_arrays([pa.array(c[enough]) for c in (keys, counts, marks)], ["key", "f", "mark"])
+
+    dealt = docs.mapInArrow(counted, "key long, n int, mark long").repartition(parts, "key")
+    return stored(dealt.mapInArrow(frequent, "key long, f long, mark long"), "frequent-runs")
+
+
+def phrase_counts(docs: DataFrame, frequent: DataFrame, rules: PhraseRules) -> DataFrame:
+    """``lang, phrase, words, f`` of the frequent runs, each read from the text that its mark names."""
+    places = run_map(frequent.select(F.col("key").bitwiseXOR(F.col("mark"))), rules.map_bits)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            languages = batch.column(0).fill_null(NO_LANGUAGE)
-            for row, words, piece, spaced, at in runs_of(languages, batch.column(1)):
+            for words in words_of(batch.column(0), batch.column(1)):
                 for length in range(1, rules.words + 1):
-                    first, hashes = whole_runs(words, piece, length)
-                    kept = np.logical_or.reduce([m.holds(hashes) for m in maps])
-                    _, one, counts = np.unique(hashes[kept], return_index=True, return_counts=True)
-                    begin = first[kept][one]
-                    for i in range(0, len(begin), 100_000):
-                        some = begin[i : i + 100_000]
-                        sizes = at[some + length] - 1 - at[some]
-                        ends = np.cumsum(sizes)
-                        place = np.arange(int(sizes.sum())) + np.repeat(at[some] - ends + sizes, sizes)
-                        offsets = pa.py_buffer(np.append(0, ends).astype(np.int32))
-                        phrases = pa.StringArray.from_buffers(len(some), offsets, pa.py_buffer(spaced[place]))
-                        columns = [languages.take(pa.array(row[some])), phrases, pa.array(np.full(len(some), length, np.int32)), pa.array(counts[i : i + 100_000])]
-                        yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "words", "n"])
-
-    runs = docs.mapInArrow(held, "lang string, phrase string, words int, n long")
-    return runs.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("f")).where(F.col("f") >= rules.least)
+                    first, hashes = words.runs(length)
+                    here = places.holds(hashes ^ words.mark[first])
+                    keys, one = np.unique(hashes[here], return_index=True)
+                    first = first[here][one]
+                    for begin in range(0, len(keys), 100_000):
+                        part = slice(begin, begin + 100_000)
+                        languages = batch.column(0).take(pa.array(words.row[first[part]]))
+                        sizes = pa.array(np.full(len(languages), length, np.int32))
+                        columns = [pa.array(keys[part].view(np.int64)), languages, words.phrases(first[part], length), sizes]
+                        yield pa.RecordBatch.from_arrays(columns, ["key", "lang", "phrase", "words"])
+
+    texts = docs.mapInArrow(read, "key long, lang string, phrase string, words int").dropDuplicates(["key"])
+    return texts.join(frequent, "key").select("lang", "phrase", "words", "f")
 
 
 def collocations(counts: DataFrame, totals: DataFrame, top: int) -> DataFrame:
@@ -257,12 +292,11 @@ def mine_phrases(docs: DataFrame, rules: PhraseRules = PhraseRules(), text_col:
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit(NO_LANGUAGE)).alias("lang"), F.coalesce(text_col, F.lit("")).alias("text"))
     totals = stored(texts.groupBy("lang").agg(F.sum(F.regexp_count("text", F.lit(WORD)).cast("long")).alias("n")), "word-totals")
     mass = int(totals.agg(F.sum("n")).first()[0] or 0)
-    short = run_map(frequent_runs(texts, range(1, 3), None, 2 * mass, rules), rules.map_bits)
-    maps = [short]
+    frequent = frequent_runs(texts, range(1, 3), None, 2 * mass, rules)
     if rules.words > 2:
-        longer = frequent_runs(texts, range(3, rules.words + 1), short, (rules.words - 2) * mass, rules)
-        maps.append(run_map(longer, rules.map_bits))
-    return collocations(stored(exact_counts(texts, maps, rules), "phrase-counts"), totals, rules.top)
+        pairs = run_map(frequent.select("key"), rules.map_bits)
+        frequent = frequent.union(frequent_runs(texts, range(3, rules.words + 1), pairs, (rules.words - 2) * mass, rules))
+    return collocations(stored(phrase_counts(texts, frequent, rules), "phrase-counts"), totals, rules.top)
 
 
 def run_phrases(spark: SparkSession, folder: str) -> DataFrame:

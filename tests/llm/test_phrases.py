@@ -41,7 +41,7 @@ def brute_force(docs, least, top, longest=5):
 
 def test_made_up_texts(spark):
     rng = random.Random(9)
-    words = ["the", "Of", "new", "york", "city", "é", "日本", "a-b", "x"]
+    words = ["the", "Of", "new", "york", "city", "é", "日本", "a-b", "x", "en", "de"]
     docs = []
     for i in range(900):
         text = "".join(rng.choice(words) + rng.choice([" ", " ", "  ", "\t", ", ", ".", "\n", " "]) for _ in range(rng.randrange(40)))
