@@ -5,8 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campaignlens.functions.labels import format_bound, slab_text
+from campaignlens.operators.filters import filter_window
 from campaignlens.operators.joins import kpi_multiplicity
-from campaignlens.plans.funnels import DEFAULT_HI, DEFAULT_LO, PAIR_KEYS, pair_counts, weighted_sums
+from campaignlens.plans.funnels import (
+    DEFAULT_END,
+    DEFAULT_HI,
+    DEFAULT_LO,
+    DEFAULT_START,
+    PAIR_KEYS,
+    Instant,
+    pair_counts,
+    weighted_sums,
+)
 from campaignlens.schemas import FUNNEL_CODES, FUNNEL_COLUMNS
 from campaignlens.tables import Tables, read_table, stored
 
@@ -42,6 +53,18 @@ SELECT consumer_id, COUNT(*) AS offers, MAX(held) AS peak_offers,
 FROM (SELECT *, MAX(held) OVER (PARTITION BY consumer_id) AS top FROM w) GROUP BY consumer_id
 """
 
+FUNNEL_ROLLUP_SQL = """
+SELECT e.campaign_name, event_ts::DATE AS event_day,
+       CASE WHEN isnan(kpi1) THEN NULL WHEN kpi1 < 10.0 THEN 'below 10.0' WHEN kpi1 <= 50.0 THEN '10.0 - 50.0'
+            WHEN kpi1 > 50.0 THEN 'above 50.0' END AS slab,
+       grouping(e.campaign_name) = 1 AS all_campaigns, grouping(event_day) = 1 AS all_days, grouping(slab) = 1 AS all_slabs,
+       COUNT(*) FILTER (WHERE event_type_id = 5) AS targeted, COUNT(*) FILTER (WHERE event_type_id = 15) AS converted,
+       COUNT(*) FILTER (WHERE event_type_id = 30) AS cg, COUNT(*) FILTER (WHERE event_type_id = 32) AS cg_converted
+FROM campaign_events e JOIN consumer_kpis k ON e.consumer_id = k.consumer_id
+WHERE event_ts BETWEEN TIMESTAMP '2014-12-01 05:36:55' AND TIMESTAMP '2014-12-15 05:36:55'
+GROUP BY CUBE (e.campaign_name, event_day, slab)
+"""
+
 
 def funnel_by_campaign_window(
     events: DataFrame, kpis: DataFrame, calendar: DataFrame, lo: float = DEFAULT_LO, hi: float = DEFAULT_HI
@@ -52,6 +75,34 @@ def funnel_by_campaign_window(
     return weighted_sums(pairs, kpi_multiplicity(kpis, lo, hi), ["campaign_name", "start_ts", "end_ts"], FUNNEL_COLUMNS)
 
 
+def funnel_rollup(
+    events: DataFrame,
+    kpis: DataFrame,
+    lo: float = DEFAULT_LO,
+    hi: float = DEFAULT_HI,
+    start: Instant = DEFAULT_START,
+    end: Instant = DEFAULT_END,
+) -> DataFrame:
+    """Funnel counts by campaign, day and KPI slab with every subtotal, told apart from nulls by the ``all_`` columns.
+
+    Events are read and joined once, for the finest groups; all subtotals are sums of those.
+    """
+    kpi = F.when(~F.isnan("kpi1"), F.col("kpi1"))
+    slab = (
+        F.when(kpi < lo, F.lit(f"below {format_bound(lo)}"))
+        .when(kpi <= hi, F.lit(slab_text(lo, hi)))
+        .when(kpi > hi, F.lit(f"above {format_bound(hi)}"))
+    )
+    weights = kpis.groupBy("consumer_id", slab.alias("slab")).agg(F.count("*").alias("m"))
+    windowed = filter_window(events, start, end).withColumn("event_day", F.to_date("event_ts"))
+    keys = {"campaign_name": "all_campaigns", "event_day": "all_days", "slab": "all_slabs"}
+    pairs = pair_counts(windowed, [*PAIR_KEYS, "event_day"])
+    cells = weighted_sums(pairs, weights, list(keys), FUNNEL_COLUMNS)
+    flags = [(F.grouping(key) == 1).alias(flag) for key, flag in keys.items()]
+    rolled = cells.cube(*keys).agg(*flags, *[F.sum(c).alias(c) for c in FUNNEL_COLUMNS])
+    return rolled.select(*keys, *keys.values(), *FUNNEL_COLUMNS)
+
+
 def campaign_overlap(events: DataFrame) -> DataFrame:
     """For each pair of campaigns with common targeted consumers: both audiences and what they share.
 
@@ -98,6 +149,12 @@ def run_funnel_by_campaign_window(spark: SparkSession, folder: str) -> DataFrame
     return funnel_by_campaign_window(t.events, t.kpis, read_table(spark, folder, "campaign_calendar"))
 
 
+def run_funnel_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """The default funnel by campaign, day and slab with all subtotals."""
+    t = Tables(spark, folder)
+    return funnel_rollup(t.events, t.kpis)
+
+
 def run_campaign_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Audience overlap of every pair of campaigns."""
     return campaign_overlap(Tables(spark, folder).events)

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["consumer_kpis", "campaign_events", "kpi_lines", "event_lines", "event_codes", "campaign_calendar"]
+TABLES = ["consumer_kpis", "campaign_events", "kpi_lines", "event_lines", "event_codes", "campaign_calendar", "campaign_offers"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

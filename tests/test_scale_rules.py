@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from campaignlens.operators.joins import skew_join
 from campaignlens.plans.events import run_event_dedup, run_filter_window_millis
 from campaignlens.plans.funnels import event_counts_long, run_funnel_dedup
-from campaignlens.plans.propensity import targeted_outcomes
 from campaignlens.plans.reach import first_conversions
 from campaignlens.sources.events import read_events_csv, read_events_plain
 from campaignlens.sources.lines import read_numbered_lines
@@ -67,8 +66,6 @@ def test_conversions_count_from_targeting_to_cutoff(spark):
     events = _events(spark, rows)
     found = {r.consumer_id: r.first_converted and r.first_converted.hour for r in first_conversions(events).collect()}
     assert found == {"a": 15, "b": 13, "c": None}
-    past = {r.consumer_id: r.label for r in targeted_outcomes(events, before="2014-12-05 14:00:00").collect()}
-    assert past == {"a": 0.0, "b": 1.0, "c": 0.0}
 
 
 def test_clock_errors_are_kept(spark, tmp_out):
