@@ -34,6 +34,8 @@ from campaignlens.tables import read_table, stored
 
 # The split pattern that belongs to the byte-level vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Text that the vocabulary's tokenizer reads as one token, wherever it stands.
+ADDED_TOKENS = {"<|endoftext|>": 50256}
 CACHED_WORDS = 1_500_000
 # A table's row order is cut into stretches of so many rows, numbered through all its files.
 STRETCH_ROWS = 4096
@@ -57,6 +59,18 @@ def _has_wide_space(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.unique(np.searchsorted(offsets, lead[wide], "right") - 1)
 
 
+def _has_added_token(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Rows that hold the text of an added token."""
+    text, found = data.tobytes(), []
+    for token in ADDED_TOKENS:
+        at = text.find(token.encode())
+        while at >= 0:
+            row = int(np.searchsorted(offsets, at, "right")) - 1
+            found.append(row)
+            at = text.find(token.encode(), at + 1)
+    return np.array(found, np.int64)
+
+
 class WordEncoder:
     """Token ids of texts, encoding each different word once.
 
@@ -70,7 +84,7 @@ class WordEncoder:
         vocabulary = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.sizes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        self.tokenizer = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary, special_tokens={})
+        self.tokenizer = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary, special_tokens=ADDED_TOKENS)
         self.forget()
 
     def forget(self) -> None:
@@ -129,11 +143,11 @@ class WordEncoder:
         shift = np.concatenate(([0], np.cumsum(sizes)))
         ids = self.ids[np.arange(shift[-1]) + np.repeat(self.begin[at] - shift[:-1], sizes)]
         bounds = shift[unit]
-        odd = set(_has_wide_space(data, offsets).tolist())
+        odd = {*_has_wide_space(data, offsets).tolist(), *_has_added_token(data, offsets).tolist()}
         for i in range(len(offsets) - 1):
             if i in odd:
                 text = data[offsets[i] : offsets[i + 1]].tobytes().decode()
-                yield np.array(self.tokenizer.encode_ordinary(text), np.uint32)
+                yield np.array(self.tokenizer.encode(text, allowed_special="all"), np.uint32)
             else:
                 yield ids[bounds[i] : bounds[i + 1]]
 

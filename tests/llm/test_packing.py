@@ -12,13 +12,12 @@ from campaignlens.llm.packing import pack_documents, pack_in_order, plan_packing
 # Invented for the test: unusual white space, special-token text and empty texts.
 ODD = [
     None, "", " ", "\n\n", "a", " a", "a ", "a  b\n\n c\t\td \r\n", "it's  they'll \n\nso", "x  y　\n z", " ",
-    "“quoted” — text…", "<|endoftext|> <|endoftext|>", "mañana\x0b\x0cüber\x85 x", "12 345,6  7", "a\n", "日本語 テキスト", "z" * 5000,
+    "“quoted” — text…", "<|endoftext|> <|endoftext|>", "one<|endoftext|>\n two <|endoftext", "<|endoftext|>", "mañana\x0b\x0cüber\x85 x", "12 345,6  7", "a\n", "日本語 テキスト", "z" * 5000,
 ]
 
 
 def check(docs, placed, capacity):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for r in placed:
         by_doc[r.doc_id].append(r)
