@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cache
@@ -31,9 +32,11 @@ from campaignlens.llm.boosting import BoostedTrees, fit_trees
 from campaignlens.tables import read_table
 
 PAGES_AT_ONCE = 100
-TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*(?:>|\Z)", re.S)
+# A tag without an end is text; the pattern never goes back over what it has read, nor past the next tag's start.
+TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/<>]*+)((?:\"[^\"]*\"|'[^']*'|[^'\"<>])*+)>|<[!?][^>]*(?:>|\Z)", re.S)
 ATTRIBUTE = re.compile(r"(?:class|id|role|aria-label|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
-HIDDEN = re.compile(r"display\s*:\s*none|\bhidden\b", re.I)
+SETTING = re.compile(r"([^\s=\"'/]++)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"']+))?")
+NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title noscript template iframe svg".split())
@@ -76,10 +79,29 @@ class Element:
     links: int = 0
 
 
+def is_hidden(attributes: str) -> bool:
+    """Whether an element has the attribute ``hidden`` or a style that does not show it."""
+    lowered = attributes.lower()
+    if "hidden" not in lowered and "none" not in lowered:
+        return False
+    return any(name == "hidden" or name == "style" and NOT_SHOWN.search(value) for name, value in SETTING.findall(lowered))
+
+
+def after_element(html: str, tag: str, at: int) -> int | None:
+    """Where the element that begins before ``at`` ends, or None if it does not."""
+    depth = 1
+    for m in re.compile(rf"<(/?){re.escape(tag)}(?=[\s/>])[^<>]*>", re.I).finditer(html, at):
+        depth += -1 if m[1] else 1
+        if not depth:
+            return m.end()
+    return None
+
+
 def read_tree(html: str) -> Element:
-    """The elements of a page; inline markup is dropped and its text joined to the block around it."""
+    """The elements of a page that are shown; inline markup is dropped and its text joined to the block around it."""
     root = Element("html", [])
     here, text, at, linked = root, [], 0, False
+    opened, endless = Counter(), set()
 
     def flush() -> None:
         block = " ".join("".join(text).split())
@@ -96,11 +118,15 @@ def read_tree(html: str) -> Element:
 
     def close(tags: frozenset | set, stop: frozenset | set) -> None:
         nonlocal here
+        if not any(opened[tag] for tag in tags):
+            return
         node = here
         while node.parent is not None and node.tag not in stop:
             if node.tag in tags:
                 flush()
-                here = node.parent
+                while here is not node.parent:
+                    opened[here.tag] -= 1
+                    here = here.parent
                 return
             node = node.parent
 
@@ -115,6 +141,11 @@ def read_tree(html: str) -> Element:
             at = end.end() if end else len(html)
         elif tag == "br":
             text.append(" ")
+        elif tag in INLINE and tag not in VOID and not m[1] and tag not in endless and is_hidden(m[3]):
+            end = after_element(html, tag, at)
+            if end is None:
+                endless.add(tag)
+            at = end or at
         elif tag == "a":
             linked = not m[1]
         elif tag in INLINE or tag in RAW:
@@ -132,9 +163,11 @@ def read_tree(html: str) -> Element:
                 continue
             words = re.findall(r"[a-z]+", " ".join("".join(x) for x in ATTRIBUTE.findall(m[3])).lower()) if m[3] else []
             tokens = [WORDS[w] for w in words if w in WORDS]
-            node = Element("hidden" if m[3] and HIDDEN.search(m[3]) else tag, tokens, here)
-            here.parts.append(node)
+            node = Element(tag, tokens, here)
+            if tag == "body" or not is_hidden(m[3]):
+                here.parts.append(node)
             here = node
+            opened[tag] += 1
     add(html[at:])
     flush()
     return root
@@ -156,7 +189,7 @@ def element_features(nodes: list[Element]) -> np.ndarray:
     own, groups = len(TAG_GROUPS), len(TOKENS)
     size, links, blocks, count, stops = np.zeros((5, len(nodes)))
     tags, marks, depth, rank, among = np.zeros((len(nodes), own)), np.zeros((len(nodes), groups)), *np.zeros((3, len(nodes)))
-    above_tags, above_marks, hidden = np.zeros_like(tags), np.zeros_like(marks), np.zeros(len(nodes))
+    above_tags, above_marks = np.zeros_like(tags), np.zeros_like(marks)
     for i, node in enumerate(nodes):
         texts = [x for x in node.parts if isinstance(x, str)]
         size[i], blocks[i], links[i], count[i] = sum(map(len, texts)), len(texts), node.links, 1
@@ -164,7 +197,6 @@ def element_features(nodes: list[Element]) -> np.ndarray:
         if node.tag in GROUP_OF:
             tags[i, GROUP_OF[node.tag]] = 1
         marks[i, node.tokens] = 1
-        hidden[i] = node.tag == "hidden"
         inner = [x for x in node.parts if isinstance(x, Element)]
         for k, child in enumerate(inner):
             rank[place[id(child)]], among[place[id(child)]] = k / len(inner), len(inner)
@@ -180,7 +212,7 @@ def element_features(nodes: list[Element]) -> np.ndarray:
     whole = max(size[0], 1)
     numbers = [
         np.log1p(size), np.log1p(own_size), size / whole, links / np.maximum(size, 1), size / count, size / np.maximum(blocks, 1),
-        stops / np.maximum(size, 1) * 100, np.minimum(depth, 12), rank, np.minimum(among, 30), hidden,
+        stops / np.maximum(size, 1) * 100, np.minimum(depth, 12), rank, np.minimum(among, 30),
     ]
     return np.column_stack([*numbers, tags, marks, above_tags, above_marks])
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 from html import unescape
 
 from campaignlens.llm.main_text import element_model, extract_main_text, generated_page, main_blocks, run_main_text
@@ -35,6 +36,27 @@ def test_broken_markup():
         assert main_blocks([html], element_model())[0] in ([], ["<"], ["<p"], ["<div" * 500])
 
 
+def test_only_what_is_hidden_is_dropped():
+    rng = random.Random(5)
+    for name in ("overflow-hidden", "visually-hidden box", "box"):
+        rng.seed(5)
+        for _ in range(20):
+            html, _ = generated_page(rng)
+            boxed = re.sub(r"<p>", f'<p class="{name}" data-none=hidden>', html)
+            plain = re.sub(r"<p>", '<p class="x" data-none=hidden>', html)
+            assert main_blocks([boxed], element_model()) == main_blocks([plain], element_model())
+    page = PAGE.replace("<p>Second", "<p style='color:red; display : none'>Not shown, <b>at all</b>.</p><div hidden><p>Nor this.</div><p>Second")
+    page = page.replace("First   part", "<span HIDDEN>no <span>no</span> no</span>First <i hidden>part")
+    assert main_blocks([page], element_model()) == main_blocks([PAGE], element_model())
+
+
+def test_long_broken_pages_take_no_longer():
+    begin = time.perf_counter()
+    for part in ("<div", "<div ", "<a b='", '<a b="<p \'', "<", "</div", "<div></section>", "<span hidden>", "<p><b style='display:none'>", "<!", "<td>"):
+        main_blocks([part * (200_000 // len(part)) + ">"], element_model())
+    assert time.perf_counter() - begin < 60
+
+
 def test_stored_pages(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     pages = {r.page_id: r.html for r in spark.read.parquet(f"{folder}/pages.parquet").collect()}
