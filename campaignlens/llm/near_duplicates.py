@@ -6,8 +6,9 @@ set in one pass; bands of the signature deal the classes into buckets.  A bucket
 joined as a star around its smallest id, so a large group of copies costs one pair for each
 member.  Once the confirmed links are merged into components, only pairs between different
 components are left to test, in small buckets directly and in large ones after dealing
-their members anew by longer bands.  Buckets that stay large are searched by stars around
-changing members until these find nothing, then block by block, so every pair is tested.
+their members anew by longer bands.  Large buckets of either dealing that are still open are
+searched by stars around changing members until these find nothing, then block by block, so
+every pair of a bucket is tested.
 
 Results by case: null, empty and blank texts have an empty set and link with nothing; a
 table without rows gives no rows; rows with a repeated id share their result; columns other
@@ -16,7 +17,7 @@ than the id and the text are ignored by ``near_duplicates``.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,8 +37,8 @@ _FOLD = np.uint64(0xFF51AFD7ED558CCD)
 class NearRules:
     """Shingle size, least similarity, and the bands (number, rows) of each dealing.
 
-    A pair at similarity 0.75 misses all 32 bands of 4 rows in 5 of a million cases, and all
-    128 bands of 8 rows in 2 of a million.
+    A pair at similarity 0.75 misses all 32 bands of 4 rows in about 9 of a million cases.  The
+    second dealing only saves work: what it misses is found when the first one's buckets are searched.
     """
 
     words: int = 5
@@ -166,44 +167,97 @@ def likely(pairs: DataFrame, classes: DataFrame, least: float) -> DataFrame:
     return joined.mapInArrow(close, pairs.select("a", "b").schema)
 
 
-def likely_across(members: DataFrame, classes: DataFrame, least: float) -> DataFrame:
-    """Likely pairs (a, b) of different components within buckets (bucket, id, component) of bounded size.
+def by_bucket(rows: DataFrame, work: Callable[[pa.Table], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """Run ``work`` on the rows of one or more whole buckets at a time."""
 
-    The signatures of a bucket are compared where it lies, so that only likely pairs leave the task.
-    """
-
-    def pairs_of(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        bucket, component = rows["bucket"].to_numpy(), rows["component"].combine_chunks().dictionary_encode().indices.to_numpy()
-        signature, ids = _matrix(rows["signature"]), rows["id"].combine_chunks()
-        for step in range(1, len(bucket)):
-            near = bucket[step:] == bucket[:-step]
-            if not near.any():
-                return
-            first = np.flatnonzero(near & (component[step:] != component[:-step]))
-            for begin in range(0, len(first), 20_000):
-                a = first[begin : begin + 20_000]
-                a = a[(signature[a] == signature[a + step]).mean(axis=1) >= least]
-                yield pa.RecordBatch.from_arrays([ids.take(pa.array(a)), ids.take(pa.array(a + step))], ["a", "b"])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest: list[pa.RecordBatch] = []
         for batch in batches:
+            if not batch.num_rows:
+                continue
             buckets_here = batch.column(0).to_numpy()
-            last = int(np.searchsorted(buckets_here, buckets_here[-1])) if len(buckets_here) else 0
+            last = int(np.searchsorted(buckets_here, buckets_here[-1]))
             if last:
-                yield from pairs_of(pa.Table.from_batches([*rest, batch.slice(0, last)]))
+                yield from work(pa.Table.from_batches([*rest, batch.slice(0, last)]))
                 rest = []
-            elif rest and len(buckets_here) and rest[-1].column(0)[-1].as_py() != buckets_here[0]:
-                yield from pairs_of(pa.Table.from_batches(rest))
+            elif rest and rest[-1].column(0)[-1].as_py() != buckets_here[0]:
+                yield from work(pa.Table.from_batches(rest))
                 rest = []
             rest.append(batch.slice(last))
         if rest:
-            yield from pairs_of(pa.Table.from_batches(rest))
+            yield from work(pa.Table.from_batches(rest))
+
+    return rows.repartition("bucket").sortWithinPartitions("bucket", "id").mapInArrow(run, schema)
+
+
+def spanning_links(near: np.ndarray, component: np.ndarray) -> list[tuple[int, int]]:
+    """Pairs that join the rows as all true entries of ``near`` would; rows of one component count as joined."""
+    links, group = [], component.copy()
+    for a in range(len(near)):
+        for b in np.flatnonzero(near[a]):
+            if group[a] != group[b]:
+                links.append((a, int(b)))
+                group[group == group[b]] = group[a]
+    return links
+
+
+def links_of_bucket(component: np.ndarray, texts: pa.Array, rules: NearRules) -> list[tuple[int, int]]:
+    """Links that join the similar texts of a bucket, from the shingles that any two of its texts share."""
+    rows, hashes = shingle_sets(texts, rules.words)
+    size = np.bincount(rows, minlength=len(texts)).astype(np.float64)
+    _, place, times = np.unique(hashes, return_inverse=True, return_counts=True)
+    rows, place = rows[times[place] > 1], (np.cumsum(times > 1) - 1)[place[times[place] > 1]]
+    order = np.argsort(place, kind="stable")
+    rows, place = rows[order], place[order]
+    both = np.zeros((len(texts), len(texts)))
+    for begin in range(0, int(place[-1]) + 1 if len(place) else 0, 4096):
+        part = slice(*np.searchsorted(place, (begin, begin + 4096)))
+        holds = np.zeros((len(texts), 4096), np.float32)
+        holds[rows[part], place[part] - begin] = 1
+        both += holds @ holds.T
+    near = 100 * both >= rules.percent * (size[:, None] + size - both)
+    return spanning_links(near & (size > 0), component)
+
+
+def links_across(members: DataFrame, classes: DataFrame, texts: DataFrame, rules: NearRules) -> DataFrame:
+    """Links (a, b) that join the different components of buckets (bucket, id, component) of bounded size.
+
+    Signatures first show which members have a likely partner.  The texts of those meet in the
+    bucket's task, which compares every two of them and returns no more links than it takes to
+    join them, so a large group of texts just below the limit makes no pairs.
+    """
+    kind = classes.schema["id"].dataType.simpleString()
+
+    def with_partner(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        bucket, component = rows["bucket"].to_numpy(), rows["component"].combine_chunks().dictionary_encode().indices.to_numpy()
+        signature, likely_one = _matrix(rows["signature"]), np.zeros(len(bucket), dtype=bool)
+        for step in range(1, len(bucket)):
+            same = bucket[step:] == bucket[:-step]
+            if not same.any():
+                break
+            first = np.flatnonzero(same & (component[step:] != component[:-step]))
+            for begin in range(0, len(first), 20_000):
+                a = first[begin : begin + 20_000]
+                a = a[(signature[a] == signature[a + step]).mean(axis=1) >= rules.sure_below]
+                likely_one[a] = likely_one[a + step] = True
+        yield from rows.select(["bucket", "id", "component"]).filter(pa.array(likely_one)).to_batches()
+
+    def compare(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        bucket, ids, texts_here = rows["bucket"].to_numpy(), rows["id"].combine_chunks(), rows["text"].combine_chunks()
+        component = rows["component"].combine_chunks().dictionary_encode().indices.to_numpy()
+        cuts = np.concatenate(([0], np.flatnonzero(np.diff(bucket)) + 1, [len(bucket)]))
+        links = [
+            (begin + a, begin + b)
+            for begin, end in zip(cuts[:-1], cuts[1:], strict=True)
+            for a, b in links_of_bucket(component[begin:end], texts_here.slice(begin, end - begin), rules)
+        ]
+        pairs = np.array(links, np.int64).reshape(-1, 2)
+        yield pa.RecordBatch.from_arrays([ids.take(pa.array(pairs[:, 0])), ids.take(pa.array(pairs[:, 1]))], ["a", "b"])
 
     signed = members.join(classes, "id").select("bucket", "id", "component", "signature")
-    kind = classes.schema["id"].dataType.simpleString()
-    found = signed.repartition("bucket").sortWithinPartitions("bucket", "id").mapInArrow(compare, f"a {kind}, b {kind}")
-    return found.distinct()
+    likely_ones = by_bucket(signed, with_partner, f"bucket long, id {kind}, component {kind}")
+    with_texts = likely_ones.join(texts, "id").select("bucket", "id", "component", "text")
+    return by_bucket(with_texts, compare, f"a {kind}, b {kind}").distinct()
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, rules: NearRules) -> DataFrame:
@@ -265,7 +319,7 @@ def _blocks(members: DataFrame, size: int) -> DataFrame:
 
 def linked_classes(classes: DataFrame, texts_of: DataFrame, rules: NearRules) -> DataFrame:
     """Links (a, b) that join the classes into their components."""
-    links = texts = None
+    links = texts = rest = None
     dealt = classes.withColumn("component", F.col("id"))
     for bands, rows in rules.bands:
         members = stored(_open(buckets(dealt, bands, rows)), "near-buckets")
@@ -276,12 +330,16 @@ def linked_classes(classes: DataFrame, texts_of: DataFrame, rules: NearRules) ->
         links = stored(new if links is None else links.union(new), "near-links")
         members = stored(_labelled(members, links), "near-open")
         small = members.where(F.col("n") <= rules.small_bucket)
-        new = confirmed(likely_across(small, classes, rules.sure_below), texts, rules)
+        new = links_across(small, classes, texts, rules)
         links = stored(links.union(new), "near-links")
         large = members.where(F.col("n") > rules.small_bucket)
+        rest = large if rest is None else rest.union(large)
         if large.isEmpty():
-            return links
+            break
         dealt = classes.join(large.select("id", "component").distinct(), "id")
+    large = stored(_labelled(rest, links), "near-open")
+    if large.isEmpty():
+        return links
     turn = 0
     while True:
         turn += 1
@@ -293,7 +351,7 @@ def linked_classes(classes: DataFrame, texts_of: DataFrame, rules: NearRules) ->
             break
         links = stored(links.union(new), "near-links")
         large = stored(_labelled(large, links), "near-open")
-    new = confirmed(likely_across(_blocks(large, rules.block), classes, rules.sure_below), texts, rules)
+    new = links_across(_blocks(large, rules.block), classes, texts, rules)
     return stored(links.union(new), "near-links")
 
 

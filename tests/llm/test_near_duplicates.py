@@ -7,7 +7,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from campaignlens.llm.components import components
-from campaignlens.llm.near_duplicates import NearRules, drop_near_duplicates, near_duplicates, run_near_duplicates
+from campaignlens.llm.near_duplicates import NearRules, drop_near_duplicates, linked_classes, near_duplicates, run_near_duplicates, signatures
 
 
 def shingles(text):
@@ -76,6 +76,24 @@ def test_made_up_groups(spark):
     assert near_duplicates(frame.where("false")).count() == 0
 
 
+def test_a_group_just_below_the_limit_makes_no_pairs(spark):
+    rng, rules = random.Random(8), NearRules()
+    words = [f"w{i}" for i in range(3000)]
+    base, made = rng.choices(words, k=170), {}
+    for size in (100, 250):
+        docs = {}
+        for i in range(size):
+            copy = list(base)
+            for place in rng.sample(range(170), 5):
+                copy[place] = rng.choice(words)
+            docs[i] = " ".join(copy)
+        frame = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
+        classes = signatures(frame, rules, "doc_id", "text").select("id", "signature")
+        made[size] = linked_classes(classes, frame.withColumnRenamed("doc_id", "id"), rules).count()
+        check(near_duplicates(frame).collect(), docs)
+    assert made[250] < 4 * 250 and made[100] < 4 * 100, made
+
+
 def test_stored_documents(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     docs = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
