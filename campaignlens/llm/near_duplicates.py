@@ -309,12 +309,23 @@ def _star_pairs(members: DataFrame) -> DataFrame:
 
 
 def _blocks(members: DataFrame, size: int) -> DataFrame:
-    """Large buckets as smaller ones of about twice ``size`` members, such that any two members still meet."""
+    """Large buckets as blocks of about twice ``size`` members, such that any two of different components still meet.
+
+    Mostly one component fills a bucket but for a few members.  Its own members need not meet,
+    so each goes to one block only, and the few others go to all of them.
+    """
+    counts = members.groupBy("bucket", "component").agg(F.count("*").alias("held"))
+    main = counts.groupBy("bucket").agg(F.max(F.struct("held", "component")).alias("main"))
     parts = F.ceil(F.col("n") / size)
-    own = F.pmod(F.xxhash64("id"), parts)
-    dealt = members.select("id", "component", "bucket", own.alias("own"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
+    own, every = F.pmod(F.xxhash64("id"), parts), F.sequence(F.lit(0), parts - 1)
+    few = F.col("n") - F.col("main.held") <= size
+    in_main = F.col("component") == F.col("main.component")
+    dealt = members.join(main, "bucket").select(
+        "id", "component", "bucket", few.alias("few"), own.alias("own"), F.explode(F.when(few & in_main, F.array(own)).otherwise(every)).alias("other")
+    )
     pair = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other"))
-    return dealt.select(pair.alias("bucket"), "id", "component")
+    block = F.when(F.col("few"), F.xxhash64("bucket", "other")).otherwise(pair)
+    return dealt.select(block.alias("bucket"), "id", "component")
 
 
 def linked_classes(classes: DataFrame, texts_of: DataFrame, rules: NearRules) -> DataFrame:
