@@ -74,7 +74,8 @@ def contact_alerts(events: DataFrame, most: int = MOST_OFFERS) -> DataFrame:
         if over_at is not None:
             yield pd.DataFrame({"consumer_id": [key[0]], "alerted": [over_at]})
         else:
-            state.setTimeoutTimestamp(int(arriving["received"].max()) + (SPAN_DAYS + LATE_DAYS) * DAY)
+            unneeded = int(arriving["received"].max()) + (SPAN_DAYS + LATE_DAYS) * DAY
+            state.setTimeoutTimestamp(max(unneeded, state.getCurrentWatermarkMs() + 1))
 
     return offers.withWatermark("arrival", "1 hour").groupBy("consumer_id").applyInPandasWithState(
         follow,

@@ -42,9 +42,12 @@ def test_daily_funnels_after_the_last_wave(spark, sf0001, tmp_out):
 def test_stream_equals_batch_across_a_restart(spark, sf001, tmp_out, start, result_of, sql):
     events = Tables(spark, sf001).events
     source, result, checkpoint = (f"{tmp_out}/{name}" for name in ("in", "out", "checkpoint"))
-    middle = F.lit("2014-12-10").cast("timestamp_ntz")
-    for wave in (events.where(F.col("received_at") < middle), events.where(F.col("received_at") >= middle)):
-        wave.repartitionByRange(2, "received_at").write.mode("append").parquet(source)
+    days = ["2000-01-01", "2014-11-28", "2014-12-10", "2014-12-24", "2100-01-01"]
+    bounds = [F.lit(day).cast("timestamp_ntz") for day in days]
+    parts = [events.where((F.col("received_at") >= a) & (F.col("received_at") < b)) for a, b in zip(bounds, bounds[1:])]
+    for wave in (parts[:2], parts[2:]):
+        for part in wave:  # one file after the other, as the stream reads them by their age
+            part.coalesce(1).write.mode("append").parquet(source)
         start(read_event_stream(spark, source, max_files_per_trigger=1), result, checkpoint).awaitTermination()
     assert result_of(spark, result).count() > 10
     assert compare(result_of(spark, result), sql, sf001) == []
