@@ -5,10 +5,9 @@ text of a class is compared.  One-permutation hashing with optimal densification
 set in one pass; bands of the signature deal the classes into buckets.  A bucket is first
 joined as a star around its smallest id, so a large group of copies costs one pair for each
 member.  Once the confirmed links are merged into components, only pairs between different
-components are left to test, in small buckets directly and in large ones after dealing
-their members anew by longer bands.  Large buckets of either dealing that are still open are
-searched by stars around changing members until these find nothing, then block by block, so
-every pair of a bucket is tested.
+components are left to test.  Large buckets are joined by stars around changing members until
+these find nothing.  Then all buckets that are still open are searched in full, large ones
+block by block, so every pair of a bucket is tested.
 
 Results by case: null, empty and blank texts have an empty set and link with nothing; a
 table without rows gives no rows; rows with a repeated id share their result; columns other
@@ -35,15 +34,14 @@ _FOLD = np.uint64(0xFF51AFD7ED558CCD)
 
 @dataclass(frozen=True)
 class NearRules:
-    """Shingle size, least similarity, and the bands (number, rows) of each dealing.
+    """Shingle size, least similarity, and the bands (number, rows) that deal the classes into buckets.
 
-    A pair at similarity 0.75 misses all 32 bands of 4 rows in about 9 of a million cases.  The
-    second dealing only saves work: what it misses is found when the first one's buckets are searched.
+    A pair at similarity 0.75 misses all 32 bands of 4 rows in about 9 of a million cases.
     """
 
     words: int = 5
     percent: int = 75
-    bands: tuple[tuple[int, int], ...] = ((32, 4), (128, 8))
+    bands: tuple[int, int] = (32, 4)
     small_bucket: int = 64
     block: int = 1000
     sure_below: float = 0.55
@@ -309,7 +307,7 @@ def _star_pairs(members: DataFrame) -> DataFrame:
 
 
 def _blocks(members: DataFrame, size: int) -> DataFrame:
-    """Large buckets as blocks of about twice ``size`` members, such that any two of different components still meet.
+    """Buckets as blocks of at most about twice ``size`` members, such that any two of different components still meet.
 
     Mostly one component fills a bucket but for a few members.  Its own members need not meet,
     so each goes to one block only, and the few others go to all of them.
@@ -330,29 +328,12 @@ def _blocks(members: DataFrame, size: int) -> DataFrame:
 
 def linked_classes(classes: DataFrame, texts_of: DataFrame, rules: NearRules) -> DataFrame:
     """Links (a, b) that join the classes into their components."""
-    links = texts = rest = None
-    dealt = classes.withColumn("component", F.col("id"))
-    for bands, rows in rules.bands:
-        members = stored(_open(buckets(dealt, bands, rows)), "near-buckets")
-        if texts is None:
-            wanted = members.select("id").distinct()
-            texts = stored(texts_of.join(wanted, "id", "left_semi"), "near-texts")
-        new = confirmed(likely(_star_pairs(members), classes, rules.sure_below), texts, rules)
-        links = stored(new if links is None else links.union(new), "near-links")
-        members = stored(_labelled(members, links), "near-open")
-        small = members.where(F.col("n") <= rules.small_bucket)
-        new = links_across(small, classes, texts, rules)
-        links = stored(links.union(new), "near-links")
-        large = members.where(F.col("n") > rules.small_bucket)
-        rest = large if rest is None else rest.union(large)
-        if large.isEmpty():
-            break
-        dealt = classes.join(large.select("id", "component").distinct(), "id")
-    large = stored(_labelled(rest, links), "near-open")
-    if large.isEmpty():
-        return links
+    members = stored(_open(buckets(classes.withColumn("component", F.col("id")), *rules.bands)), "near-buckets")
+    texts = stored(texts_of.join(members.select("id").distinct(), "id", "left_semi"), "near-texts")
+    links = stored(confirmed(likely(_star_pairs(members), classes, rules.sure_below), texts, rules), "near-links")
+    members = stored(_labelled(members, links), "near-open")
     turn = 0
-    while True:
+    while not (large := members.where(F.col("n") > rules.small_bucket)).isEmpty():
         turn += 1
         mark = F.xxhash64("id", F.lit(turn))
         centre = large.groupBy("bucket").agg(F.min_by(F.struct("id", "component"), mark).alias("centre"))
@@ -361,8 +342,8 @@ def linked_classes(classes: DataFrame, texts_of: DataFrame, rules: NearRules) ->
         if new.isEmpty():
             break
         links = stored(links.union(new), "near-links")
-        large = stored(_labelled(large, links), "near-open")
-    new = links_across(_blocks(large, rules.block), classes, texts, rules)
+        members = stored(_labelled(members, links), "near-open")
+    new = links_across(_blocks(members, rules.block), classes, texts, rules)
     return stored(links.union(new), "near-links")
 
 
