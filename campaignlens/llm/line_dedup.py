@@ -25,11 +25,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.group import GroupedData
 
 from campaignlens.llm.texts import blocks, keyed, line_spans, lower_ascii, mix, span_hashes, word_spans
 from campaignlens.tables import read_table, stored
 
 SLOTS = 4
+LINES_A_SHARD = 1_000_000
 KEY = ["key_a", "key_b"]
 
 
@@ -94,12 +96,22 @@ class CuckooFilter:
     def remove(self, hashes: np.ndarray) -> None:
         """Take out keys that the filter holds."""
         bucket, marks = self._places(hashes)
-        for first, second, mark in zip(bucket, self._other(bucket, marks), marks, strict=True):
-            for b in (first, second):
-                at = np.flatnonzero(self.table[b] == mark)
-                if len(at):
-                    self.table[b, at[0]] = 0
-                    break
+        left = self._clear(bucket, marks)
+        self._clear(self._other(bucket, marks)[left], marks[left])
+
+    def _clear(self, bucket: np.ndarray, marks: np.ndarray) -> np.ndarray:
+        """Empty one slot for each mark in its bucket; returns the positions of marks that were not there."""
+        order = np.lexsort((marks, bucket))
+        bucket, marks = bucket[order], marks[order]
+        new = np.ones(len(order), dtype=bool)
+        new[1:] = (bucket[1:] != bucket[:-1]) | (marks[1:] != marks[:-1])
+        at = np.arange(len(order))
+        rank = at - np.maximum.accumulate(np.where(new, at, 0))
+        same = self.table[bucket] == marks[:, None]
+        mine = same & (np.cumsum(same, axis=1) == rank[:, None] + 1)
+        found = mine.any(axis=1)
+        self.table[bucket[found], mine[found].argmax(axis=1)] = 0
+        return order[~found]
 
 
 def line_keys(data: np.ndarray, offsets: np.ndarray, min_chars: int) -> tuple[np.ndarray, ...]:
@@ -132,29 +144,51 @@ def line_references(docs: DataFrame, id_col: str, text_col: str, min_chars: int)
     return docs.select(id_col, text_col).mapInArrow(find, f"id {kind}, key_a long, key_b long")
 
 
+def _by_shard(keys: DataFrame, shards: int) -> GroupedData:
+    return keys.withColumn("shard", F.pmod("key_b", F.lit(shards))).groupBy("shard")
+
+
+def _filters_of(keys: DataFrame, shards: int) -> DataFrame:
+    """Filters (shard, filter) for keys that are new although an older filter seemed to hold them."""
+
+    def build(keys: pa.Table) -> pa.Table:
+        made = CuckooFilter.of(keys["key_a"].to_numpy().view(np.uint64))
+        return pa.table({"shard": keys["shard"][:1], "filter": pa.array([made.dump()])})
+
+    return _by_shard(keys, shards).applyInArrow(build, "shard long, filter binary")
+
+
 @dataclass(frozen=True)
 class LineIndex:
-    """References (id, key), exact counts by key, and the filters of each shard; each change returns a new index."""
+    """References (id, key), exact counts by key, and the filters of each shard; each change returns a new index.
+
+    ``keys`` names beside each count the filter that holds the key, since another filter may
+    seem to hold it as well and must not be touched when the key goes.  Filters are numbered
+    by insertion.
+    """
 
     references: DataFrame
-    counts: DataFrame
+    keys: DataFrame
     filters: DataFrame
-    shards: int
+    shards: int | None
+    next_filter: int = 0
 
     @classmethod
     def empty(cls, spark: SparkSession, id_type: str = "bigint", shards: int | None = None) -> LineIndex:
-        """``shards`` should grow with the corpus; it defaults to the session's shuffle partitions."""
+        """Unless given, ``shards`` follows the number of lines of the first insertion; give it when far more will follow."""
         return cls(
             spark.createDataFrame([], f"id {id_type}, key_a long, key_b long"),
-            spark.createDataFrame([], f"key_a long, key_b long, n_docs long, keeper {id_type}"),
-            spark.createDataFrame([], "shard long, filter binary"),
-            shards or int(spark.conf.get("spark.sql.shuffle.partitions")),
+            spark.createDataFrame([], f"key_a long, key_b long, n_docs long, keeper {id_type}, held_by int"),
+            spark.createDataFrame([], "shard long, number int, filter binary"),
+            shards,
         )
 
-    def _sharded(self, keys: DataFrame) -> DataFrame:
-        return keys.withColumn("shard", F.pmod("key_b", F.lit(self.shards)))
+    @property
+    def counts(self) -> DataFrame:
+        """(key, n_docs, keeper): how many documents hold each key, and the smallest of their ids."""
+        return self.keys.drop("held_by")
 
-    def _tested(self, counts: DataFrame) -> DataFrame:
+    def _tested(self, counts: DataFrame, shards: int) -> DataFrame:
         """Counts of new keys with ``known`` (may be in the index), and one row for the new filter of each shard."""
 
         def test(keys: pa.Table, filters: pa.Table) -> pa.Table:
@@ -171,55 +205,49 @@ class LineIndex:
 
         kind = counts.schema["keeper"].dataType.simpleString()
         schema = f"key_a long, key_b long, n_docs long, keeper {kind}, shard long, known boolean, filter binary"
-        keys = self._sharded(counts).groupBy("shard")
-        return keys.cogroup(self.filters.groupBy("shard")).applyInArrow(test, schema)
+        return _by_shard(counts, shards).cogroup(self.filters.groupBy("shard")).applyInArrow(test, schema)
 
     def insert(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 10) -> LineIndex:
         """Add documents whose ids the index does not hold yet."""
         new = stored(line_references(docs, id_col, text_col, min_chars).dropDuplicates(["id", *KEY]), "line-references")
+        partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        shards = self.shards or max(partitions, -(-new.count() // LINES_A_SHARD))
         counts = new.groupBy(*KEY).agg(F.count("*").alias("n_docs"), F.min("id").alias("keeper"))
-        tested = stored(self._tested(counts), "line-tests")
-        columns = self.counts.columns
-        fresh = tested.where("filter is null and not known").select(columns)
-        maybe = tested.where("filter is null and known").select(columns)
-        again = self.counts.join(maybe.select(KEY), KEY, "left_semi").union(maybe)
-        again = again.groupBy(*KEY).agg(F.sum("n_docs").alias("n_docs"), F.min("keeper").alias("keeper"))
-        rest = self.counts.join(maybe.select(KEY), KEY, "left_anti").select(columns)
-        missed = again.join(self.counts, KEY, "left_anti").select("key_a", "key_b")
-        extra = self._filters_of(missed)
-        filters = self.filters.union(tested.where("filter is not null").select("shard", "filter")).union(extra)
-        return LineIndex(self.references.union(new), rest.union(fresh).union(again.select(columns)), filters, self.shards)
-
-    def _filters_of(self, keys: DataFrame) -> DataFrame:
-        """Filters for keys that are new although an older filter seemed to hold them, so that each can be removed."""
-
-        def build(keys: pa.Table) -> pa.Table:
-            made = CuckooFilter.of(keys["key_a"].to_numpy().view(np.uint64))
-            return pa.table({"shard": keys["shard"][:1], "filter": pa.array([made.dump()])})
-
-        return self._sharded(keys).groupBy("shard").applyInArrow(build, "shard long, filter binary")
+        tested = stored(self._tested(counts, shards), "line-tests")
+        mine, extra = F.lit(self.next_filter), F.lit(self.next_filter + 1)
+        fresh = tested.where("filter is null and not known").withColumn("held_by", mine).select(self.keys.columns)
+        maybe = tested.where("filter is null and known").withColumn("held_by", F.lit(None).cast("int")).select(self.keys.columns)
+        met = self.keys.join(maybe.select(KEY), KEY, "left_semi").select(self.keys.columns).union(maybe).groupBy(*KEY)
+        met = met.agg(F.sum("n_docs").alias("n_docs"), F.min("keeper").alias("keeper"), F.max("held_by").alias("held_by"))
+        met = stored(met.withColumn("held_by", F.coalesce("held_by", extra)), "line-met")
+        rest = self.keys.join(maybe.select(KEY), KEY, "left_anti").select(self.keys.columns)
+        filters = self.filters.union(tested.where("filter is not null").select("shard", mine, "filter"))
+        filters = filters.union(_filters_of(met.where(F.col("held_by") == extra), shards).select("shard", extra, "filter"))
+        return LineIndex(self.references.union(new), rest.union(fresh).union(met), filters, shards, self.next_filter + 2)
 
     def delete(self, ids: DataFrame) -> LineIndex:
         """Take documents out again, given by their ids in the first column."""
+        if self.shards is None:
+            return self
         ids = ids.select(F.col(ids.columns[0]).alias("id")).distinct()
         gone = self.references.join(ids, "id", "left_semi").select(KEY).distinct()
         left = stored(self.references.join(ids, "id", "left_anti"), "line-references")
-        touched = left.join(gone, KEY, "left_semi").groupBy(*KEY).agg(F.count("*").alias("n_docs"), F.min("id").alias("keeper"))
-        counts = self.counts.join(gone, KEY, "left_anti").select(self.counts.columns).union(touched.select(self.counts.columns))
+        now = left.join(gone, KEY, "left_semi").groupBy(*KEY).agg(F.count("*").alias("n_docs"), F.min("id").alias("keeper"))
+        touched = self.keys.join(gone, KEY, "left_semi").select(*KEY, "held_by").join(now, KEY, "left")
+        touched = stored(touched.select(self.keys.columns), "line-touched")
+        keys = self.keys.join(gone, KEY, "left_anti").select(self.keys.columns).union(touched.where("n_docs is not null"))
 
         def remove(keys: pa.Table, filters: pa.Table) -> pa.Table:
-            hashes, out = keys["key_a"].to_numpy().view(np.uint64), []
-            for data in filters["filter"].to_pylist():
+            hashes, held_by, out = keys["key_a"].to_numpy().view(np.uint64), keys["held_by"].to_numpy(), []
+            for number, data in zip(filters["number"].to_pylist(), filters["filter"].to_pylist(), strict=True):
                 held = CuckooFilter.load(data)
-                mine = held.has(hashes)
-                held.remove(hashes[mine])
-                hashes = hashes[~mine]
+                held.remove(hashes[held_by == number])
                 out.append(held.dump())
-            return pa.table({"shard": filters["shard"], "filter": pa.array(out, pa.binary())})
+            return filters.select(["shard", "number"]).append_column("filter", pa.array(out, pa.binary()))
 
-        lost = self._sharded(gone.join(touched, KEY, "left_anti")).groupBy("shard")
-        filters = lost.cogroup(self.filters.groupBy("shard")).applyInArrow(remove, "shard long, filter binary")
-        return LineIndex(left, stored(counts, "line-counts"), stored(filters, "line-filters"), self.shards)
+        lost = _by_shard(touched.where("n_docs is null").select(*KEY, "held_by"), self.shards)
+        filters = lost.cogroup(self.filters.groupBy("shard")).applyInArrow(remove, self.filters.schema)
+        return LineIndex(left, stored(keys, "line-counts"), stored(filters, "line-filters"), self.shards, self.next_filter)
 
     def repeated(self) -> DataFrame:
         """(id, keys): the line keys that each document must lose, since a smaller id holds them."""
@@ -268,9 +296,15 @@ def without_repeated_lines(
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 10) -> DataFrame:
-    """Index all documents and remove from each the lines that a smaller id holds."""
-    kind = docs.schema[id_col].dataType.simpleString()
-    index = LineIndex.empty(docs.sparkSession, kind).insert(docs, id_col, text_col, min_chars)
+    """Index all documents and remove from each the lines that a smaller id holds.
+
+    The documents are indexed in two halves.  Lines of the second half that the filters of
+    the first rule out are appended without a join.
+    """
+    index = LineIndex.empty(docs.sparkSession, docs.schema[id_col].dataType.simpleString())
+    half = F.pmod(F.xxhash64(id_col), F.lit(2))
+    for turn in range(2):
+        index = index.insert(docs.where(half == turn), id_col, text_col, min_chars)
     return without_repeated_lines(docs, index, id_col, text_col, min_chars)
 
 

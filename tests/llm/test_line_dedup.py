@@ -2,8 +2,11 @@
 
 import hashlib
 from collections import defaultdict
+from dataclasses import replace
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from campaignlens.llm.line_dedup import CuckooFilter, LineIndex, drop_repeated_lines, run_line_dedup, without_repeated_lines
 
@@ -77,3 +80,22 @@ def test_filter_holds_and_forgets():
     assert made.has(hashes[:25_000]).all() and made.has(hashes[25_000:]).mean() < 0.001
     made.remove(hashes[:20_000])
     assert made.has(hashes[20_000:25_000]).all() and made.has(hashes[:20_000]).mean() < 0.001
+    made.remove(hashes[20_000:25_000])
+    assert not made.table.any()
+
+
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_deletions_keep_every_other_key(spark, newest_first):
+    def numbered(begin, end):
+        line = F.concat(F.lit("made-up line "), "id")
+        lines = spark.range(begin, end).groupBy(F.expr("id div 1000").alias("doc_id"))
+        return lines.agg(F.concat_ws("\n", F.collect_list(line)).alias("text"))
+
+    index = LineIndex.empty(spark, shards=1).insert(numbered(0, 150_000)).insert(numbered(150_000, 250_000))
+    order = F.col("number").desc() if newest_first else F.col("number")
+    index = replace(index, filters=index.filters.coalesce(1).sortWithinPartitions(order))
+    index = index.delete(spark.range(0, 140))
+    held = np.array([r.key_a for r in index.counts.select("key_a").collect()], np.int64).view(np.uint64)
+    filters = [CuckooFilter.load(r.filter) for r in index.filters.collect()]
+    assert len(held) == 110_000 and np.any([f.has(held) for f in filters], axis=0).all()
+    assert sum(int((f.table > 0).sum()) for f in filters) == len(held)
