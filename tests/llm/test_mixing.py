@@ -1,6 +1,8 @@
 """Mixing: every prefix of the stream stays within a block of each source's share."""
 
 from collections import Counter
+from fractions import Fraction
+from math import ceil, floor
 
 from campaignlens.llm.mixing import mix_sources, plan_blocks, run_mixing, schedule
 
@@ -17,6 +19,25 @@ def test_every_prefix_is_within_one_block():
                 break
 
 
+def plain_plan(weights, slots):
+    """Earliest deadline first, looking at every source anew for each slot."""
+    share = {s: Fraction(w) / sum(map(Fraction, weights.values())) for s, w in weights.items()}
+    done, out = dict.fromkeys(weights, 0), []
+    for slot in range(slots):
+        ready = [(ceil((k + 1) / share[s]), s) for s, k in done.items() if floor(k / share[s]) <= slot]
+        deadline, s = min(ready)
+        out.append((s, done[s], floor(done[s] / share[s]), deadline, slot))
+        done[s] += 1
+    return out
+
+
+def test_plan_equals_a_plain_one():
+    for weights in ({"a": 1, "b": 1, "c": 1}, {"a": 0.7, "b": 0.05, "c": 0.25}, {"a": 5, "b": 2**0.5, "c": 0.01, "d": 3}):
+        plan = plan_blocks(dict.fromkeys(weights, 10**6), weights)
+        expected = plain_plan(weights, 2000)
+        assert [(s, k, release, deadline, slot) for (s, k, _, release, deadline, slot), _ in zip(plan, expected)] == expected
+
+
 def test_phases_use_every_block_once():
     blocks = {"a": 5000, "b": 3, None: 700, "late": 40}
     plan = list(plan_blocks(blocks, {"a": 1, "b": 1, None: 2}))
