@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from campaignlens.functions.labels import format_bound, slab_text
@@ -126,18 +126,27 @@ def contact_pressure(events: DataFrame) -> DataFrame:
     """Per consumer: offers received, the most within any seven days, and when the first such span starts.
 
     A span that starts in one calendar week ends in the next at the latest, so each week of a
-    consumer is searched on its own, together with the week after it.  Offers of one instant
-    are counted first; even a consumer with very many offers so makes only small groups.
+    consumer is searched on its own, together with the week after it.  One running count over
+    the instants at which spans start and end gives what every span holds, so the work grows
+    with the number of offers even for a consumer with very many of them.
     """
     offers = events.where((F.col("event_type_id") == FUNNEL_CODES["targeted"]) & F.col("event_ts").isNotNull())
-    instants = offers.select("event_id", "consumer_id", "event_ts").distinct().groupBy("consumer_id", "event_ts")
     week = F.floor(F.datediff(F.to_date("event_ts"), F.lit("1970-01-01").cast("date")) / 7)
-    counts = instants.agg(F.count("*").alias("n")).withColumn("own", week)
-    searched = counts.withColumn("week", F.explode(F.array(F.col("own"), F.col("own") - 1)))
-    in_seven_days = F.expr("""
-        sum(n) OVER (PARTITION BY consumer_id, week ORDER BY event_ts
-                     RANGE BETWEEN CURRENT ROW AND INTERVAL '6 23:59:59.999999' DAY TO SECOND FOLLOWING)""")
-    held = searched.withColumn("held", in_seven_days).where("own = week")
+    weeks = F.explode(F.array(F.struct(week.alias("week"), F.lit(True).alias("own")), F.struct((week - 1).alias("week"), F.lit(False).alias("own"))))
+    searched = offers.select("event_id", "consumer_id", "event_ts", weeks.alias("w")).select("event_id", "consumer_id", "event_ts", "w.*")
+    # All steps up to the peak of a week work on the rows that this one exchange brings together.
+    once = searched.repartition("consumer_id", "week").distinct()
+    counts = once.groupBy("consumer_id", "week", "event_ts", "own").agg(F.count("*").alias("n"))
+    end = F.col("event_ts") + F.expr("INTERVAL 7 DAY")
+    start_mark = F.struct(F.col("event_ts").alias("at"), F.col("n"), F.lit(-1).alias("sign"))
+    end_mark = F.struct(end.alias("at"), F.lit(0).cast("long").alias("n"), F.lit(1).alias("sign"))
+    marks = F.explode(F.when(F.col("own"), F.array(start_mark, end_mark)).otherwise(F.array(start_mark)))
+    marked = counts.select("consumer_id", "week", "own", "event_ts", marks.alias("m")).select("consumer_id", "week", "own", "event_ts", "m.*")
+    # At one instant an end comes before a start, so the count before a mark leaves out the offers made at it.
+    order = Window.partitionBy("consumer_id", "week").orderBy("at", F.desc("sign"))
+    before = F.sum("n").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("n")
+    spans = marked.withColumn("before", before).where("own").groupBy("consumer_id", "week", "event_ts")
+    held = spans.agg(F.sum("n").alias("n"), F.sum(F.col("sign") * F.col("before")).alias("held"))
     peak = F.min(F.struct(-F.col("held"), "event_ts"))
     found = held.groupBy("consumer_id").agg(F.sum("n").alias("offers"), F.max("held").alias("peak_offers"), peak.alias("peak"))
     return found.select("consumer_id", "offers", "peak_offers", F.col("peak.event_ts").alias("peak_start"))

@@ -1,6 +1,9 @@
 """Cleaning events, merging KPI files one after another, and offers at the edge of seven days, on rows made up for the test."""
 
 import datetime as dt
+import time
+
+from pyspark.sql import functions as F
 
 from campaignlens.plans.campaigns import contact_pressure
 from campaignlens.plans.event_cleaning import clean_events_job
@@ -61,3 +64,16 @@ def test_offers_seven_days_apart_are_never_in_one_span(spark):
     events = spark.createDataFrame([*rows, rows[0], (9, "c", "x", None, 5, DAY), (10, "d", "x", DAY, 15, DAY)], EVENTS)
     assert [tuple(r) for r in contact_pressure(events).collect()] == [("c", 5, 4, DAY + dt.timedelta(days=3))]
     assert contact_pressure(events.where("false")).count() == 0
+
+
+def test_contact_pressure_of_a_consumer_with_very_many_offers(spark):
+    # One consumer made up for the test: 400,000 offers, three seconds apart.
+    step, n = 3, 400_000
+    at = F.expr(f"TIMESTAMP_NTZ '2014-12-01 00:00:00' + make_dt_interval(0, 0, 0, id * {step})")
+    events = spark.range(n).select(
+        F.col("id").alias("event_id"), F.lit("c").alias("consumer_id"), at.alias("event_ts"), F.lit(5).alias("event_type_id")
+    )
+    begun = time.monotonic()
+    found = [tuple(r) for r in contact_pressure(events).collect()]
+    assert found == [("c", n, 7 * 86_400 // step, dt.datetime(2014, 12, 1))]
+    assert time.monotonic() - begun < 60
