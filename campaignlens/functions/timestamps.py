@@ -46,6 +46,18 @@ def epoch_millis(ts: ColumnOrName, zone: str = "UTC") -> Column:
     return day_ms + (F.hour(c) * 3_600_000 + F.minute(c) * 60_000).cast("long") + second_ms
 
 
+def epoch_micros(ts: ColumnOrName) -> Column:
+    """Microseconds since 1970-01-01 00:00:00 of a wall-clock time, without a zone."""
+    c = _col(ts)
+    return epoch_millis(c) * 1000 + F.floor(F.extract(F.lit("SECOND"), c) * 1_000_000).cast("long") % 1000
+
+
+def from_epoch_micros(micros: ColumnOrName) -> Column:
+    """The wall-clock time of microseconds since 1970-01-01 00:00:00."""
+    seconds = (_col(micros).cast("decimal(20,0)") / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
+
+
 def parse_epoch_millis(text: ColumnOrName, zone: str = "UTC") -> Column:
     """Parse strict timestamp text to epoch milliseconds, reading the wall clock in ``zone``."""
     return epoch_millis(parse_timestamp(text), zone)

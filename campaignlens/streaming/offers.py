@@ -1,22 +1,30 @@
 """Offers matched with the conversions that answer them while both arrive.
 
-Offers and conversions are two sides of one event stream, each with a watermark.  A conversion
-answers an offer of the same consumer and campaign for two days, so Spark forgets both as soon
-as the watermarks show that nothing can match them any more.
-
-A conversion may arrive late and be earlier than one already reported.  Each micro-batch
-therefore writes the earliest answer it has seen for an offer, and ``answered_offers`` takes
-the earliest of all batches; repeated deliveries change nothing.
+A conversion answers an offer of the same consumer and campaign for two days.  The state holds
+the offers and conversions that later arrivals can still match, and forgets all others.  An
+offer looks up its earliest answer only, so a consumer with very many offers and conversions
+costs no more than their number; such a consumer is also split by time, each offer going to
+its own period of two days and each conversion to its own period and the one before.
+
+A conversion may arrive late and be earlier than one already reported.  The offer is then
+written again, and ``answered_offers`` takes the earliest answer of all batches; repeated
+deliveries change nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from campaignlens.functions.timestamps import epoch_millis
+from campaignlens.functions.timestamps import epoch_micros, from_epoch_micros
 from campaignlens.schemas import FUNNEL_CODES
+from campaignlens.streaming.parts import packed, part_of, unpacked
 from campaignlens.streaming.results import all_versions, write_batch
 
 ANSWER_TIME = "2 days"
@@ -37,23 +45,53 @@ def in_time(lateness: str = LATENESS) -> Column:
     return F.col("received_at").between(F.col("event_ts"), F.col("event_ts") + F.expr(f"INTERVAL {lateness}"))
 
 
+def earliest_answers(offers: pd.DataFrame, answers: pd.DataFrame, within: int) -> pd.DataFrame:
+    """The offers with ``converted``: the first answer after each offer and at most ``within`` later, if any."""
+    keys = ["consumer_id", "campaign_name"]
+    times = answers[["at", *keys]].assign(converted=answers["at"].astype("float64")).sort_values("at")
+    return pd.merge_asof(
+        offers.sort_values("at"), times, on="at", by=keys, direction="forward", allow_exact_matches=False, tolerance=within
+    )
+
+
 def matched_offers(events: DataFrame, answer_time: str = ANSWER_TIME, lateness: str = LATENESS) -> DataFrame:
-    """Each pair of an offer and a conversion that answers it.
+    """Each offer with its earliest answer so far, whenever one arrives that is earlier than those before.
 
     Events arrive in order of ``received_at``, so none in time is more than ``lateness`` older
-    than the newest seen; the watermark waits a second longer, as it also drops its own instant.
+    than the newest seen.
     """
-    timed = events.where(in_time(lateness)).withColumn("at", F.timestamp_millis(epoch_millis("event_ts")))
-
-    def side(name: str, *columns: Column) -> DataFrame:
-        rows = timed.where(F.col("event_type_id") == FUNNEL_CODES[name])
-        return rows.select(*columns, F.col("at").alias(f"{name}_time")).withWatermark(f"{name}_time", f"{lateness} 1 second")
-
-    offers = side("targeted", F.col("event_id"), F.col("consumer_id"), F.col("campaign_name"), F.col("event_ts").alias("offered_at"))
-    answers = side("converted", F.col("consumer_id").alias("by"), F.col("campaign_name").alias("within"), F.col("event_ts").alias("converted_at"))
-    answered = F.expr(f"""by = consumer_id AND within = campaign_name AND converted_time > targeted_time
-                          AND converted_time <= targeted_time + INTERVAL {answer_time}""")
-    return offers.join(answers, answered).select("event_id", "consumer_id", "campaign_name", "offered_at", "converted_at")
+    within, late = (int(pd.Timedelta(t) / pd.Timedelta("1us")) for t in (answer_time, lateness))
+    is_offer = F.col("event_type_id") == FUNNEL_CODES["targeted"]
+    matchable = (is_offer | (F.col("event_type_id") == FUNNEL_CODES["converted"])) & F.col("campaign_name").isNotNull()
+    timed = events.where(in_time(lateness) & matchable).select(
+        "event_id", "consumer_id", "campaign_name", is_offer.alias("is_offer"), epoch_micros("event_ts").alias("at"), epoch_micros("received_at").alias("received")
+    )
+    period = F.floor(F.col("at") / within)
+    periods = F.when(F.col("is_offer"), F.array(period)).otherwise(F.array(period - 1, period))
+    dealt = timed.select("*", F.explode(periods).alias("period"))
+
+    def follow(key: tuple[int], chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        arriving = pd.concat(chunks)
+        oldest = arriving["received"].max() - late
+        known = arriving[["event_id", "consumer_id", "campaign_name", "is_offer", "at"]].assign(told=np.inf)
+        if state.exists:
+            known = pd.concat([unpacked(state.get[0]), known])
+        answers = known[~known["is_offer"]].drop_duplicates(["event_id"])
+        offers = earliest_answers(known[known["is_offer"]].drop_duplicates(["event_id"]), answers, within)
+        yield offers.loc[offers["converted"] < offers["told"], ["event_id", "consumer_id", "campaign_name", "at", "converted"]].astype({"converted": "int64"})
+        offers["told"] = np.fmin(offers["told"], offers["converted"])
+        offers = offers[offers["at"] + within >= oldest].drop(columns="converted")
+        state.update((packed(pd.concat([offers, answers[answers["at"] > oldest]])),))
+
+    found = dealt.withColumn("part", part_of("consumer_id", "campaign_name", "period")).groupBy("part").applyInPandasWithState(
+        follow,
+        "event_id long, consumer_id string, campaign_name string, at long, converted long",
+        "held binary",
+        "append",
+        GroupStateTimeout.NoTimeout,
+    )
+    times = from_epoch_micros("at").alias("offered_at"), from_epoch_micros("converted").alias("converted_at")
+    return found.select("event_id", "consumer_id", "campaign_name", *times)
 
 
 def _earliest(matches: DataFrame) -> DataFrame:

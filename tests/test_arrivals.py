@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,3 +52,23 @@ def test_stream_equals_batch_across_a_restart(spark, sf001, tmp_out, start, resu
         start(read_event_stream(spark, source, max_files_per_trigger=1), result, checkpoint).awaitTermination()
     assert result_of(spark, result).count() > 10
     assert compare(result_of(spark, result), sql, sf001) == []
+
+
+def taken_in(spark, events, tmp_out, start, result_of):
+    events.select("event_id", "consumer_id", "campaign_name", "event_ts", "event_type_id", F.col("event_ts").alias("received_at")).write.parquet(f"{tmp_out}/in")
+    begun = time.monotonic()
+    start(read_event_stream(spark, f"{tmp_out}/in"), f"{tmp_out}/out", f"{tmp_out}/checkpoint").awaitTermination()
+    assert time.monotonic() - begun < 60
+    return result_of(spark, f"{tmp_out}/out")
+
+
+def test_offers_of_one_consumer_do_not_meet_all_its_conversions(spark, tmp_out):
+    # One consumer made up for the test, with 60,000 offers and as many conversions, each a second after its offer.
+    at = F.expr("TIMESTAMP_NTZ '2014-12-01 00:00:00' + make_dt_interval(0, 0, 0, id)")
+    kind = F.when(F.col("id") % 2 == 0, 5).otherwise(15)
+    events = spark.range(120_000).select(
+        F.col("id").alias("event_id"), F.lit("c").alias("consumer_id"), F.lit("x").alias("campaign_name"), at.alias("event_ts"), kind.alias("event_type_id")
+    )
+    found = taken_in(spark, events, tmp_out, start_offer_match, answered_offers)
+    assert found.count() == 60_000
+    assert found.where("converted_at <> offered_at + INTERVAL 1 SECOND").isEmpty()
