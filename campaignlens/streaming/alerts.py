@@ -1,14 +1,14 @@
 """Alerts for consumers who receive too many offers within seven days, raised while events arrive.
 
-Each consumer has a small state: the recent offers while below the limit, and later only that
-the alert was raised.  An offer arrives at most ``LATE_DAYS`` after it was made, so one that is
-older than that and a full span can never matter again; a timer then clears the state of a
-consumer without newer offers.
+The state holds recent offers of the consumers below the limit, and the names of those whose
+alert was raised.  An offer arrives at most ``LATE_DAYS`` after it was made, so one that is
+older than that and a full span can never matter again and is forgotten.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from bisect import bisect
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from campaignlens.functions.timestamps import epoch_millis
+from campaignlens.functions.timestamps import epoch_micros, from_epoch_micros
 from campaignlens.schemas import FUNNEL_CODES
 from campaignlens.streaming.offers import in_time
+from campaignlens.streaming.parts import packed, part_of, unpacked
 from campaignlens.streaming.results import all_versions, write_batch
 
-DAY = 86_400_000
+DAY = 86_400_000_000
 SPAN_DAYS = 7
 LATE_DAYS = 3
 MOST_OFFERS = 5
@@ -36,53 +37,43 @@ SELECT consumer_id, MIN(over_at) AS alerted_at FROM s WHERE over_at IS NOT NULL
 """
 
 
-def first_over(held: list[tuple[int, int]], arriving: pd.DataFrame, most: int) -> tuple[int | None, list[tuple[int, int]]]:
-    """When a consumer first passes ``most`` offers in one span, and the (made, id) of the offers that still matter."""
-    for received, made, event in arriving.sort_values(["received", "event_id"])[["received", "made", "event_id"]].itertuples(index=False):
-        if (made, event) in held:
-            continue
-        oldest = received - (SPAN_DAYS + LATE_DAYS) * DAY
-        held = sorted([(m, e) for m, e in held if m > oldest] + [(int(made), int(event))])
-        if any(held[i + most][0] - held[i][0] < SPAN_DAYS * DAY for i in range(len(held) - most)):
-            return int(received), []
-    return None, held
+def first_over(offers: Iterable[tuple[int, int]], most: int) -> int | None:
+    """The arrival of the offer that first makes more than ``most`` in one span; offers (made, received) come in order of arrival."""
+    seen: list[int] = []
+    for made, received in offers:
+        at = bisect(seen, made)
+        seen.insert(at, made)
+        if any(seen[i + most] - seen[i] < SPAN_DAYS * DAY for i in range(max(0, at - most), min(at + 1, len(seen) - most))):
+            return int(received)
+    return None
 
 
 def contact_alerts(events: DataFrame, most: int = MOST_OFFERS) -> DataFrame:
-    """``consumer_id, alerted``: one row, in epoch milliseconds, when a consumer first passes the limit.
+    """``consumer_id, alerted``: one row, in epoch microseconds, when a consumer first passes the limit.
 
     Events arrive in order of ``received_at``.
     """
     offers = events.where((F.col("event_type_id") == FUNNEL_CODES["targeted"]) & in_time(f"{LATE_DAYS} days")).select(
-        "consumer_id",
-        "event_id",
-        epoch_millis("event_ts").alias("made"),
-        epoch_millis("received_at").alias("received"),
-        F.timestamp_millis(epoch_millis("received_at")).alias("arrival"),
+        "consumer_id", "event_id", epoch_micros("event_ts").alias("made"), epoch_micros("received_at").alias("received"), part_of("consumer_id")
     )
 
-    def follow(key: tuple[str], parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        alerted, made, ids = state.get if state.exists else (False, [], [])
-        if alerted:
-            return
-        arriving = pd.concat(parts)
-        over_at, held = first_over(list(zip(made, ids, strict=True)), arriving, most)
-        state.update((over_at is not None, [m for m, _ in held], [e for _, e in held]))
-        if over_at is not None:
-            yield pd.DataFrame({"consumer_id": [key[0]], "alerted": [over_at]})
-        else:
-            unneeded = int(arriving["received"].max()) + (SPAN_DAYS + LATE_DAYS) * DAY
-            state.setTimeoutTimestamp(max(unneeded, state.getCurrentWatermarkMs() + 1))
-
-    return offers.withWatermark("arrival", "1 hour").groupBy("consumer_id").applyInPandasWithState(
-        follow,
-        "consumer_id string, alerted long",
-        "alerted boolean, made array<long>, ids array<long>",
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
+    def follow(key: tuple[int], chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        known = pd.concat(chunks)[["consumer_id", "event_id", "made", "received"]]
+        oldest = known["received"].max() - (SPAN_DAYS + LATE_DAYS) * DAY
+        alerted = known[["consumer_id"]].head(0)
+        if state.exists:
+            held, alerted = map(unpacked, state.get)
+            known = pd.concat([held, known[~known["consumer_id"].isin(alerted["consumer_id"])]])
+        known = known.drop_duplicates("event_id")
+        many = known[known.groupby("consumer_id")["event_id"].transform("size") > most].sort_values(["received", "event_id"])
+        over = {who: first_over(zip(rows["made"], rows["received"]), most) for who, rows in many.groupby("consumer_id")}
+        raised = pd.DataFrame([(who, at) for who, at in over.items() if at is not None], columns=["consumer_id", "alerted"])
+        yield raised.astype({"consumer_id": "object", "alerted": "int64"})
+        held = known[(known["made"] > oldest) & ~known["consumer_id"].isin(raised["consumer_id"])]
+        state.update((packed(held), packed(pd.concat([alerted, raised[["consumer_id"]]]))))
+
+    return offers.groupBy("part").applyInPandasWithState(
+        follow, "consumer_id string, alerted long", "held binary, alerted binary", "append", GroupStateTimeout.NoTimeout
     )
 
 
@@ -91,10 +82,9 @@ def start_contact_alerts(
 ) -> StreamingQuery:
     """Start watching a stream of events; each batch writes the alerts that its offers raise."""
     alerts = contact_alerts(events, most)
-    at = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, alerted / 1000BD)")
 
     def on_batch(raised: DataFrame, batch_id: int) -> None:
-        write_batch(raised.select("consumer_id", at.alias("alerted_at")), result_path, batch_id)
+        write_batch(raised.select("consumer_id", from_epoch_micros("alerted").alias("alerted_at")), result_path, batch_id)
 
     writer = alerts.writeStream.outputMode("append").foreachBatch(on_batch).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -72,3 +72,17 @@ def test_offers_of_one_consumer_do_not_meet_all_its_conversions(spark, tmp_out):
     found = taken_in(spark, events, tmp_out, start_offer_match, answered_offers)
     assert found.count() == 60_000
     assert found.where("converted_at <> offered_at + INTERVAL 1 SECOND").isEmpty()
+
+
+def test_many_consumers_with_few_offers(spark, tmp_out):
+    # 300,000 consumers made up for the test; each gets one offer, and every thousandth gets six within a day.
+    offers = F.when(F.col("id") % 1000 == 0, 6).otherwise(1)
+    rows = spark.range(300_000).select("id", F.explode(F.sequence(F.lit(1), offers)).alias("nth"))
+    at = F.expr("TIMESTAMP_NTZ '2014-12-01 00:00:00' + make_dt_interval(0, nth)")
+    events = rows.select(
+        (F.col("id") * 10 + F.col("nth")).alias("event_id"), F.col("id").cast("string").alias("consumer_id"), F.lit("x").alias("campaign_name"),
+        at.alias("event_ts"), F.lit(5).alias("event_type_id"),
+    )
+    found = taken_in(spark, events, tmp_out, start_contact_alerts, raised_alerts)
+    assert found.count() == 300
+    assert found.where("alerted_at <> TIMESTAMP_NTZ '2014-12-01 06:00:00'").isEmpty()
