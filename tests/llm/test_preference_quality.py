@@ -3,8 +3,9 @@
 from zlib import crc32
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from campaignlens.llm.preference_quality import labelled_features, learn_preferences, run_preference_quality, score_quality
+from campaignlens.llm.preference_quality import dealt_pairs, labelled_features, learn_preferences, run_preference_quality, score_quality
 
 
 def test_held_out_accuracy(spark, data_dir):
@@ -35,3 +36,16 @@ def test_odd_rows_and_missing_labels(spark):
     model = learn_preferences(*labelled_features(docs, labels))
     assert {r.doc_id: r.score for r in score_quality(docs, model).collect()} == {1: 0.5, 2: 0.5, 3: 0.5}
     assert score_quality(docs.where("false"), model).count() == 0
+
+
+def test_every_labelled_document_counts(spark):
+    # Features made up for the test: 30,000 bad rows, and 40 good ones that differ in the first feature only.
+    size = 20
+    row = [F.rand(i + 1) for i in range(1, size)]
+    bad = spark.range(30_000).select(F.xxhash64("id").alias("mark"), F.array(F.rand(1), *row).alias("features"))
+    good = spark.range(40).select(F.xxhash64("id").alias("mark"), F.array(F.rand(1) + 2, *row).alias("features"))
+    parts = dealt_pairs(good, bad, 40, 30_000).select(F.size("good").alias("g"), F.size("bad").alias("b")).collect()
+    assert sum(r.b for r in parts) == 30_000 and all(r.g == 40 for r in parts) and max(r.b for r in parts) < 1300
+    model = learn_preferences(good, bad)
+    assert np.abs(model.weights[1:size]).max() < model.weights[0] / 3
+    assert abs(model.mean[0] - (30_000 * 0.5 + 40 * 2.5) / 30_040) < 0.01
