@@ -56,7 +56,8 @@ def stream_weights(kpis: DataFrame, lo: float, hi: float, kpi_col: str = "kpi1")
     The checkpoint cuts the lineage to the KPI scan; the persisted copy keeps
     the hash partitioning of the session's shuffle partition count, so each
     micro-batch shuffles only its own events and joins them to the weights
-    without moving the weights again.
+    without moving the weights again.  The hint keeps that join from collecting
+    one of its sides on the driver in every micro-batch.
     """
     spark = kpis.sparkSession
     shared_dir(spark)
@@ -68,7 +69,7 @@ def stream_weights(kpis: DataFrame, lo: float, hi: float, kpi_col: str = "kpi1")
     weights = weights.repartition(n, "consumer_id").sortWithinPartitions("consumer_id")
     weights = weights.persist(StorageLevel.MEMORY_AND_DISK)
     weights.count()
-    return weights
+    return weights.hint("merge")
 
 
 def add_to_totals(spark: SparkSession, counts: DataFrame, result_path: str, batch_id: int) -> None:
@@ -94,8 +95,8 @@ def start_streaming_funnel(
 ) -> StreamingQuery:
     """Start the streaming funnel; the running totals land in ``result_path``.
 
-    With ``dedup=True`` every event id seen is remembered, so a copy is dropped
-    however late it comes; the state grows with the number of distinct events.
+    With ``dedup=True`` every event id seen in the window is remembered, so a copy is
+    dropped however late it comes; the state grows with the number of distinct events.
     ``dedup_horizon`` (such as ``"7 days"``) bounds that state instead: ids are
     kept for that long after their ``received_at``, and since a copy repeats the
     arrival time of the first delivery, a copy later than the horizon is dropped
@@ -103,7 +104,8 @@ def start_streaming_funnel(
     stream no more than the horizon out of arrival order.
     """
     weights = stream_weights(kpis, lo, hi)
-    stream = events
+    # A copy repeats the event's time, so events outside the window need no place in the state.
+    stream = filter_window(events, start, end)
     if dedup and dedup_horizon:
         stream = (
             stream.withColumn("_arrival", F.timestamp_millis(epoch_millis("received_at")))
@@ -115,7 +117,7 @@ def start_streaming_funnel(
         stream = stream.dropDuplicates(["event_id"])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        pairs = pair_counts(filter_window(batch, start, end), PAIR_KEYS)
+        pairs = pair_counts(batch, PAIR_KEYS)
         counts = weighted_sums(pairs, weights, ["campaign_name"], FUNNEL_COLUMNS)
         add_to_totals(batch.sparkSession, counts, result_path, batch_id)
 

@@ -5,11 +5,11 @@ import os
 
 import pytest
 
-from campaignlens.plans.funnels import campaign_funnel, funnel_by_day_series, funnel_dedup
+from campaignlens.plans.funnels import PAIR_KEYS, campaign_funnel, funnel_by_day_series, funnel_dedup, pair_counts, weighted_sums
 from campaignlens.plans.kpi_reports import kpi_range_stats
 from campaignlens.sources import read_events_plain, write_lines
 from campaignlens.streaming.daily import closed_days, start_daily_funnel
-from campaignlens.streaming.funnel import funnel_totals, read_event_stream, start_streaming_funnel
+from campaignlens.streaming.funnel import funnel_totals, read_event_stream, start_streaming_funnel, stream_weights
 from campaignlens.streaming.ingest import ingested, read_line_stream, start_event_ingest
 from campaignlens.streaming.kpi_stats import current_stats, read_kpi_stream, start_streaming_kpi_stats
 
@@ -164,3 +164,12 @@ def test_bounded_dedup_equals_batch_dedup(spark, tmp_out):
                                dedup_horizon="1 hour").awaitTermination()
     everything = spark.createDataFrame(originals + soon + late, EVENT_DDL)
     assert rows_of(funnel_totals(spark, res)) == rows_of(funnel_dedup(everything, kpis))
+
+
+def test_batches_join_the_weights_without_collecting_a_side(spark):
+    weights = stream_weights(spark.createDataFrame(made_up_kpis(), KPI_DDL), 10.0, 50.0)
+    pairs = pair_counts(spark.createDataFrame(made_up_events(), EVENT_DDL), PAIR_KEYS)
+    counts = weighted_sums(pairs, weights, ["campaign_name"], ["targeted"])
+    assert counts.count() > 0
+    counts.collect()
+    assert "Broadcast" not in counts._jdf.queryExecution().executedPlan().toString()
