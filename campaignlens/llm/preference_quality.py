@@ -26,7 +26,7 @@ from campaignlens.llm.texts import blocks
 from campaignlens.tables import read_table, stored
 
 # Documents of the more frequent label in one part, the least of the other label there, and the partners of each.
-PART_ROWS, PARTNERS, TURNS = 1000, 300, 4
+PART_ROWS, PARTNERS, TURNS = 1000, 300, 40
 
 
 def _class(codes: bytes) -> np.ndarray:
