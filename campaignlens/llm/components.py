@@ -20,20 +20,30 @@ def _star(edges: DataFrame, keep_smaller: bool) -> DataFrame:
     return moved.where("u <> v").distinct()
 
 
-def components(links: DataFrame) -> DataFrame:
-    """(node, component) for every node of ``links`` (a, b); a component is named by its smallest node.
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node is either a centre or linked to one centre and to nothing else."""
+    upper = edges.select(F.col("u").alias("node"), F.lit(1).alias("links"))
+    ends = upper.union(edges.select(F.col("v").alias("node"), F.lit(0).alias("links")))
+    ends = ends.groupBy("node").agg(F.sum("links").alias("links"), F.min("links").alias("least"))
+    return ends.where("links > 1 or links = 1 and least = 0").count() == 0
+
+
+def centres(links: DataFrame) -> DataFrame:
+    """(node, component) for the nodes of ``links`` (a, b) that are not the smallest of their component.
 
     The number of rounds grows with the logarithm of the longest chain.  A node with very
     many links is aggregated before the shuffle and joined as one row against its links.
+    ``links`` is read several times, so pass a stored table.
     """
-    edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u <> v").distinct()
-    edges, last = stored(edges, "links"), None
+    edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u <> v")
     while True:
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         edges = stored(_star(_star(both, keep_smaller=False), keep_smaller=True), "links")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == last:
-            break
-        last = now
-    roots = edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
-    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(roots)
+        if _only_stars(edges):
+            return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
+
+
+def components(links: DataFrame) -> DataFrame:
+    """(node, component) for every node of ``links`` (a, b); a component is named by its smallest node."""
+    found = centres(links)
+    return found.union(found.select(F.col("component").alias("node"), "component").distinct())

@@ -5,9 +5,10 @@ text of a class is compared.  One-permutation hashing with optimal densification
 set in one pass; bands of the signature deal the classes into buckets.  A bucket is first
 joined as a star around its smallest id, so a large group of copies costs one pair for each
 member.  Once the confirmed links are merged into components, only pairs between different
-components are left to test.  Large buckets are joined by stars around changing members until
-these find nothing.  Then all buckets that are still open are searched in full, large ones
-block by block, so every pair of a bucket is tested.
+components are left to test.  Mostly one component then fills a large bucket.  Buckets with very
+many members outside it are joined by further stars, around changing members, until these find
+nothing.  Then all buckets that are still open are searched in full, large ones block by block,
+so every pair of a bucket is tested.
 
 Results by case: null, empty and blank texts have an empty set and link with nothing; a
 table without rows gives no rows; rows with a repeated id share their result; columns other
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campaignlens.llm.components import components
+from campaignlens.llm.components import centres
 from campaignlens.llm.texts import blocks, keyed, lower_ascii, mix, span_hashes, window_hashes, word_spans
 from campaignlens.tables import read_table, stored
 
@@ -37,12 +38,14 @@ class NearRules:
     """Shingle size, least similarity, and the bands (number, rows) that deal the classes into buckets.
 
     A pair at similarity 0.75 misses all 32 bands of 4 rows in about 9 of a million cases.
+    A bucket with more than ``small_bucket`` members outside its largest component gets further
+    stars before it is searched in full; this saves work and changes no result.
     """
 
     words: int = 5
     percent: int = 75
     bands: tuple[int, int] = (32, 4)
-    small_bucket: int = 64
+    small_bucket: int = 1000
     block: int = 1000
     sure_below: float = 0.55
 
@@ -282,22 +285,21 @@ def confirmed(pairs: DataFrame, texts: DataFrame, rules: NearRules) -> DataFrame
     return joined.mapInArrow(compare, pairs.select("a", "b").schema)
 
 
-def _open(members: DataFrame) -> DataFrame:
-    """The members of the buckets that hold more than one component, with the bucket's size and centre."""
-    split = members.groupBy("bucket").agg(
-        F.count("*").alias("n"),
-        F.min("component").alias("low"),
-        F.max("component").alias("high"),
-        F.min(F.struct("id", "component")).alias("centre"),
-    )
-    return members.join(split.where("low < high").select("bucket", "n", "centre"), "bucket")
+def _shared(members: DataFrame) -> DataFrame:
+    """The members of the buckets that hold more than one text, with the bucket's centre."""
+    sizes = members.groupBy("bucket").agg(F.max("id").alias("last"), F.min(F.struct("id", "component")).alias("centre"))
+    return members.join(sizes.where("centre.id < last").select("bucket", "centre"), "bucket")
 
 
-def _labelled(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Members with the component that the links give them, in the buckets that are still open."""
-    found = components(links).withColumnRenamed("node", "id")
-    members = members.select("bucket", "id").join(found, "id", "left")
-    return _open(members.withColumn("component", F.coalesce("component", "id")))
+def _open(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Members with the component ``found`` for them, in the buckets that hold several: with the bucket's size and its largest."""
+    members = members.select("bucket", "id").join(found.withColumnRenamed("node", "id"), "id", "left")
+    members = members.withColumn("component", F.coalesce("component", "id"))
+    held = members.groupBy("bucket", "component").agg(F.count("*").alias("held"))
+    split = held.groupBy("bucket").agg(
+        F.sum("held").alias("n"), F.max(F.struct("held", "component")).alias("main"), F.count("*").alias("parts")
+    )
+    return members.join(split.where("parts > 1").drop("parts"), "bucket")
 
 
 def _star_pairs(members: DataFrame) -> DataFrame:
@@ -312,13 +314,11 @@ def _blocks(members: DataFrame, size: int) -> DataFrame:
     Mostly one component fills a bucket but for a few members.  Its own members need not meet,
     so each goes to one block only, and the few others go to all of them.
     """
-    counts = members.groupBy("bucket", "component").agg(F.count("*").alias("held"))
-    main = counts.groupBy("bucket").agg(F.max(F.struct("held", "component")).alias("main"))
     parts = F.ceil(F.col("n") / size)
     own, every = F.pmod(F.xxhash64("id"), parts), F.sequence(F.lit(0), parts - 1)
     few = F.col("n") - F.col("main.held") <= size
     in_main = F.col("component") == F.col("main.component")
-    dealt = members.join(main, "bucket").select(
+    dealt = members.select(
         "id", "component", "bucket", few.alias("few"), own.alias("own"), F.explode(F.when(few & in_main, F.array(own)).otherwise(every)).alias("other")
     )
     pair = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other"))
@@ -328,23 +328,26 @@ def _blocks(members: DataFrame, size: int) -> DataFrame:
 
 def linked_classes(classes: DataFrame, texts_of: DataFrame, rules: NearRules) -> DataFrame:
     """Links (a, b) that join the classes into their components."""
-    members = stored(_open(buckets(classes.withColumn("component", F.col("id")), *rules.bands)), "near-buckets")
-    texts = stored(texts_of.join(members.select("id").distinct(), "id", "left_semi"), "near-texts")
-    links = stored(confirmed(likely(_star_pairs(members), classes, rules.sure_below), texts, rules), "near-links")
-    members = stored(_labelled(members, links), "near-open")
+    members = stored(_shared(buckets(classes.withColumn("component", F.col("id")), *rules.bands)), "near-buckets")
+    texts = stored(texts_of.join(members.select("id"), "id", "left_semi").dropDuplicates(["id"]), "near-texts")
+
+    def star_links(members: DataFrame) -> DataFrame:
+        return stored(confirmed(likely(_star_pairs(members), classes, rules.sure_below), texts, rules), "near-links")
+
+    found = centres(star_links(members))
+    members = stored(_open(members, found), "near-open")
     turn = 0
-    while not (large := members.where(F.col("n") > rules.small_bucket)).isEmpty():
+    while not (large := members.where(F.col("n") - F.col("main.held") > rules.small_bucket)).isEmpty():
         turn += 1
         mark = F.xxhash64("id", F.lit(turn))
         centre = large.groupBy("bucket").agg(F.min_by(F.struct("id", "component"), mark).alias("centre"))
-        star = _star_pairs(large.drop("centre").join(centre, "bucket"))
-        new = stored(confirmed(likely(star, classes, rules.sure_below), texts, rules), "near-more")
+        new = star_links(large.join(centre, "bucket"))
         if new.isEmpty():
             break
-        links = stored(links.union(new), "near-links")
-        members = stored(_labelled(members, links), "near-open")
-    new = links_across(_blocks(members, rules.block), classes, texts, rules)
-    return stored(links.union(new), "near-links")
+        found = centres(found.toDF("a", "b").union(new))
+        members = stored(_open(members, found), "near-open")
+    across = stored(links_across(_blocks(members, rules.block), classes, texts, rules), "near-links")
+    return found.toDF("a", "b").union(across)
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rules: NearRules = NearRules()) -> DataFrame:
@@ -352,11 +355,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     signed = stored(signatures(docs, rules, id_col, text_col), "near-signatures")
     full = signed.where("n_shingles > 0")
     names = ["set_a", "set_b", "n_shingles"]
-    first = stored(full.groupBy(*names).agg(F.min("id").alias("class_id")), "near-classes")
-    classes = full.join(first.select(F.col("class_id").alias("id")), "id", "left_semi").dropDuplicates(["id"])
-    classes = stored(classes.select("id", "signature"), "near-classes")
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).dropDuplicates(["id"])
-    found = components(linked_classes(classes, texts, rules))
+    first = full.groupBy(*names).agg(F.min(F.struct("id", "signature")).alias("first"))
+    first = stored(first.select(*names, F.col("first.id").alias("class_id"), "first.signature"), "near-classes")
+    classes = first.select(F.col("class_id").alias("id"), "signature")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    found = centres(linked_classes(classes, texts, rules))
     groups = first.join(found, first["class_id"] == found["node"], "left")
     groups = groups.select(*names, F.coalesce("component", "class_id").alias("component_id"))
     out = signed.join(groups, names, "left").select(

@@ -6,6 +6,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+from campaignlens.llm import near_duplicates as search
 from campaignlens.llm.components import components
 from campaignlens.llm.near_duplicates import NearRules, drop_near_duplicates, linked_classes, near_duplicates, run_near_duplicates, signatures
 
@@ -94,6 +95,22 @@ def test_a_group_just_below_the_limit_makes_no_pairs(spark):
     assert made[250] < 4 * 250 and made[100] < 4 * 100, made
 
 
+def test_a_large_group_with_few_others_in_its_buckets_is_joined_by_stars_once(spark, monkeypatch):
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(3000)]
+    base, docs, passes = rng.choices(words, k=170), {}, []
+    for i in range(180):
+        copy = list(base)
+        for place in rng.sample(range(170), 1 if i < 160 else 6):
+            copy[place] = rng.choice(words)
+        docs[i] = " ".join(copy)
+    confirmed = search.confirmed
+    monkeypatch.setattr(search, "confirmed", lambda *given: passes.append(1) or confirmed(*given))
+    frame = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
+    check(near_duplicates(frame).collect(), docs)
+    assert len(passes) == 1
+
+
 def test_stored_documents(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     docs = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
