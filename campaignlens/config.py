@@ -1,7 +1,7 @@
 """Session settings sized for an input and a cluster, for callers who want a starting point.
 
-The library never changes a session's settings itself.  ``recommended_settings``
-returns a dictionary to pass to ``SparkSession.builder.config(map=...)`` (or to
+The library leaves a session's settings as they are; only while a stream with state starts
+are its shuffle partitions lowered (``streaming.state``).  ``recommended_settings`` returns a dictionary to pass to ``SparkSession.builder.config(map=...)`` (or to
 ``spark-submit --conf``) when a job is launched.
 """
 

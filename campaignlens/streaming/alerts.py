@@ -21,6 +21,7 @@ from campaignlens.schemas import FUNNEL_CODES
 from campaignlens.streaming.offers import in_time
 from campaignlens.streaming.parts import packed, part_of, unpacked
 from campaignlens.streaming.results import all_versions, write_batch
+from campaignlens.streaming.state import state_partitions
 
 DAY = 86_400_000_000
 SPAN_DAYS = 7
@@ -88,7 +89,8 @@ def start_contact_alerts(
 
     writer = alerts.writeStream.outputMode("append").foreachBatch(on_batch).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    with state_partitions(events.sparkSession):
+        return writer.start()
 
 
 def raised_alerts(spark: SparkSession, result_path: str) -> DataFrame:

@@ -25,6 +25,7 @@ from campaignlens.plans.funnels import DEFAULT_HI, DEFAULT_LO, weighted_sums
 from campaignlens.schemas import FUNNEL_COLUMNS
 from campaignlens.streaming.funnel import stream_weights
 from campaignlens.streaming.results import all_versions, write_batch
+from campaignlens.streaming.state import state_partitions
 
 DEFAULT_LATENESS = "3 days"
 CLOCK_SKEW = "1 day"
@@ -71,8 +72,6 @@ def start_daily_funnel(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the daily funnel; each closed day is appended to ``result_path`` once."""
-    weights = stream_weights(kpis, lo, hi)
-
     def on_batch(closed: DataFrame, batch_id: int) -> None:
         day_number = F.floor(F.unix_millis(F.col("day.start")) / 86_400_000).cast("int")
         pairs = closed.withColumn("event_day", F.date_from_unix_date(day_number)).drop("day")
@@ -86,7 +85,9 @@ def start_daily_funnel(
         .option("checkpointLocation", checkpoint_path)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    with state_partitions(events.sparkSession):
+        weights = stream_weights(kpis, lo, hi)
+        return writer.start()
 
 
 def closed_days(spark: SparkSession, result_path: str) -> DataFrame:

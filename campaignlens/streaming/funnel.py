@@ -17,6 +17,7 @@ store provider keeps that state off the heap on large streams).
 from __future__ import annotations
 
 import datetime as dt
+from contextlib import nullcontext
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,7 @@ from campaignlens.plans.funnels import (
 )
 from campaignlens.schemas import EVENT_SCHEMA, FUNNEL_COLUMNS, FUNNEL_SCHEMA
 from campaignlens.streaming.results import latest_version, write_batch
+from campaignlens.streaming.state import state_partitions
 from campaignlens.tables import shared_dir
 
 Instant = str | dt.datetime | dt.date
@@ -103,7 +105,6 @@ def start_streaming_funnel(
     as late.  That is exact as long as first deliveries themselves reach the
     stream no more than the horizon out of arrival order.
     """
-    weights = stream_weights(kpis, lo, hi)
     # A copy repeats the event's time, so events outside the window need no place in the state.
     stream = filter_window(events, start, end)
     if dedup and dedup_horizon:
@@ -123,7 +124,9 @@ def start_streaming_funnel(
 
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    with state_partitions(events.sparkSession) if dedup else nullcontext():
+        weights = stream_weights(kpis, lo, hi)
+        return writer.start()
 
 
 def funnel_totals(spark: SparkSession, result_path: str) -> DataFrame:

@@ -26,6 +26,7 @@ from campaignlens.functions.timestamps import epoch_micros, from_epoch_micros
 from campaignlens.schemas import FUNNEL_CODES
 from campaignlens.streaming.parts import packed, part_of, unpacked
 from campaignlens.streaming.results import all_versions, write_batch
+from campaignlens.streaming.state import state_partitions
 
 ANSWER_TIME = "2 days"
 LATENESS = "3 days"
@@ -107,7 +108,8 @@ def start_offer_match(events: DataFrame, result_path: str, checkpoint_path: str,
     writer = matched_offers(events).writeStream.outputMode("append").foreachBatch(on_batch)
     writer = writer.option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    with state_partitions(events.sparkSession):
+        return writer.start()
 
 
 def answered_offers(spark: SparkSession, result_path: str) -> DataFrame:

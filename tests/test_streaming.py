@@ -103,6 +103,22 @@ def test_daily_funnel_emits_closed_days_once(spark, tmp_out):
     assert emitted == [r for r in rows_of(batch) if r[1] <= last_closed]
 
 
+def test_state_partitions_do_not_follow_the_shuffle_partitions(spark, tmp_out):
+    # What a batch sends to the driver grows with the square of the state's partitions.
+    events = spark.createDataFrame(made_up_events(40), EVENT_DDL)
+    kpis = spark.createDataFrame(made_up_kpis(), KPI_DDL)
+    src, res, ck = (os.path.join(tmp_out, n) for n in ("src", "res", "ck"))
+    events.coalesce(1).write.parquet(src)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "90")
+    try:
+        start_daily_funnel(read_event_stream(spark, src), kpis, res, ck).awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "90"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sum(name.isdigit() for name in os.listdir(os.path.join(ck, "state", "0"))) == 64
+
+
 def test_ingest_after_restart_equals_batch_parse(spark, tmp_out):
     # Made-up event lines, some malformed, spread over four files.
     texts = {
